@@ -122,9 +122,10 @@ def feed_dense_cumulative(wide: DataFrame, feed: DataFrame, end=None) -> DataFra
     w = Window.partitionBy(*PLACE).orderBy("date")
     nxt = F.lead("date").over(w)
     upto = F.coalesce(F.date_sub(nxt, 1), end_col)
-    expanded = merged.select(*PLACE, "entity", "cumulative", F.col("date").alias("_from"),
-                             F.explode(F.sequence(F.col("date"), upto)).alias("date"))
-    return expanded.select(*PLACE, "entity", "date", "cumulative",
+    bounded = merged.withColumn("_upto", upto)
+    expanded = bounded.select(*PLACE, "entity", "cumulative", F.col("date").alias("_from"),
+                              F.explode(F.sequence(F.col("date"), F.col("_upto"))).alias("date"))
+    return expanded.select(*PLACE, "date", "cumulative",
                            (F.col("date") != F.col("_from")).alias("filled"))
 
 
@@ -166,7 +167,7 @@ def matrix_feed_reconciliation(wide: DataFrame, feed: DataFrame) -> DataFrame:
 
 def refreshed_daily_increments(wide: DataFrame, feed: DataFrame) -> DataFrame:
     """Daily increments per place of the dense merged series (first day kept)."""
-    dense = feed_dense_cumulative(wide, feed)
+    dense = feed_dense_cumulative(wide, feed).withColumn("entity", entity_name())
     return cumulative_to_daily(dense, PLACE, "date", "cumulative", "increment")
 
 
