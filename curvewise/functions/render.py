@@ -16,6 +16,7 @@ from decimal import Decimal
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from curvewise.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -47,7 +48,7 @@ def java_double_text(x: float) -> str:
     return f"{head}{text[0]}.{text[1:] or '0'}E{sci}"
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _double_text_udf(values: pd.Series) -> pd.Series:
     return values.map(java_double_text)
 

@@ -17,7 +17,7 @@ from curvewise.operators.joins import join_small
 from curvewise.operators.ranking import top_n
 from curvewise.operators.stats import period_stats
 from curvewise.operators.trend import day_number, fit_sums, slope_from_sums, wide_fit_sums
-from curvewise.plans.matrix import PLACE_IDS, TOP_ORDER, increments_wide, sum_days_by
+from curvewise.plans.matrix import PLACE_IDS, increments_wide, sum_days_by, top_order
 from curvewise.sources.lookup import clean_continent_lookup, load_continent_lookup
 from curvewise.sources.place_matrix import day_columns, unpivot_days
 
@@ -68,7 +68,7 @@ def top_rows_by_continent(wide: DataFrame, lookup: DataFrame, n: int = 100) -> D
     sums = wide_fit_sums(days)
     inc = increments_wide(wide).withColumn(
         "slope", slope_from_sums(*[sums[c] for c in ("n", "sx", "sy", "sxx", "sxy")]))
-    best = top_n(inc, n, TOP_ORDER)
+    best = top_n(inc, n, top_order())
     joined = load_continent_lookup(lookup).join(
         F.broadcast(best.select(F.col("entity").alias("country"), *days)), "country")
     long = unpivot_days(joined.select("continent", *days), ["continent"], "cases", days)

@@ -90,13 +90,15 @@ def place_trend_forecast(wide: DataFrame, horizon: int = 7) -> DataFrame:
                     (F.col("slope") * F.col("x") + F.col("intercept")).alias("fitted")))
 
 
-TOP_ORDER = [F.col("slope").desc(), F.col("entity").asc(),
-             F.col("province").asc_nulls_first(), F.col("country").asc()]
+def top_order() -> list:
+    """Steepest slope first; ties by name, province (NULL first), country."""
+    return [F.col("slope").desc(), F.col("entity").asc(),
+            F.col("province").asc_nulls_first(), F.col("country").asc()]
 
 
 def top_trending_places(wide: DataFrame, n: int = 100) -> DataFrame:
     """The ``n`` usable rows with the largest whole-series slope, ranked."""
-    ranked = top_n(place_trend_slopes(wide), n, TOP_ORDER)
+    ranked = top_n(place_trend_slopes(wide), n, top_order())
     return ranked.select("rank", *PLACE_IDS, "slope")
 
 
