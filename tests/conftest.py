@@ -14,7 +14,7 @@ sys.path.insert(0, str(ROOT))
 sys.path.insert(0, str(Path(__file__).resolve().parent))
 # Python workers of local Spark import the package from here too.
 os.environ["PYTHONPATH"] = os.pathsep.join(
-    p for p in [str(ROOT), os.environ.get("PYTHONPATH", "")] if p)
+    p for p in [str(ROOT), str(Path(__file__).resolve().parent), os.environ.get("PYTHONPATH", "")] if p)
 
 
 def data_dir() -> Path:
