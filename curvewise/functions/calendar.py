@@ -50,15 +50,11 @@ def parse_mdy(text: Column | str) -> Column:
     """Month/day/two-digit-year text (``6/1/20``) of year 20yy as a DATE.
 
     Leading zeros are optional; any other text, or a day that does not
-    exist, gives NULL.
+    exist, gives NULL.  The pattern check is a cheap guard; the parse itself
+    (``M/d/yy``, two-digit years in 2000-2099) rejects impossible days.
     """
     text = _col(text)
-    month = F.regexp_extract(text, MDY_RE, 1)
-    day = F.regexp_extract(text, MDY_RE, 2)
-    year = F.regexp_extract(text, MDY_RE, 3)
-    iso = F.concat(F.lit("20"), year, F.lit("-"), F.lpad(month, 2, "0"),
-                   F.lit("-"), F.lpad(day, 2, "0"))
-    return F.when(text.rlike(MDY_RE), F.try_to_date(iso, "yyyy-MM-dd"))
+    return F.when(text.rlike(MDY_RE), F.try_to_date(text, "M/d/yy"))
 
 
 def saturday_on_or_after(date: Column | str) -> Column:

@@ -26,9 +26,9 @@ from curvewise.streaming import feed as feed_stream
 from curvewise.streaming import reports as report_stream
 
 
-def _read(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def _read(spark: SparkSession, folder: str, name: str, spread_rows: bool = False) -> DataFrame:
     apply_job_conf(spark)
-    return read_table(spark, folder, name)
+    return read_table(spark, folder, name, spread_rows)
 
 
 def _areas(spark, folder):
@@ -36,7 +36,7 @@ def _areas(spark, folder):
 
 
 def _matrix(spark, folder):
-    return _read(spark, folder, "place_totals")
+    return _read(spark, folder, "place_totals", spread_rows=True)
 
 
 def _feed(spark, folder):

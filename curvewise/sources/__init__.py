@@ -25,6 +25,12 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one input table from a folder of Parquet tables."""
-    return spread(spark.read.parquet(table_path(folder, name)))
+def read_table(spark: SparkSession, folder: str, name: str, spread_rows: bool = False) -> DataFrame:
+    """Read one input table from a folder of Parquet tables.
+
+    ``spread_rows`` suits tables whose rows carry heavy per-row work and are
+    not shuffled right away (the wide matrix); a table that is grouped next
+    gains nothing from an extra round-robin shuffle.
+    """
+    df = spark.read.parquet(table_path(folder, name))
+    return spread(df) if spread_rows else df

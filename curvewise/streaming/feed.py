@@ -10,6 +10,7 @@ so a stopped query resumes where it left off.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 import pandas as pd
@@ -22,7 +23,8 @@ from curvewise.functions.names import entity_name, strip_commas
 from curvewise.operators.joins import maybe_broadcast
 from curvewise.sources.count_feed import CLEAN_COLUMNS, classify_feed
 from curvewise.sources.lookup import load_continent_lookup
-from curvewise.sources.place_matrix import unpivot_days, valid_place_rows
+from curvewise.functions.calendar import day_column_date
+from curvewise.sources.place_matrix import valid_place_rows
 from curvewise.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -123,6 +125,8 @@ EVENT_SCHEMA = T.StructType([
     T.StructField("published", T.LongType()),      # microseconds, NULL for matrix rows
     T.StructField("record_id", T.LongType()),       # NULL for matrix rows
     T.StructField("from_feed", T.BooleanType()),
+    T.StructField("matrix_days", T.ArrayType(T.IntegerType())),    # a whole matrix row
+    T.StructField("matrix_values", T.ArrayType(T.LongType())),
 ])
 
 DELTA_SCHEMA = T.StructType([
@@ -163,14 +167,15 @@ def place_increment_step(key, batches, state):
         emitted = {d: e for d, e in zip(f_days, em) if e is not None}
     for pdf in batches:
         for row in pdf.itertuples(index=False):
-            day = int(row.day)
             if row.from_feed:
+                day = int(row.day)
                 rec = (int(row.published), int(row.record_id), int(row.cumulative))
                 if day not in feed or rec[:2] > feed[day][:2]:
                     feed[day] = rec
             else:
-                value = int(row.cumulative)
-                matrix[day] = max(value, matrix.get(day, value))
+                for d, v in zip(row.matrix_days, row.matrix_values):
+                    d, v = int(d), int(v)
+                    matrix[d] = max(v, matrix.get(d, v))
     days = sorted(set(matrix) | set(feed))
     value = {d: (feed[d][2] if d in feed else matrix[d]) for d in days}
     out = []
@@ -198,18 +203,25 @@ def feed_events(stream: DataFrame) -> DataFrame:
     return valid.select(
         "province", "country", F.unix_date("date").cast("int").alias("day"), "cumulative",
         F.unix_micros(F.col("published_at").cast("timestamp")).alias("published"),
-        "record_id", F.lit(True).alias("from_feed"))
+        "record_id", F.lit(True).alias("from_feed"),
+        F.lit(None).cast("array<int>").alias("matrix_days"),
+        F.lit(None).cast("array<bigint>").alias("matrix_values"))
 
 
 def matrix_events(spark: SparkSession, matrix_source: str, matrix_schema: T.StructType) -> DataFrame:
-    """The matrix read as a stream: one event per usable row and day."""
+    """The matrix read as a stream: one event per usable row carrying all its
+    days, so the base enters the state as whole rows rather than one event per
+    place and day."""
     wide = spark.readStream.schema(matrix_schema).parquet(matrix_source)
     days = [c for c in matrix_schema.fieldNames() if c.startswith("day_")]
-    long = unpivot_days(valid_place_rows(wide), ["province", "country"], "cumulative", days)
-    return long.select(
-        "province", "country", F.unix_date("date").cast("int").alias("day"), "cumulative",
+    numbers = [(day_column_date(c) - dt.date(1970, 1, 1)).days for c in days]
+    return valid_place_rows(wide).select(
+        "province", "country", F.lit(None).cast("int").alias("day"),
+        F.lit(None).cast("bigint").alias("cumulative"),
         F.lit(None).cast("bigint").alias("published"), F.lit(None).cast("bigint").alias("record_id"),
-        F.lit(False).alias("from_feed"))
+        F.lit(False).alias("from_feed"),
+        F.array(*[F.lit(n) for n in numbers]).alias("matrix_days"),
+        F.array(*[F.col(c).cast("bigint") for c in days]).alias("matrix_values"))
 
 
 def start_place_increments(spark: SparkSession, feed_source: str, matrix_source: str,
