@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -137,51 +138,56 @@ DELTA_SCHEMA = T.StructType([
 ])
 
 STATE_SCHEMA = T.StructType([
-    T.StructField("matrix_days", T.ArrayType(T.IntegerType())),
-    T.StructField("matrix_values", T.ArrayType(T.LongType())),
-    T.StructField("feed_days", T.ArrayType(T.IntegerType())),
-    T.StructField("feed_published", T.ArrayType(T.LongType())),
-    T.StructField("feed_ids", T.ArrayType(T.LongType())),
-    T.StructField("feed_values", T.ArrayType(T.LongType())),
-    T.StructField("emitted", T.ArrayType(T.LongType())),   # increment last emitted per feed day
+    T.StructField("matrix", T.BinaryType()),    # int64 pairs: day, value
+    T.StructField("feed", T.BinaryType()),      # int64 quads: day, published, record_id, value
+    T.StructField("emitted", T.BinaryType()),   # int64 pairs: day, increment last emitted
 ])
 
 
+def _pack(rows: list[tuple], width: int) -> bytes:
+    return np.asarray(rows, dtype=np.int64).reshape(-1, width).tobytes()
+
+
+def _unpack(blob: bytes, width: int) -> np.ndarray:
+    return np.frombuffer(blob, dtype=np.int64).reshape(-1, width)
+
+
 def place_increment_step(key, batches, state):
     """State update for one place: merge new matrix and feed values, recompute
     the increments of its feed days, and emit the change of each one.
 
     The place's series is bounded by its number of days, so this state does
-    not grow with the data volume.  An emitted row is a delta: the current
-    increment of a place-day is the sum of its deltas, so a revised day and
-    the next present day are both corrected by one more row each.
+    not grow with the data volume; it is kept as packed int64 arrays.  An
+    emitted row is a delta: the current increment of a place-day is the sum
+    of its deltas, so a revised day and the next present day are both
+    corrected by one more row each.
     """
     province, country = key
     matrix: dict[int, int] = {}
     feed: dict[int, tuple[int, int, int]] = {}
     emitted: dict[int, int] = {}
     if state.exists:
-        (m_days, m_vals, f_days, f_pub, f_ids, f_vals, em) = state.get
-        matrix = dict(zip(m_days, m_vals))
-        feed = {d: (p, i, v) for d, p, i, v in zip(f_days, f_pub, f_ids, f_vals)}
-        emitted = {d: e for d, e in zip(f_days, em) if e is not None}
+        m_blob, f_blob, e_blob = state.get
+        matrix = {int(d): int(v) for d, v in _unpack(m_blob, 2)}
+        feed = {int(d): (int(p), int(i), int(v)) for d, p, i, v in _unpack(f_blob, 4)}
+        emitted = {int(d): int(e) for d, e in _unpack(e_blob, 2)}
     for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            if row.from_feed:
-                day = int(row.day)
-                rec = (int(row.published), int(row.record_id), int(row.cumulative))
+        fed = pdf[pdf["from_feed"]]
+        if len(fed):
+            fed = fed.sort_values(["day", "published", "record_id"]).drop_duplicates("day", keep="last")
+            for day, pub, rid, value in zip(fed["day"].tolist(), fed["published"].tolist(),
+                                            fed["record_id"].tolist(), fed["cumulative"].tolist()):
+                rec = (int(pub), int(rid), int(value))
                 if day not in feed or rec[:2] > feed[day][:2]:
                     feed[day] = rec
-            else:
-                for d, v in zip(row.matrix_days, row.matrix_values):
-                    d, v = int(d), int(v)
-                    matrix[d] = max(v, matrix.get(d, v))
-    days = sorted(set(matrix) | set(feed))
-    value = {d: (feed[d][2] if d in feed else matrix[d]) for d in days}
+        for days_, values in zip(pdf.loc[~pdf["from_feed"], "matrix_days"],
+                                 pdf.loc[~pdf["from_feed"], "matrix_values"]):
+            for d, v in zip(days_.tolist(), values.tolist()):
+                matrix[d] = max(v, matrix.get(d, v))
     out = []
     prev = None
-    for d in days:
-        v = value[d]
+    for d in sorted(set(matrix) | set(feed)):
+        v = feed[d][2] if d in feed else matrix[d]
         if d in feed:
             inc = v if prev is None else max(0, v - prev)
             old = emitted.get(d)
@@ -189,10 +195,9 @@ def place_increment_step(key, batches, state):
                 out.append((province, country, d, inc - (old or 0)))
             emitted[d] = inc
         prev = v
-    f_days = sorted(feed)
-    state.update((list(matrix), [matrix[d] for d in matrix], f_days,
-                  [feed[d][0] for d in f_days], [feed[d][1] for d in f_days],
-                  [feed[d][2] for d in f_days], [emitted.get(d) for d in f_days]))
+    state.update((_pack(list(matrix.items()), 2),
+                  _pack([(d, *rec) for d, rec in feed.items()], 4),
+                  _pack(list(emitted.items()), 2)))
     yield pd.DataFrame(out, columns=["province", "country", "day", "delta"])
 
 
@@ -241,9 +246,13 @@ def start_place_increments(spark: SparkSession, feed_source: str, matrix_source:
     table = maybe_broadcast(load_continent_lookup(lookup))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("date", F.date_from_unix_date("day")).drop("day")
-        batch.write.mode("overwrite").parquet(paths.batch_dir("place_deltas", batch_id))
-        cont = (batch.withColumn("country", strip_commas("country")).join(table, "country")
+        # The stateful step runs once: the place deltas are written, and the
+        # continent deltas are derived from the written folder.
+        folder = paths.batch_dir("place_deltas", batch_id)
+        batch.withColumn("date", F.date_from_unix_date("day")).drop("day").write.mode(
+            "overwrite").parquet(folder)
+        written = spark.read.parquet(folder)
+        cont = (written.withColumn("country", strip_commas("country")).join(table, "country")
                 .groupBy("continent", "date").agg(F.sum("delta").alias("delta")))
         cont.write.mode("overwrite").parquet(paths.batch_dir("continent_deltas", batch_id))
 
