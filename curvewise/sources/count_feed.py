@@ -23,9 +23,14 @@ def read_count_feed(spark: SparkSession, path: str) -> DataFrame:
 
 
 def distinct_records(feed: DataFrame) -> DataFrame:
-    """One row per record_id.  Copies are identical, so any one will do; the
-    de-duplication is a hash aggregate that already drops copies map-side."""
-    return feed.select(*FEED_COLUMNS).dropDuplicates(["record_id"])
+    """One row per record_id.
+
+    Rows sharing a record_id are exact copies, so removing repeated rows
+    leaves one per id.  A plain ``distinct`` is a hash aggregate on the row
+    itself that drops copies map-side; picking one row per id instead would
+    need a sort-based aggregate over the string columns.
+    """
+    return feed.select(*FEED_COLUMNS).distinct()
 
 
 def classify_feed(records: DataFrame) -> DataFrame:
