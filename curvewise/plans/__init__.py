@@ -12,6 +12,6 @@ from pathlib import Path
 SQL_DIR = Path(__file__).parent
 
 
-def reference_sql() -> dict[str, str]:
+def query_sql() -> dict[str, str]:
     """Query name -> DuckDB SQL stating its result."""
     return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}

@@ -9,9 +9,9 @@ import pytest
 from compare import compare, duckdb_result
 from conftest import data_dir
 from curvewise import jobs
-from curvewise.plans import reference_sql
+from curvewise.plans import query_sql
 
-SQL = reference_sql()
+SQL = query_sql()
 FOLDERS = ["sf0.001", "odd"]
 
 
