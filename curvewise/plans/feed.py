@@ -191,9 +191,13 @@ def refreshed_continent_weekly_case_stats(wide: DataFrame, feed: DataFrame, look
               .select(*PLACE, "entity", slope_from_sums().alias("slope")))
     order = [F.col("slope").desc_nulls_last(), F.col("entity").asc(),
              F.col("province").asc_nulls_first(), F.col("country").asc()]
-    best = top_n(slopes, n, order).select(*PLACE, "entity")
-    kept = inc.join(F.broadcast(best), null_safe_keys(inc, best, PLACE)).select(
-        best["entity"].alias("country"), inc["date"], inc["increment"])
+    best = top_n(slopes, n, order).select(F.col("province").alias("_province"),
+                                          F.col("country").alias("_country"),
+                                          F.col("entity").alias("_entity"))
+    on = (F.col("province").eqNullSafe(F.col("_province"))
+          & (F.col("country") == F.col("_country")))
+    kept = inc.join(F.broadcast(best), on).select(
+        F.col("_entity").alias("country"), "date", "increment")
     joined = join_small(kept, load_continent_lookup(lookup), "country")
     daily = joined.groupBy("continent", "date").agg(F.sum("increment").cast("bigint").alias("cases"))
     return weekly_stats(daily, "continent", True)
