@@ -103,9 +103,9 @@ def default_rules(text: str = "text") -> dict[str, Column]:
     }
 
 
-def order_rules(docs: DataFrame, rules: dict[str, Column], sample_rows: int = 1000) -> list[str]:
-    """The rules by rejections per second on the first ``sample_rows`` rows, best first."""
-    sample = docs.limit(sample_rows).cache()
+def order_rules(sample: DataFrame, rules: dict[str, Column]) -> list[str]:
+    """The rules by rejections per second on ``sample``, best first."""
+    sample = sample.cache()
     total = sample.count()
     gain = {}
     for name, rule in rules.items():
@@ -123,14 +123,15 @@ def judge_quality(docs: DataFrame, rules: dict[str, Column] | None = None, key:
     ``base_failed`` holds for texts of under ``min_words`` words or with over
     ``max_repeated`` of their words in repeated windows; a null or empty text is
     one of them.  ``kept`` holds for the others unless a rule rejects them; a
-    rule that comes to null rejects nothing.  Repeated rows stay.
+    rule that comes to null rejects nothing.  Repeated rows stay.  The order of
+    the rules is measured on ``sample_rows`` rows.
     """
     docs = docs.select(key, text)
     counted = text_counts(docs, text)
     rules = default_rules(text) if rules is None else rules
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > F.col("n_words") * F.lit(max_repeated).cast("decimal(4,3)"))
     rejected = F.when(failed, True)
-    for name in order_rules(counted, rules, sample_rows):
+    for name in order_rules(text_counts(docs.limit(sample_rows), text), rules):
         rejected = rejected.when(rules[name], True)
     return counted.select(key, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                           failed.alias("base_failed"), (~rejected.otherwise(False)).alias("kept"))
