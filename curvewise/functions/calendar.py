@@ -12,9 +12,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Text forms accepted by the strict parsers.
-ISO_DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-REPORT_TIME_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$"
-MDY_RE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})$"
+ISO_DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+REPORT_TIME_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+MDY_RE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -26,9 +26,9 @@ from curvewise.streaming import feed as feed_stream
 from curvewise.streaming import reports as report_stream
 
 
-def _read(spark: SparkSession, folder: str, name: str, spread_rows: bool = False) -> DataFrame:
+def _read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     apply_job_conf(spark)
-    return read_table(spark, folder, name, spread_rows)
+    return read_table(spark, folder, name)
 
 
 def _areas(spark, folder):
@@ -36,7 +36,7 @@ def _areas(spark, folder):
 
 
 def _matrix(spark, folder):
-    return _read(spark, folder, "place_totals", spread_rows=True)
+    return _read(spark, folder, "place_totals")
 
 
 def _feed(spark, folder):
@@ -73,6 +73,10 @@ def area_weekly_new_positive_stats(spark: SparkSession, folder: str) -> DataFram
     return reports.area_weekly_new_positive_stats(_areas(spark, folder))
 
 
+def area_weekly_testing_report(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.area_weekly_testing_report(_areas(spark, folder))
+
+
 def report_view_select(spark: SparkSession, folder: str) -> DataFrame:
     return reports.report_view_select(spark, _areas(spark, folder))
 
@@ -294,6 +298,14 @@ def refreshed_continent_weekly_case_stats(spark: SparkSession, folder: str) -> D
                                                       _lookup(spark, folder))
 
 
+def country_situation_report(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.country_situation_report(_matrix(spark, folder), _feed(spark, folder))
+
+
+def place_outbreak_peaks(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.place_outbreak_peaks(_matrix(spark, folder), _feed(spark, folder))
+
+
 # -- publishing ---------------------------------------------------------------
 
 def published_reports(spark: SparkSession, folder: str, library: bool = False) -> exports.Reports:
@@ -351,41 +363,42 @@ def run_all_reports(spark: SparkSession, folder: str, results_root: str | None =
 
 # -- streaming ----------------------------------------------------------------
 
-def _stream_paths(spark: SparkSession, name: str) -> feed_stream.StreamPaths:
-    base = new_work_path(spark, name)
+def _stream_paths(spark: SparkSession, name: str, progress: str | None) -> feed_stream.StreamPaths:
+    base = (progress or new_work_path(spark, name)).rstrip("/")
     return feed_stream.StreamPaths(output=f"{base}/out", checkpoint=f"{base}/checkpoint")
 
 
-def stream_feed_to_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the feed into the clean-record table and return the final table."""
+def stream_feed_to_table(spark: SparkSession, folder: str, progress: str | None = None) -> DataFrame:
+    """Stream the feed into the clean-record table and return the final table.
+
+    A run that names the ``progress`` folder of an earlier one goes on from there;
+    so do the other streaming jobs.
+    """
     apply_job_conf(spark)
-    paths = _stream_paths(spark, "feed_stream")
+    paths = _stream_paths(spark, "feed_stream", progress)
     feed_stream.start_feed_to_table(spark, feed_stream.stream_source(folder, "count_feed"), paths)
     return feed_stream.fed_table(spark, paths)
 
 
-def _increments_stream(spark: SparkSession, folder: str) -> feed_stream.StreamPaths:
-    apply_job_conf(spark)
-    paths = _stream_paths(spark, "increments_stream")
-    schema = spark.read.parquet(table_path(folder, "place_totals")).schema
+def _increments_stream(spark: SparkSession, folder: str, progress: str | None) -> feed_stream.StreamPaths:
+    paths = _stream_paths(spark, "increments_stream", progress)
     feed_stream.start_place_increments(
-        spark, feed_stream.stream_source(folder, "count_feed"),
-        feed_stream.stream_source(folder, "place_totals"), schema,
-        _lookup(spark, folder), paths)
+        spark, feed_stream.stream_source(folder, "count_feed"), _matrix(spark, folder), paths)
     return paths
 
 
-def stream_place_daily_increments(spark: SparkSession, folder: str) -> DataFrame:
-    return feed_stream.place_increments_table(spark, _increments_stream(spark, folder))
+def stream_place_daily_increments(spark: SparkSession, folder: str, progress: str | None = None) -> DataFrame:
+    return feed_stream.place_increments_table(spark, _increments_stream(spark, folder, progress))
 
 
-def stream_continent_daily_new_cases(spark: SparkSession, folder: str) -> DataFrame:
-    return feed_stream.continent_cases_table(spark, _increments_stream(spark, folder))
+def stream_continent_daily_new_cases(spark: SparkSession, folder: str, progress: str | None = None) -> DataFrame:
+    paths = _increments_stream(spark, folder, progress)
+    return feed_stream.continent_cases_table(spark, paths, _lookup(spark, folder))
 
 
-def stream_weekly_report_means(spark: SparkSession, folder: str) -> DataFrame:
+def stream_weekly_report_means(spark: SparkSession, folder: str, progress: str | None = None) -> DataFrame:
     apply_job_conf(spark)
-    paths = _stream_paths(spark, "weekly_stream")
+    paths = _stream_paths(spark, "weekly_stream", progress)
     report_stream.start_weekly_report_means(
         spark, feed_stream.stream_source(folder, "area_reports"), paths)
     return report_stream.weekly_table(spark, paths)

@@ -5,7 +5,7 @@ groups at once: the current centres (groups × k numbers) are broadcast, every
 point is labelled with its nearest centre, and a partial aggregation per
 (group, cluster) yields the new centres and the cost of the labelling.  Only
 those groups × k summaries come back to the Spark driver, exactly as MLlib's
-own k-means does, and the number of groups is checked before it starts.
+own k-means does; groups are calendar months, so they are few.
 
 Rules (fixed so that results are reproducible):
 
@@ -31,8 +31,6 @@ from pyspark.sql import types as T
 
 from curvewise.session import ensure_checkpoint_dir
 
-# Largest number of groups × k centres held on the Spark driver per iteration.
-MAX_CENTRES = 2_000_000
 SUM_TYPE = "decimal(38,18)"
 
 
@@ -110,9 +108,6 @@ def lloyd(points: DataFrame, keys: list[str], k: int = 4, iterations: int = 20,
 
     schema = _centre_schema(pts, keys)
     start = range_init(values, keys, k, value)
-    n_centres = start.count()
-    if n_centres > MAX_CENTRES:
-        raise ValueError(f"{n_centres} centres exceed the limit of {MAX_CENTRES}")
     current = {tuple(r[:-2]) + (r[-2],): r[-1] for r in start.collect()}
 
     history: list[tuple[dict, dict]] = []   # (centres, cost per group) per iteration
@@ -202,8 +197,6 @@ def library_kmeans_centres(points: DataFrame, keys: list[str], k: int = 4,
     ensure_checkpoint_dir(spark)
     pts = points.select(*keys, value).filter(F.col(value).isNotNull()).checkpoint(eager=True)
     groups = pts.select(*keys).distinct()
-    if groups.limit(MAX_CENTRES // k + 1).count() > MAX_CENTRES // k:
-        raise ValueError("too many groups for per-group model training")
     assembler = VectorAssembler(inputCols=[value], outputCol="features")
     rows = []
     for g in groups.collect():

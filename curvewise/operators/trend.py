@@ -83,17 +83,19 @@ def diagnostics_from_sums(n="n", sx="sx", sy="sy", sxx="sxx", sxy="sxy", syy="sy
             "slope_se": slope_se, "intercept_se": intercept_se}
 
 
-def wide_fit_sums(days: list[str], with_syy: bool = False) -> dict[str, Column]:
-    """Per-row sums of a wide series against positions 0 .. len(days) − 1.
+def wide_fit_sums(days: list[str], with_syy: bool = False, x: list[int] | None = None) -> dict[str, Column]:
+    """Per-row sums of a wide series against ``x`` (positions 0, 1, ... unless given).
 
-    Evaluated row by row with no shuffle; n, Σx and Σx² are constants.
+    Evaluated row by row with no shuffle; n, Σx and Σx² are constants.  The days
+    are summed as one array, so the expression is as deep for years as for weeks.
     """
-    n = len(days)
-    sy = sum((F.col(c).cast("bigint") for c in days), F.lit(0).cast("bigint"))
-    sxy = sum((F.col(c).cast("bigint") * F.lit(i) for i, c in enumerate(days) if i),
-              F.lit(0).cast("bigint"))
-    out = {"n": F.lit(n).cast("bigint"), "sx": F.lit(n * (n - 1) // 2).cast("bigint"),
-           "sy": sy, "sxx": F.lit((n - 1) * n * (2 * n - 1) // 6).cast("bigint"), "sxy": sxy}
+    x = list(range(len(days))) if x is None else x
+    y = F.array(*[F.col(c).cast("bigint") for c in days])
+    zero = F.lit(0).cast("bigint")
+    out = {"n": F.lit(len(x)).cast("bigint"), "sx": F.lit(sum(x)).cast("bigint"),
+           "sy": F.aggregate(y, zero, lambda a, v: a + v), "sxx": F.lit(sum(i * i for i in x)).cast("bigint"),
+           "sxy": F.aggregate(F.zip_with(y, F.array(*[F.lit(i).cast("bigint") for i in x]), lambda v, i: v * i),
+                              zero, lambda a, v: a + v)}
     if with_syy:
-        out["syy"] = sum((_exact(F.col(c)) * _exact(F.col(c)) for c in days), _exact(F.lit(0)))
+        out["syy"] = F.aggregate(y, _exact(F.lit(0)), lambda a, v: _exact(a + _exact(_exact(v) * _exact(v))))
     return out

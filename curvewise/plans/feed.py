@@ -10,6 +10,8 @@ shuffle like any other.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,19 +23,22 @@ from curvewise.operators.trend import day_number, fit_sums, slope_from_sums
 from curvewise.plans.clusters import ITERATIONS, K, lloyd_clusters, monthly_points
 from curvewise.plans.continents import weekly_stats
 from curvewise.plans.matrix import monthly_slopes
+from curvewise.session import ensure_checkpoint_dir
 from curvewise.sources.count_feed import feed_clean_records
 from curvewise.sources.lookup import load_continent_lookup
 from curvewise.sources.place_matrix import day_columns, day_dates, unpivot_days, valid_place_rows
 
 PLACE = ["province", "country"]
+# The report days that the feed covers.
+FIRST_REPORT_DAY, LAST_REPORT_DAY = dt.date(2020, 6, 1), dt.date(2020, 7, 31)
 
 
 def feed_latest_values(feed: DataFrame) -> DataFrame:
     """Current value per place and report day: the latest published valid record."""
-    latest = F.max(F.struct("published_at", "record_id", "cumulative", "entity")).alias("_l")
+    latest = F.max(F.struct("published_at", "record_id", "cumulative")).alias("_l")
     return (feed_clean_records(feed).groupBy(*PLACE, "date")
             .agg(latest, F.count(F.lit(1)).cast("int").alias("versions"))
-            .select(*PLACE, "_l.entity", "date", "_l.cumulative", "_l.published_at", "versions"))
+            .select(*PLACE, entity_name().alias("entity"), "date", "_l.cumulative", "_l.published_at", "versions"))
 
 
 def feed_revision_log(feed: DataFrame) -> DataFrame:
@@ -75,89 +80,74 @@ def approx_reporting_places(feed: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def matrix_place_days(wide: DataFrame, dates: tuple | None = None) -> DataFrame:
     """Greatest matrix value per place and day, optionally only for days in
-    ``dates`` = (first, last).  Restricting the days prunes the day columns
-    from the Parquet scan itself."""
+    ``dates`` = (first, last)."""
     days = day_columns(wide)
     if dates is not None:
-        lo, hi = dates
-        days = [c for c, d in zip(days, day_dates(wide)) if lo <= d <= hi]
-    rows = valid_place_rows(wide).select(*PLACE, "entity", *days)
-    per_place = rows.groupBy(*PLACE).agg(F.first("entity").alias("entity"),
-                                         *[F.max(c).alias(c) for c in days])
-    return unpivot_days(per_place, [*PLACE, "entity"], "cumulative", days)
+        days = [c for c, d in zip(days, day_dates(wide)) if dates[0] <= d <= dates[1]]
+    rows = valid_place_rows(wide).select(*PLACE, *days)
+    if not days:
+        return rows.limit(0).withColumns({"date": F.lit(None).cast("date"), "cumulative": F.lit(None).cast("bigint")})
+    per_place = rows.groupBy(*PLACE).agg(*[F.max(c).alias(c) for c in days])
+    return unpivot_days(per_place, PLACE, "cumulative", days)
+
 
+def merge_values(matrix: DataFrame, latest: DataFrame) -> DataFrame:
+    """One value per place and day: the feed's where it has one, else the matrix's.
 
-def feed_span(latest: DataFrame) -> tuple | None:
-    """(first, last) report day of the feed: one tiny aggregate."""
-    row = latest.agg(F.min("date"), F.max("date")).first()
-    return None if row[0] is None else (row[0], row[1])
+    Both sides have one value per place and day, so two plain maxima join them in
+    one hash aggregate.  ``source`` says which was taken.
+    """
+    none = F.lit(None).cast("bigint")
+    both = (matrix.select(*PLACE, "date", F.col("cumulative").alias("_matrix"), none.alias("_feed"))
+            .unionByName(latest.select(*PLACE, "date", none.alias("_matrix"), F.col("cumulative").alias("_feed"))))
+    return (both.groupBy(*PLACE, "date").agg(F.max("_matrix").alias("_matrix"), F.max("_feed").alias("_feed"))
+            .select(*PLACE, entity_name().alias("entity"), "date", F.coalesce("_feed", "_matrix").alias("cumulative"),
+                    F.when(F.col("_feed").isNull(), F.lit("matrix")).otherwise(F.lit("feed")).alias("source")))
 
 
 def merge_feed_into_totals(wide: DataFrame, feed: DataFrame) -> DataFrame:
-    """One value per place and day: the feed's current value where it has one,
-    else the matrix value (greatest over repeated rows).  ``source`` says which."""
-    base = matrix_place_days(wide).select(*PLACE, "entity", "date", "cumulative",
-                                          F.lit(0).alias("_prio"), F.lit("matrix").alias("source"))
-    update = feed_latest_values(feed).select(*PLACE, "entity", "date", "cumulative",
-                                             F.lit(1).alias("_prio"), F.lit("feed").alias("source"))
-    pick = F.max(F.struct("_prio", "cumulative", "source", "entity")).alias("_p")
-    return (base.unionByName(update).groupBy(*PLACE, "date").agg(pick)
-            .select(*PLACE, entity_name().alias("entity"), "date", "_p.cumulative", "_p.source"))
-
-
-def feed_dense_cumulative(wide: DataFrame, feed: DataFrame, end=None) -> DataFrame:
-    """Every place's merged series made dense from its first day to ``end``
-    (default: the later of the matrix's and the feed's last day), carrying the last known
-    total into missing days.
+    """The matrix's values per place and day, replaced by the feed's current ones."""
+    return merge_values(matrix_place_days(wide), feed_latest_values(feed))
+
+
+def feed_dense_cumulative(wide: DataFrame, feed: DataFrame, end: dt.date = LAST_REPORT_DAY) -> DataFrame:
+    """Every place's merged series made dense from its first day to ``end``,
+    carrying the last known total into missing days.
 
     One window per place finds the next present day; each present row then
     expands into itself plus the missing days up to that next day, so no
     calendar table is built and nothing is joined.
     """
-    merged = merge_feed_into_totals(wide, feed)
-    if end is None:
-        span = feed_span(feed_latest_values(feed))
-        end = max(day_dates(wide)[-1], span[1]) if span else day_dates(wide)[-1]
-    end_col = F.lit(end)
+    merged = merge_feed_into_totals(wide, feed).where(F.col("date") <= F.lit(end))
     w = Window.partitionBy(*PLACE).orderBy("date")
-    nxt = F.lead("date").over(w)
-    upto = F.coalesce(F.date_sub(nxt, 1), end_col)
-    bounded = merged.withColumn("_upto", upto)
-    expanded = bounded.select(*PLACE, "entity", "cumulative", F.col("date").alias("_from"),
-                              F.explode(F.sequence(F.col("date"), F.col("_upto"))).alias("date"))
+    upto = F.coalesce(F.date_sub(F.lead("date").over(w), 1), F.lit(end))
+    expanded = merged.withColumn("_upto", upto).select(
+        *PLACE, "cumulative", F.col("date").alias("_from"), F.explode(F.sequence("date", "_upto")).alias("date"))
     return expanded.select(*PLACE, "date", "cumulative",
                            (F.col("date") != F.col("_from")).alias("filled"))
 
 
-def feed_gap_report(wide: DataFrame, feed: DataFrame, first=None, last=None) -> DataFrame:
-    """Per matrix place: feed report days, days missing over the feed window,
-    last day reported and whether it never reported.
-
-    The window defaults to the feed's own first and last report day.
-    """
-    latest = feed_latest_values(feed)
-    if first is None or last is None:
-        span = feed_span(latest)
-        first, last = span if span else (None, None)
-    window_days = 0 if first is None else (last - first).days + 1
+def feed_gap_report(wide: DataFrame, feed: DataFrame, first: dt.date = FIRST_REPORT_DAY,
+                    last: dt.date = LAST_REPORT_DAY) -> DataFrame:
+    """Per matrix place: feed report days, days missing from ``first`` to ``last``,
+    last day reported and whether it never reported."""
     places = valid_place_rows(wide).select(*PLACE).distinct()
-    reports = (latest.groupBy(*PLACE)
+    reports = (feed_clean_records(feed).select(*PLACE, "date").distinct().groupBy(*PLACE)
                .agg(F.count(F.lit(1)).alias("_days"), F.max("date").alias("last_reported")))
     joined = places.join(reports, null_safe_keys(places, reports, PLACE), "left")
     days = F.coalesce(reports["_days"], F.lit(0)).cast("int")
     return joined.select(places["province"], places["country"],
                          days.alias("days_reported"),
-                         (F.lit(window_days) - days).cast("int").alias("days_missing"),
+                         (F.lit((last - first).days + 1) - days).cast("int").alias("days_missing"),
                          reports["last_reported"],
                          reports["last_reported"].isNull().alias("silent"))
 
 
-def matrix_feed_reconciliation(wide: DataFrame, feed: DataFrame) -> DataFrame:
+def matrix_feed_reconciliation(wide: DataFrame, feed: DataFrame, first: dt.date = FIRST_REPORT_DAY,
+                               last: dt.date = LAST_REPORT_DAY) -> DataFrame:
     """Place-days where both the matrix and the feed give a value and they differ."""
-    latest = feed_latest_values(feed)
-    span = feed_span(latest)
-    matrix = matrix_place_days(wide, span).withColumnRenamed("cumulative", "matrix_value")
-    fed = latest.select(*PLACE, "date", F.col("cumulative").alias("feed_value"))
+    matrix = matrix_place_days(wide, (first, last)).withColumnRenamed("cumulative", "matrix_value")
+    fed = feed_latest_values(feed).select(*PLACE, "date", F.col("cumulative").alias("feed_value"))
     cond = null_safe_keys(matrix, fed, PLACE) & (matrix["date"] == fed["date"])
     return (matrix.join(fed, cond)
             .filter(F.col("matrix_value") != F.col("feed_value"))
@@ -185,7 +175,9 @@ def refreshed_monthly_trend_clusters(wide: DataFrame, feed: DataFrame, k: int =
 def refreshed_continent_weekly_case_stats(wide: DataFrame, feed: DataFrame, lookup: DataFrame,
                                           n: int = 100) -> DataFrame:
     """The top-100 continent weekly statistics rerun on the updated matrix."""
-    inc = refreshed_daily_increments(wide, feed)
+    # Ranked first and summed afterwards: worked out once, in the shared folder.
+    ensure_checkpoint_dir(wide.sparkSession)
+    inc = refreshed_daily_increments(wide, feed).checkpoint()
     slopes = (inc.groupBy(*PLACE, "entity")
               .agg(*fit_sums(day_number("date"), F.col("increment")))
               .select(*PLACE, "entity", slope_from_sums().alias("slope")))
@@ -201,3 +193,43 @@ def refreshed_continent_weekly_case_stats(wide: DataFrame, feed: DataFrame, look
     joined = join_small(kept, load_continent_lookup(lookup), "country")
     daily = joined.groupBy("continent", "date").agg(F.sum("increment").cast("bigint").alias("cases"))
     return weekly_stats(daily, "continent", True)
+
+
+def place_series(wide: DataFrame, feed: DataFrame, end: dt.date = LAST_REPORT_DAY) -> DataFrame:
+    """The dense series with each day's new cases; null on a place's first date,
+    which only opens its total."""
+    before = F.lag("cumulative").over(Window.partitionBy(*PLACE).orderBy("date"))
+    return feed_dense_cumulative(wide, feed, end).withColumn("new_cases", F.greatest(F.col("cumulative") - before, F.when(before.isNotNull(), 0)))
+
+
+def country_situation_report(wide: DataFrame, feed: DataFrame, end: dt.date = LAST_REPORT_DAY) -> DataFrame:
+    """Per country: total cases, new cases of the last seven days and of the seven before.
+
+    A place without a province holds its country's totals, so such a country
+    counts those alone and no case twice.
+    """
+    age = F.datediff(F.lit(end), F.col("date"))
+    total = lambda condition, value: F.coalesce(F.sum(F.when(condition, F.col(value))), F.lit(0)).cast("bigint")
+    parts = (place_series(wide, feed, end)
+             .groupBy("country", (F.coalesce("province", F.lit("")) == "").alias("whole"))
+             .agg(total(age == 0, "cumulative").alias("total_cases"), total(age < 7, "new_cases").alias("new_7d"),
+                  total((age >= 7) & (age < 14), "new_cases").alias("previous_7d"),
+                  F.max(F.when(~F.col("filled"), F.col("date"))).alias("last_reported")))
+    values = ["total_cases", "new_7d", "previous_7d", "last_reported"]
+    best = parts.groupBy("country").agg(F.max(F.struct("whole", *values)).alias("best")).select("country", "best.*")
+    change = F.when(F.col("previous_7d") != 0, F.col("new_7d") / F.col("previous_7d"))
+    return best.select("country", *values[:3], change.alias("change"), "last_reported")
+
+
+def place_outbreak_peaks(wide: DataFrame, feed: DataFrame, end: dt.date = LAST_REPORT_DAY) -> DataFrame:
+    """Per place: the seven days with the most new cases, and the latest seven beside them."""
+    week = Window.partitionBy(*PLACE).orderBy("date").rowsBetween(-6, 0)
+    sums = (place_series(wide, feed, end).where(F.col("new_cases").isNotNull())
+            .withColumn("cases", F.sum("new_cases").over(week)))
+    peaks = sums.groupBy(*PLACE).agg(
+        F.max(F.struct("cases", (-F.unix_date("date")).alias("day"))).alias("peak"),
+        F.max(F.when(F.col("date") == F.lit(end), F.col("cases"))).alias("latest_cases"))
+    some = F.col("peak.cases") > 0
+    return peaks.select(*PLACE, F.when(some, F.date_from_unix_date(-F.col("peak.day"))).alias("peak_date"),
+                        F.col("peak.cases").alias("peak_cases"), "latest_cases",
+                        F.when(some, F.col("latest_cases") / F.col("peak.cases")).alias("share_of_peak"))

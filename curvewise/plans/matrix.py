@@ -66,8 +66,9 @@ def place_trend_slopes(wide: DataFrame) -> DataFrame:
 def place_trend_diagnostics(wide: DataFrame) -> DataFrame:
     """Full straight-line fit per usable row: slope, intercept, R², standard errors."""
     sums = wide_fit_sums(day_columns(wide), with_syy=True)
-    diag = diagnostics_from_sums(*[sums[c] for c in ("n", "sx", "sy", "sxx", "sxy", "syy")])
-    return increments_wide(wide).select(*PLACE_IDS, *[diag[c].alias(c) for c in
+    diag = diagnostics_from_sums()
+    fitted = increments_wide(wide).select(*PLACE_IDS, *[c.alias(name) for name, c in sums.items()])
+    return fitted.select(*PLACE_IDS, *[diag[c].alias(c) for c in
                                                       ("slope", "intercept", "r2", "slope_se",
                                                        "intercept_se")])
 
@@ -78,9 +79,9 @@ def place_trend_forecast(wide: DataFrame, horizon: int = 7) -> DataFrame:
     n = len(days)
     last = day_dates(wide)[-1]
     sums = wide_fit_sums(days)
-    diag = diagnostics_from_sums(*[sums[c] for c in ("n", "sx", "sy", "sxx", "sxy")],
-                                 syy=F.lit(0))
-    fits = increments_wide(wide).select(*PLACE_IDS, diag["slope"].alias("slope"),
+    diag = diagnostics_from_sums(syy=F.lit(0))
+    fitted = increments_wide(wide).select(*PLACE_IDS, *[c.alias(name) for name, c in sums.items()])
+    fits = fitted.select(*PLACE_IDS, diag["slope"].alias("slope"),
                                         diag["intercept"].alias("intercept"))
     steps = F.array(*[F.struct(F.lit(n + i).alias("x"),
                                F.lit(last + dt.timedelta(days=i + 1)).alias("date"))
@@ -112,7 +113,23 @@ def monthly_slopes(daily: DataFrame, key: str = "entity", value: str = "cases")
 
 
 def entity_monthly_slopes(wide: DataFrame) -> DataFrame:
-    return monthly_slopes(entity_daily_increments(wide))
+    """Per place name and month: days and slope, the first axis day left out.
+
+    The sums of a fit are linear in the values and all rows share one axis, so
+    each row forms its own per month and the shuffle adds up two numbers a month.
+    """
+    months: dict[tuple[int, int], list[tuple[str, int]]] = {}
+    for c, date in list(zip(day_columns(wide), day_dates(wide)))[1:]:
+        months.setdefault((date.year, date.month), []).append((c, date.day))
+    fits = []
+    for (year, month), days in months.items():
+        sums = wide_fit_sums([c for c, _ in days], x=[d for _, d in days])
+        fits.append(F.struct(F.lit(year).alias("year"), F.lit(month).alias("month"),
+                             *[c.alias(name) for name, c in sums.items()]))
+    keys = ["year", "month", "entity"]
+    return (increments_wide(wide).select("entity", F.inline(F.array(*fits))).groupBy(*keys)
+            .agg(*[F.max(c).alias(c) for c in ("n", "sx", "sxx")], *[F.sum(c).alias(c) for c in ("sy", "sxy")])
+            .select(*keys, F.col("n").cast("int").alias("n_days"), slope_from_sums().alias("slope")))
 
 
 def top_per_month(slopes: DataFrame, n: int = 50, key: str = "entity") -> DataFrame:

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from curvewise.functions.calendar import with_week
+from curvewise.functions.calendar import parse_iso_date, with_week
 from curvewise.operators.increments import cumulative_to_daily
 from curvewise.operators.stats import period_stats
 from curvewise.sources.area_reports import load_area_reports, report_days
@@ -85,3 +85,30 @@ def report_view_select(spark: SparkSession, raw: DataFrame) -> DataFrame:
     typed.createOrReplaceTempView(REPORT_VIEW)
     return spark.sql(f"SELECT date, cared, swabds FROM {REPORT_VIEW}")
 
+
+
+def area_weekly_testing_report(raw: DataFrame) -> DataFrame:
+    """Per area and Sunday week: new cases, new tests, the share of positive tests,
+    and the highest hospital and intensive-care load.
+
+    The last report of a day counts, and an area's first day is only the base.
+    """
+    counters = ["total_cases", "tests", "total_hospitalized", "intensive_care"]
+    day = parse_iso_date(F.substring_index(F.col("report_time"), "T", 1))
+    valid = raw.withColumn("date", day).where("date is not null and total_cases is not null and tests is not null")
+    last = (valid.groupBy("area_code", "date", "report_time").agg(*[F.max(c).alias(c) for c in counters])
+            .groupBy("area_code", "date").agg(F.max(F.struct("report_time", *counters)).alias("last"))
+            .select("area_code", "date", "last.*"))
+    series = Window.partitionBy("area_code").orderBy("date")
+
+    def rise(counter: str):
+        before = F.lag(counter).over(series)
+        return F.when(before.isNotNull(), F.greatest(F.col(counter) - before, F.lit(0)))
+
+    daily = last.withColumns({"new_cases": rise("total_cases"), "new_tests": rise("tests")}).where("new_cases is not null")
+    keys = ["area_code", "week_year", "week"]
+    weekly = with_week(daily).groupBy(*keys).agg(
+        F.sum("new_cases").alias("new_cases"), F.sum("new_tests").alias("new_tests"),
+        F.max("total_hospitalized").alias("max_hospitalized"), F.max("intensive_care").alias("max_intensive_care"))
+    share = F.when(F.col("new_tests") != 0, F.col("new_cases") / F.col("new_tests"))
+    return weekly.select(*keys, "new_cases", "new_tests", share.alias("positive_share"), "max_hospitalized", "max_intensive_care")

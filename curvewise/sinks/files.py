@@ -28,5 +28,5 @@ def write_lines(lines: DataFrame, root: str, results: list[str] | None = None) -
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Flat headerless CSV of a result table, replacing the folder."""
-    df.write.mode("overwrite").option("header", "false").csv(path)
+    """Flat headerless CSV of a result table, quotes doubled, replacing the folder."""
+    df.write.mode("overwrite").option("header", "false").option("escape", '"').csv(path)

@@ -117,7 +117,9 @@ class TableKeyValueStore:
         try:
             return self.spark.read.parquet(self.root).select(
                 F.col("db").cast("int"), "key", "value")
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], "db int, key string, value string")
 
     def upsert(self, records: DataFrame) -> DataFrame:

@@ -12,25 +12,6 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan over all cores when it arrives in fewer splits.
-
-    A small table written as one Parquet row group is read by one task.  On
-    a large input (many files and row groups) the scan already has at least
-    as many splits as cores and this is a no-op, so no shuffle is added.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
-def read_table(spark: SparkSession, folder: str, name: str, spread_rows: bool = False) -> DataFrame:
-    """Read one input table from a folder of Parquet tables.
-
-    ``spread_rows`` suits tables whose rows carry heavy per-row work and are
-    not shuffled right away (the wide matrix); a table that is grouped next
-    gains nothing from an extra round-robin shuffle.
-    """
-    df = spark.read.parquet(table_path(folder, name))
-    return spread(df) if spread_rows else df
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read one input table from a folder of Parquet tables."""
+    return spark.read.parquet(table_path(folder, name))

@@ -84,7 +84,8 @@ def write_area_reports(raw: DataFrame, path: str) -> None:
         "reason",
         F.when(valid, F.lit("valid")).otherwise(F.lit("rejected")).alias("status"),
     )
-    out.write.mode("overwrite").partitionBy("status").parquet(path)
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("status").parquet(path))
 
 
 def read_written_area_reports(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:

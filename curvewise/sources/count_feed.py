@@ -59,4 +59,5 @@ def write_feed_records(feed: DataFrame, path: str) -> None:
     """Write clean records and the quarantine in one pass, split by ``status``."""
     out = classify_feed(distinct_records(feed)).withColumn(
         "status", F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("rejected")))
-    out.write.mode("overwrite").partitionBy("status").parquet(path)
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("status").parquet(path))

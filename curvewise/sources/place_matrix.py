@@ -33,7 +33,7 @@ def day_dates(wide: DataFrame) -> list[dt.date]:
 
 
 def _null_day_count(days: list[str]) -> Column:
-    return sum((F.col(c).isNull().cast("int") for c in days), F.lit(0))
+    return F.size(F.filter(F.array(*days), lambda v: v.isNull()))
 
 
 def classify_place_rows(wide: DataFrame) -> DataFrame:
@@ -56,10 +56,7 @@ def valid_place_rows(wide: DataFrame) -> DataFrame:
     days = day_columns(wide)
     header = (F.col("province").eqNullSafe(F.lit("province"))
               & F.col("country").eqNullSafe(F.lit("country")))
-    no_null_day = F.lit(True)
-    for c in days:
-        no_null_day = no_null_day & F.col(c).isNotNull()
-    return (wide.filter(~header & F.col("country").isNotNull() & no_null_day)
+    return (wide.filter(~header & F.col("country").isNotNull()).na.drop(subset=days)
             .select("province", "country", entity_name().alias("entity"), *days))
 
 

@@ -10,25 +10,18 @@ so a stopped query resumes where it left off.
 
 from __future__ import annotations
 
-import datetime as dt
 from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from curvewise.functions.names import entity_name, strip_commas
-from curvewise.operators.joins import maybe_broadcast
-from curvewise.sources.count_feed import CLEAN_COLUMNS, classify_feed
+from curvewise.operators.increments import cumulative_to_daily
+from curvewise.operators.joins import join_small
+from curvewise.plans.feed import PLACE, matrix_place_days, merge_values
+from curvewise.sources.count_feed import CLEAN_COLUMNS, classify_feed, distinct_records
 from curvewise.sources.lookup import load_continent_lookup
-from curvewise.functions.calendar import day_column_date
-from curvewise.sources.place_matrix import valid_place_rows
-from curvewise.shipping import ship_with_tasks
-
-ship_with_tasks(__name__)
 
 FEED_SCHEMA = T.StructType([
     T.StructField("record_id", T.LongType()),
@@ -76,200 +69,98 @@ def _run(writer, available_now: bool):
     return query
 
 
+RECORD_TABLE = ("record_id long, province string, country string, report_date string, cumulative long, "
+                "published_at timestamp_ntz, date date, entity string, reason string, "
+                "batch_id long, published_day date, status string")
+
+
 def start_feed_to_table(spark: SparkSession, source: str, paths: StreamPaths,
-                        late_delay: str = "3 days", max_files: int | None = None,
-                        available_now: bool = True):
+                        max_files: int | None = None, available_now: bool = True):
     """Ingest the feed into a table of clean records and a quarantine.
 
-    Copies of a record carry the same id and publication time, so duplicates
-    are dropped with ``dropDuplicatesWithinWatermark``: its state holds each
-    id only until the watermark on ``published_at`` passes it by
-    ``late_delay``, which keeps the state bounded.  The feed arrives in
-    publication order, so the watermark never drops a first delivery; report
-    days may be arbitrarily late and are kept.
+    Files may arrive in any order and records with any delay; none is dropped.
+    Copies of a record share its id and its time of publication, so the table is
+    stored by day of publication, and a batch leaves out the ids that other
+    batches have stored for its days.  Nothing is kept in streaming state.
     """
-    stream = read_feed_stream(spark, source, max_files).withColumn(
-        "_event_time", F.col("published_at").cast("timestamp"))
-    unique = (stream.withWatermark("_event_time", late_delay)
-              .dropDuplicatesWithinWatermark(["record_id"]))
-
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        out = classify_feed(batch.drop("_event_time")).withColumn(
-            "status", F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("rejected")))
-        out.write.mode("overwrite").partitionBy("status").parquet(paths.batch_dir("records", batch_id))
-
-    writer = (unique.writeStream.foreachBatch(write_batch)
+        records = classify_feed(distinct_records(batch)).withColumns({
+            "published_day": F.to_date("published_at"),
+            "status": F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("rejected"))})
+        if batch_id:
+            days = [r[0] for r in records.select("published_day").distinct().collect()]
+            stored = (spark.read.schema(RECORD_TABLE).parquet(paths.table("records"))
+                      .where((F.col("batch_id") != batch_id) & F.col("published_day").isin(days)))
+            records = records.join(stored.select("record_id"), "record_id", "left_anti")
+        (records.write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy("published_day", "status").parquet(paths.batch_dir("records", batch_id)))
+
+    writer = (read_feed_stream(spark, source, max_files).writeStream.foreachBatch(write_batch)
               .option("checkpointLocation", paths.checkpoint))
     return _run(writer, available_now)
 
 
 def fed_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """Clean records ingested so far: one row per valid record id."""
-    rec = spark.read.parquet(paths.table("records"))
-    return (rec.filter(F.col("status") == "valid").select(*CLEAN_COLUMNS)
-            .dropDuplicates(["record_id"]))
+    rec = spark.read.schema(RECORD_TABLE).parquet(paths.table("records"))
+    return rec.filter(F.col("status") == "valid").select(*CLEAN_COLUMNS)
 
 
 def fed_rejects(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    rec = spark.read.parquet(paths.table("records"))
-    return (rec.filter(F.col("status") == "rejected")
-            .select("record_id", "report_date", "reason").dropDuplicates(["record_id"]))
+    rec = spark.read.schema(RECORD_TABLE).parquet(paths.table("records"))
+    return rec.filter(F.col("status") == "rejected").select("record_id", "report_date", "reason")
 
 
 # -- daily increments per place, revised as records arrive ------------------
 
-EVENT_SCHEMA = T.StructType([
-    T.StructField("province", T.StringType()),
-    T.StructField("country", T.StringType()),
-    T.StructField("day", T.IntegerType()),          # days since 1970-01-01
-    T.StructField("cumulative", T.LongType()),
-    T.StructField("published", T.LongType()),      # microseconds, NULL for matrix rows
-    T.StructField("record_id", T.LongType()),       # NULL for matrix rows
-    T.StructField("from_feed", T.BooleanType()),
-    T.StructField("matrix_days", T.ArrayType(T.IntegerType())),    # a whole matrix row
-    T.StructField("matrix_values", T.ArrayType(T.LongType())),
-])
-
-DELTA_SCHEMA = T.StructType([
-    T.StructField("province", T.StringType()),
-    T.StructField("country", T.StringType()),
-    T.StructField("day", T.IntegerType()),
-    T.StructField("delta", T.LongType()),
-])
-
-STATE_SCHEMA = T.StructType([
-    T.StructField("matrix", T.BinaryType()),    # int64 pairs: day, value
-    T.StructField("feed", T.BinaryType()),      # int64 quads: day, published, record_id, value
-    T.StructField("emitted", T.BinaryType()),   # int64 pairs: day, increment last emitted
-])
-
-
-def _pack(rows: list[tuple], width: int) -> bytes:
-    return np.asarray(rows, dtype=np.int64).reshape(-1, width).tobytes()
-
+VALUE_TABLE = ("province string, country string, date date, published_at timestamp_ntz, record_id long, "
+               "cumulative long, batch_id long")
+INCREMENT_TABLE = "province string, country string, date date, increment long, batch_id long"
 
-def _unpack(blob: bytes, width: int) -> np.ndarray:
-    return np.frombuffer(blob, dtype=np.int64).reshape(-1, width)
 
-
-def place_increment_step(key, batches, state):
-    """State update for one place: merge new matrix and feed values, recompute
-    the increments of its feed days, and emit the change of each one.
-
-    The place's series is bounded by its number of days, so this state does
-    not grow with the data volume; it is kept as packed int64 arrays.  An
-    emitted row is a delta: the current increment of a place-day is the sum
-    of its deltas, so a revised day and the next present day are both
-    corrected by one more row each.
-    """
-    province, country = key
-    matrix: dict[int, int] = {}
-    feed: dict[int, tuple[int, int, int]] = {}
-    emitted: dict[int, int] = {}
-    if state.exists:
-        m_blob, f_blob, e_blob = state.get
-        matrix = {int(d): int(v) for d, v in _unpack(m_blob, 2)}
-        feed = {int(d): (int(p), int(i), int(v)) for d, p, i, v in _unpack(f_blob, 4)}
-        emitted = {int(d): int(e) for d, e in _unpack(e_blob, 2)}
-    for pdf in batches:
-        fed = pdf[pdf["from_feed"]]
-        if len(fed):
-            fed = fed.sort_values(["day", "published", "record_id"]).drop_duplicates("day", keep="last")
-            for day, pub, rid, value in zip(fed["day"].tolist(), fed["published"].tolist(),
-                                            fed["record_id"].tolist(), fed["cumulative"].tolist()):
-                rec = (int(pub), int(rid), int(value))
-                if day not in feed or rec[:2] > feed[day][:2]:
-                    feed[day] = rec
-        for days_, values in zip(pdf.loc[~pdf["from_feed"], "matrix_days"],
-                                 pdf.loc[~pdf["from_feed"], "matrix_values"]):
-            for d, v in zip(days_.tolist(), values.tolist()):
-                matrix[d] = max(v, matrix.get(d, v))
-    out = []
-    prev = None
-    for d in sorted(set(matrix) | set(feed)):
-        v = feed[d][2] if d in feed else matrix[d]
-        if d in feed:
-            inc = v if prev is None else max(0, v - prev)
-            old = emitted.get(d)
-            if old is None or old != inc:
-                out.append((province, country, d, inc - (old or 0)))
-            emitted[d] = inc
-        prev = v
-    state.update((_pack(list(matrix.items()), 2),
-                  _pack([(d, *rec) for d, rec in feed.items()], 4),
-                  _pack(list(emitted.items()), 2)))
-    yield pd.DataFrame(out, columns=["province", "country", "day", "delta"])
-
-
-def feed_events(stream: DataFrame) -> DataFrame:
-    """Valid feed records as increment events (copies do not matter: the
-    latest record per day wins by publication time and id)."""
-    valid = classify_feed(stream).filter(F.col("reason").isNull())
-    return valid.select(
-        "province", "country", F.unix_date("date").cast("int").alias("day"), "cumulative",
-        F.unix_micros(F.col("published_at").cast("timestamp")).alias("published"),
-        "record_id", F.lit(True).alias("from_feed"),
-        F.lit(None).cast("array<int>").alias("matrix_days"),
-        F.lit(None).cast("array<bigint>").alias("matrix_values"))
-
-
-def matrix_events(spark: SparkSession, matrix_source: str, matrix_schema: T.StructType) -> DataFrame:
-    """The matrix read as a stream: one event per usable row carrying all its
-    days, so the base enters the state as whole rows rather than one event per
-    place and day."""
-    wide = spark.readStream.schema(matrix_schema).parquet(matrix_source)
-    days = [c for c in matrix_schema.fieldNames() if c.startswith("day_")]
-    numbers = [(day_column_date(c) - dt.date(1970, 1, 1)).days for c in days]
-    return valid_place_rows(wide).select(
-        "province", "country", F.lit(None).cast("int").alias("day"),
-        F.lit(None).cast("bigint").alias("cumulative"),
-        F.lit(None).cast("bigint").alias("published"), F.lit(None).cast("bigint").alias("record_id"),
-        F.lit(False).alias("from_feed"),
-        F.array(*[F.lit(n) for n in numbers]).alias("matrix_days"),
-        F.array(*[F.col(c).cast("bigint") for c in days]).alias("matrix_values"))
-
-
-def start_place_increments(spark: SparkSession, feed_source: str, matrix_source: str,
-                           matrix_schema: T.StructType, lookup: DataFrame, paths: StreamPaths,
+def start_place_increments(spark: SparkSession, feed_source: str, wide: DataFrame, paths: StreamPaths,
                            max_files: int | None = None, available_now: bool = True):
     """Keep each place's daily new cases current as feed records stream in.
 
-    The matrix is streamed in as the base, the feed on top of it; both are
-    keyed by place into ``applyInPandasWithState``.  Each micro-batch writes
-    the increment deltas per place-day and, from them, the deltas of the
-    continent daily totals (lookup joined by country without commas).
+    A batch stores the latest record of each of its place-days, and then works
+    out anew the series of the places it touched, from the matrix and all values
+    stored for them.  A late record or a revision thus corrects its own day and
+    the next one; places without news cost nothing.
     """
-    events = feed_events(read_feed_stream(spark, feed_source, max_files)).unionByName(
-        matrix_events(spark, matrix_source, matrix_schema))
-    deltas = events.groupBy("province", "country").applyInPandasWithState(
-        place_increment_step, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    table = maybe_broadcast(load_continent_lookup(lookup))
-
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        # The stateful step runs once: the place deltas are written, and the
-        # continent deltas are derived from the written folder.
-        folder = paths.batch_dir("place_deltas", batch_id)
-        batch.withColumn("date", F.date_from_unix_date("day")).drop("day").write.mode(
-            "overwrite").parquet(folder)
-        written = spark.read.parquet(folder)
-        cont = (written.withColumn("country", strip_commas("country")).join(table, "country")
-                .groupBy("continent", "date").agg(F.sum("delta").alias("delta")))
-        cont.write.mode("overwrite").parquet(paths.batch_dir("continent_deltas", batch_id))
-
-    writer = (deltas.writeStream.foreachBatch(write_batch)
+        (latest_records(classify_feed(batch).where(F.col("reason").isNull()))
+         .write.mode("overwrite").parquet(paths.batch_dir("values", batch_id)))
+        values = spark.read.schema(VALUE_TABLE).parquet(paths.table("values")).where(F.col("batch_id") <= batch_id)
+        touched = (values.where(F.col("batch_id") == batch_id)
+                   .select(F.col("province").alias("_province"), F.col("country").alias("_country")).distinct())
+        same = F.col("province").eqNullSafe(F.col("_province")) & F.col("country").eqNullSafe(F.col("_country"))
+        latest = latest_records(values.join(touched, same, "left_semi"))
+        merged = merge_values(matrix_place_days(wide.join(touched, same, "left_semi")), latest)
+        daily = cumulative_to_daily(merged, PLACE, "date", "cumulative", "increment").where(F.col("source") == "feed")
+        (daily.select(*PLACE, "date", "increment").write.mode("overwrite")
+         .parquet(paths.batch_dir("increments", batch_id)))
+
+    writer = (read_feed_stream(spark, feed_source, max_files).writeStream.foreachBatch(write_batch)
               .option("checkpointLocation", paths.checkpoint))
     return _run(writer, available_now)
 
 
-def place_increments_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """Current increment per place and feed day: the sum of its deltas."""
-    deltas = spark.read.parquet(paths.table("place_deltas"))
-    return (deltas.groupBy("province", "country", "date")
-            .agg(F.sum("delta").cast("bigint").alias("increment"))
-            .select("province", "country", entity_name().alias("entity"), "date", "increment"))
+def latest_records(records: DataFrame) -> DataFrame:
+    """The record published last for each place and day; the greatest id of equally late ones."""
+    last = F.max(F.struct("published_at", "record_id", "cumulative")).alias("last")
+    return records.groupBy(*PLACE, "date").agg(last).select(*PLACE, "date", "last.*")
 
 
-def continent_cases_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """Current daily new cases per continent: the sum of the continent deltas."""
-    deltas = spark.read.parquet(paths.table("continent_deltas"))
-    return deltas.groupBy("continent", "date").agg(F.sum("delta").cast("bigint").alias("cases"))
+def place_increments_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """Current increment per place and feed day: that of the last batch which touched the place."""
+    found = spark.read.schema(INCREMENT_TABLE).parquet(paths.table("increments"))
+    return (found.groupBy(*PLACE, "date").agg(F.max(F.struct("batch_id", "increment")).alias("last"))
+            .select(*PLACE, entity_name().alias("entity"), "date", F.col("last.increment").alias("increment")))
+
+
+def continent_cases_table(spark: SparkSession, paths: StreamPaths, lookup: DataFrame) -> DataFrame:
+    """Current daily new cases per continent; countries are looked up without commas."""
+    daily = (place_increments_table(spark, paths).groupBy(strip_commas("country").alias("country"), "date")
+             .agg(F.sum("increment").alias("increment")))
+    return (join_small(daily, load_continent_lookup(lookup), "country").groupBy("continent", "date")
+            .agg(F.sum("increment").cast("bigint").alias("cases")))

@@ -42,9 +42,11 @@ def move_into(paths: list[str], landing: str) -> None:
                 os.link(os.path.join(p, name), os.path.join(landing, f"{os.path.basename(p)}-{name}"))
 
 
-def test_feed_stream_with_restart_equals_clean_records(spark, scratch_dir):
+@pytest.mark.parametrize("newest_first", [False, True])
+def test_feed_stream_with_restart_equals_clean_records(spark, scratch_dir, newest_first):
     feed = read_table(spark, str(data_dir() / FOLDER), "count_feed")
     parts = land_in_arrival_order(feed, "published_at", os.path.join(scratch_dir, "staged"), 6)
+    parts = parts[::-1] if newest_first else parts
     landing = os.path.join(scratch_dir, "landing")
     paths = feed_stream.StreamPaths(os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ck"))
     move_into(parts[:3], landing)
@@ -66,12 +68,10 @@ def test_place_increment_stream_matches_merge(spark, scratch_dir):
     parts = land_in_arrival_order(feed, "published_at", os.path.join(scratch_dir, "staged"), 4)
     landing = os.path.join(scratch_dir, "landing")
     paths = feed_stream.StreamPaths(os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ck"))
-    schema = spark.read.parquet(f"{folder}/place_totals.parquet").schema
-    matrix_source = feed_stream.stream_source(folder, "place_totals")
     move_into(parts[:2], landing)
-    feed_stream.start_place_increments(spark, landing, matrix_source, schema, lookup, paths, max_files=1)
+    feed_stream.start_place_increments(spark, landing, wide, paths, max_files=1)
     move_into(parts[2:], landing)
-    feed_stream.start_place_increments(spark, landing, matrix_source, schema, lookup, paths, max_files=1)
+    feed_stream.start_place_increments(spark, landing, wide, paths, max_files=1)
     got = feed_stream.place_increments_table(spark, paths)
 
     merged = feed_plans.merge_feed_into_totals(wide, feed)
@@ -80,7 +80,7 @@ def test_place_increment_stream_matches_merge(spark, scratch_dir):
                 .select("province", "country", "entity", "date", "increment"))
     assert compare(got.toPandas(), expected.toPandas()) == []
 
-    cont = feed_stream.continent_cases_table(spark, paths)
+    cont = feed_stream.continent_cases_table(spark, paths, lookup)
     exp_cont = (expected.withColumn("country", F.regexp_replace("country", ",", ""))
                 .join(lookup, "country").groupBy("continent", "date")
                 .agg(F.sum("increment").cast("bigint").alias("cases")))
