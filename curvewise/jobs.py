@@ -19,6 +19,7 @@ from curvewise.sinks.keyvalue import TableKeyValueStore
 from curvewise.sources import read_table, table_path
 from curvewise.sources import area_reports as area_src
 from curvewise.sources import count_feed as feed_src
+from curvewise.sources import csv_files
 from curvewise.sources import lookup as lookup_src
 from curvewise.sources import place_matrix as matrix_src
 from curvewise.sources.place_matrix import day_columns
@@ -141,6 +142,10 @@ def place_trend_diagnostics(spark: SparkSession, folder: str) -> DataFrame:
     return matrix.place_trend_diagnostics(_matrix(spark, folder))
 
 
+def place_trend_equations(spark: SparkSession, folder: str) -> DataFrame:
+    return matrix.place_trend_equations(_matrix(spark, folder))
+
+
 def place_trend_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return matrix.place_trend_forecast(_matrix(spark, folder))
 
@@ -238,6 +243,11 @@ def monthly_lloyd_cost(spark: SparkSession, folder: str) -> DataFrame:
     return clusters.monthly_lloyd_cost(_slopes(spark, folder))
 
 
+def monthly_clustering_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    # Three methods take the same slopes: worked out once, in the shared folder.
+    return clusters.monthly_clustering_comparison(_slopes(spark, folder).checkpoint())
+
+
 def monthly_clusters_all_places(spark: SparkSession, folder: str) -> DataFrame:
     return clusters.monthly_clusters_all_places(_slopes(spark, folder))
 
@@ -264,6 +274,10 @@ def feed_revision_log(spark: SparkSession, folder: str) -> DataFrame:
     return feed.feed_revision_log(_feed(spark, folder))
 
 
+def feed_weekly_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.feed_weekly_restatements(_feed(spark, folder))
+
+
 def late_record_summary(spark: SparkSession, folder: str) -> DataFrame:
     return feed.late_record_summary(_feed(spark, folder))
 
@@ -306,6 +320,10 @@ def place_outbreak_peaks(spark: SparkSession, folder: str) -> DataFrame:
     return feed.place_outbreak_peaks(_matrix(spark, folder), _feed(spark, folder))
 
 
+def place_trend_forecast_weekly(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.place_trend_forecast_weekly(_matrix(spark, folder), _feed(spark, folder))
+
+
 # -- publishing ---------------------------------------------------------------
 
 def published_reports(spark: SparkSession, folder: str, library: bool = False) -> exports.Reports:
@@ -361,6 +379,36 @@ def run_all_reports(spark: SparkSession, folder: str, results_root: str | None =
     return spark.createDataFrame(rows, "result string, db int, records bigint")
 
 
+# -- CSV files ----------------------------------------------------------------
+
+def import_place_matrix(spark: SparkSession, csv_path: str, output: str | None = None) -> DataFrame:
+    """Write the matrix of a CSV file as a long table, its unusable lines beside it, and return the table."""
+    apply_job_conf(spark)
+    root = output or new_work_path(spark, "matrix")
+    matrix_src.write_place_matrix(csv_files.read_place_matrix(spark, csv_path), f"{root}/table", f"{root}/quarantine")
+    return spark.read.parquet(f"{root}/table")
+
+
+def run_reports_from_csv(spark: SparkSession, area_reports: str, place_totals: str, country_continents: str,
+                         week_offset: int = 0, results_root: str | None = None) -> DataFrame:
+    """Run and publish the weekly, continent and cluster reports of three CSV inputs.
+
+    Under ``results_root`` each run replaces the tables read, the refused lines and
+    one folder per report; key-value databases 1, 2 and 4 are updated.  Returns every
+    number published, in one long table.
+    """
+    apply_job_conf(spark)
+    root = results_root or new_work_path(spark, "results")
+    tables = f"{root}/tables"
+    csv_files.import_tables(spark, area_reports, place_totals, country_continents, tables)
+    for name, refused in (("area_reports", area_report_rejects), ("place_totals", place_matrix_rejects)):
+        refused(spark, tables).write.mode("overwrite").parquet(f"{root}/quarantine/{name}")
+    rep = exports.shift_weeks(published_reports(spark, tables), week_offset)
+    write_lines(exports.text_lines(rep), root, ["query1", "query2", "query3_lloyd"])
+    TableKeyValueStore(spark, kv_store_path(spark)).upsert(exports.key_value_records(rep))
+    return exports.measures(rep)
+
+
 # -- streaming ----------------------------------------------------------------
 
 def _stream_paths(spark: SparkSession, name: str, progress: str | None) -> feed_stream.StreamPaths:

@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curvewise.operators.best_split import least_costs
 from curvewise.operators.kmeans import (
     assign, cluster_summary, clustering_cost, library_kmeans_centres, lloyd, range_init)
-from curvewise.plans.matrix import entity_monthly_slopes, top_per_month
+from curvewise.plans.matrix import top_per_month
 
 MONTH = ["year", "month"]
 K = 4
@@ -89,6 +90,13 @@ def monthly_trend_clusters_library(slopes: DataFrame, k: int = K, max_iter: int
     return assign(points, centres, MONTH, k).select(*MONTH, "entity", "slope", "cluster")
 
 
-def matrix_slopes(wide: DataFrame) -> DataFrame:
-    """Monthly slopes per place name from the wide matrix."""
-    return entity_monthly_slopes(wide)
+def monthly_clustering_comparison(slopes: DataFrame, k: int = K, iterations: int = ITERATIONS) -> DataFrame:
+    """Per month: what each of the two clusterings costs, and the least that any could."""
+    points = monthly_points(slopes)
+    lloyd_cost = monthly_lloyd_cost(slopes, k, iterations).withColumnRenamed("cost", "lloyd_cost")
+    # The variance times the count is the squared distance to the cluster's own mean.
+    library_cost = (monthly_trend_clusters_library(slopes, k, iterations).groupBy(*MONTH, "cluster")
+                    .agg((F.var_pop("slope") * F.count("slope")).alias("cost"))
+                    .groupBy(*MONTH).agg(F.sum("cost").alias("library_cost")))
+    return (lloyd_cost.join(library_cost, MONTH).join(least_costs(points, MONTH, k), MONTH)
+            .select(*MONTH, "points", "lloyd_cost", "library_cost", "least_cost"))

@@ -14,7 +14,7 @@ without the year, the published layout.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +31,28 @@ class Reports:
     query3_lloyd: DataFrame | None = None    # monthly_trend_clusters_lloyd
 
 
+def shift_weeks(reports: Reports, offset: int) -> Reports:
+    """The reports with ``offset`` taken from their week numbers, which may fall below one."""
+    week = (F.col("week") - offset).cast("int")
+    return replace(reports, query1=reports.query1.withColumn("week", week),
+                   query2=reports.query2.withColumn("week", week))
+
+
+def measures(reports: Reports) -> DataFrame:
+    """All results in one long table: a row per result row and measure."""
+    parts = []
+    for result, name, period in (("query1", "area_code", ["week_year", "week"]), ("query2", "continent", ["week_year", "week"]),
+                                 ("query3_library", "entity", ["year", "month"]), ("query3_lloyd", "entity", ["year", "month"])):
+        rows = getattr(reports, result)
+        if rows is not None:
+            values = [c for c in rows.columns if c not in (name, *period)]
+            parts.append(rows.select(F.lit(result).alias("result"), F.col(name).alias("name"),
+                                     F.col(period[0]).alias("year"), F.col(period[1]).alias("period"),
+                                     *[F.col(c).cast("double").alias(c) for c in values])
+                         .unpivot(["result", "name", "year", "period"], values, "measure", "value"))
+    return _union(parts)
+
+
 def _cat(*parts) -> Column:
     return F.concat(*[F.lit(p) if isinstance(p, str) else p for p in parts])
 

@@ -15,11 +15,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from curvewise.functions.calendar import saturday_on_or_after, with_week
 from curvewise.functions.names import entity_name
-from curvewise.operators.increments import cumulative_to_daily
+from curvewise.operators.increments import cumulative_to_daily, wide_increments
 from curvewise.operators.joins import join_small, null_safe_keys
 from curvewise.operators.ranking import top_n
-from curvewise.operators.trend import day_number, fit_sums, slope_from_sums
+from curvewise.operators.trend import day_number, diagnostics_from_sums, fit_sums, slope_from_sums, wide_fit_sums
 from curvewise.plans.clusters import ITERATIONS, K, lloyd_clusters, monthly_points
 from curvewise.plans.continents import weekly_stats
 from curvewise.plans.matrix import monthly_slopes
@@ -58,6 +59,23 @@ def feed_revision_log(feed: DataFrame) -> DataFrame:
                     (F.col("_lo") != F.col("_hi")).alias("changed")))
 
 
+def feed_weekly_restatements(feed: DataFrame) -> DataFrame:
+    """Place-weeks whose closing total is no longer what it was when the week ended.
+
+    The closing total is the current value on the week's latest reported day, so
+    one aggregate finds it for all records and for those published in time.
+    """
+    last = F.struct("date", "published_at", "record_id", "cumulative")
+    in_time = F.to_date("published_at") <= saturday_on_or_after("date")
+    keys = [*PLACE, "week_year", "week"]
+    totals = (with_week(feed_clean_records(feed)).groupBy(*keys)
+              .agg(F.max(F.when(in_time, last)).alias("_close"), F.max(last).alias("_now"))
+              .select(*keys, F.col("_close.cumulative").alias("total_at_close"),
+                      F.col("_now.cumulative").alias("total_now")))
+    return (totals.where(~F.col("total_now").eqNullSafe(F.col("total_at_close")))
+            .withColumn("difference", F.col("total_now") - F.col("total_at_close")))
+
+
 def late_record_summary(feed: DataFrame) -> DataFrame:
     """Per country and report day: records, records published on a later day,
     and the longest delay in whole days."""
@@ -233,3 +251,26 @@ def place_outbreak_peaks(wide: DataFrame, feed: DataFrame, end: dt.date = LAST_R
     return peaks.select(*PLACE, F.when(some, F.date_from_unix_date(-F.col("peak.day"))).alias("peak_date"),
                         F.col("peak.cases").alias("peak_cases"), "latest_cases",
                         F.when(some, F.col("latest_cases") / F.col("peak.cases")).alias("share_of_peak"))
+
+
+def place_trend_forecast_weekly(wide: DataFrame, feed: DataFrame, end: dt.date = LAST_REPORT_DAY) -> DataFrame:
+    """Per matrix place and week after the matrix, up to ``end``: the new cases that its
+    fitted line foretold, and those that the feed then reported."""
+    days, last = day_columns(wide), day_dates(wide)[-1]
+    per_place = valid_place_rows(wide).groupBy(*PLACE).agg(*[F.max(c).alias(c) for c in days])
+    line = diagnostics_from_sums(syy=F.lit(0))
+    fits = (wide_increments(per_place, days)
+            .select(*PLACE, *[c.alias(name) for name, c in wide_fit_sums(days).items()])
+            .select(*PLACE, line["slope"].alias("slope"), line["intercept"].alias("intercept")))
+    ahead = F.explode(F.sequence(F.lit(last + dt.timedelta(days=1)), F.lit(end)))
+    position = F.datediff("date", F.lit(last)) + len(days) - 1
+    foretold = (fits.withColumn("date", ahead)
+                .select(*PLACE, "date", (F.col("slope") * position + F.col("intercept")).alias("fitted"),
+                        F.lit(None).cast("bigint").alias("increment")))
+    reported = (cumulative_to_daily(merge_feed_into_totals(wide, feed), PLACE, out_col="increment")
+                .where((F.col("source") == "feed") & (F.col("date") > F.lit(last)) & (F.col("date") <= F.lit(end)))
+                .select(*PLACE, "date", F.lit(None).cast("double").alias("fitted"), "increment"))
+    return (with_week(foretold.unionByName(reported)).groupBy(*PLACE, "week_year", "week")
+            .agg(F.sum("fitted").alias("forecast_cases"), F.count("increment").cast("int").alias("reported_days"),
+                 F.sum("increment").alias("actual_cases"))
+            .where(F.col("forecast_cases").isNotNull()))

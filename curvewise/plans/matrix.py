@@ -73,6 +73,13 @@ def place_trend_diagnostics(wide: DataFrame) -> DataFrame:
                                                        "intercept_se")])
 
 
+def place_trend_equations(wide: DataFrame) -> DataFrame:
+    """Each row's fitted line as text, such as ``1.40 n + 0.90  (R^2 = 0.700)``."""
+    numbers = [F.coalesce(c, F.lit(float("nan"))) for c in ("slope", "intercept", "r2")]
+    return place_trend_diagnostics(wide).select(
+        *PLACE_IDS, F.format_string("%.2f n + %.2f  (R^2 = %.3f)", *numbers).alias("equation"))
+
+
 def place_trend_forecast(wide: DataFrame, horizon: int = 7) -> DataFrame:
     """Each row's fitted line extended over the ``horizon`` days after the matrix."""
     days = day_columns(wide)
