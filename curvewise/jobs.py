@@ -1,22 +1,25 @@
 """Runnable jobs: each takes a SparkSession and the folder holding the input
 tables (``<folder>/<table>.parquet``) and returns its result DataFrame.
 
-Jobs that write (result folders, key-value stores, streams) put their output
-under the shared folder named by ``spark.checkpoint.dir``, each run in a
-fresh sub-folder, and return what they wrote.
+Jobs that write (tables, result folders, key-value stores, streams) return what
+they wrote.  The caller may name the output folder; without one it lies under the
+shared folder named by ``spark.checkpoint.dir``, one for each job and input folder,
+and a later run replaces it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curvewise.functions.calendar import month_bounds, parse_mdy, with_month, with_week
 from curvewise.plans import clusters, continents, exports, feed, matrix, reports
-from curvewise.session import apply_job_conf, ensure_checkpoint_dir, new_work_path
+from curvewise.session import apply_job_conf, ensure_checkpoint_dir, job_folder, shared_dir
 from curvewise.sinks.files import write_lines
-from curvewise.sinks.keyvalue import TableKeyValueStore
-from curvewise.sources import read_table, table_path
+from curvewise.sinks.keyvalue import send_records
+from curvewise.sources import read_table, replace_table, write_with_quarantine
 from curvewise.sources import area_reports as area_src
 from curvewise.sources import count_feed as feed_src
 from curvewise.sources import csv_files
@@ -324,13 +327,85 @@ def place_trend_forecast_weekly(spark: SparkSession, folder: str) -> DataFrame:
     return feed.place_trend_forecast_weekly(_matrix(spark, folder), _feed(spark, folder))
 
 
+# -- stored tables ------------------------------------------------------------
+
+def store_area_reports(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write the typed reports and, beside them, the refused rows; return the stored reports."""
+    return write_with_quarantine(load_area_reports(spark, folder), area_report_rejects(spark, folder),
+                                 job_folder(spark, "area_reports", folder, output))
+
+
+def store_place_matrix(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write the long matrix and, beside it, the refused rows; return the stored matrix."""
+    return write_with_quarantine(load_place_matrix(spark, folder), place_matrix_rejects(spark, folder),
+                                 job_folder(spark, "place_matrix", folder, output))
+
+
+def store_feed_records(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write the clean feed records and, beside them, the refused ones; return the stored records."""
+    return write_with_quarantine(feed_clean_records(spark, folder), feed_rejects(spark, folder),
+                                 job_folder(spark, "feed_records", folder, output))
+
+
+def store_merged_totals(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write the matrix merged with the feed, one row per place and day.
+
+    The table follows from its inputs alone, so a run after a stop, or with a feed
+    that was merged before, leaves the same table.
+    """
+    return replace_table(merge_feed_into_totals(spark, folder), job_folder(spark, "merged_totals", folder, output))
+
+
 # -- publishing ---------------------------------------------------------------
 
+def kv_store_path(spark: SparkSession) -> str:
+    return f"{shared_dir(spark)}/key_value_store"
+
+
+def _publish(spark: SparkSession, folder: str, output: str | None, client: Callable | None, name: str,
+             report: DataFrame, refused: tuple[str, DataFrame] | None = None) -> DataFrame:
+    root = job_folder(spark, "results", folder, output)
+    if refused:
+        replace_table(refused[1], f"{root}/quarantine/{refused[0]}")
+    report = report.checkpoint()
+    result = exports.Reports(**{name: report})
+    write_lines(exports.text_lines(result), root, [name])
+    send_records(exports.key_value_records(result), kv_store_path(spark), client)
+    return report
+
+
+def publish_weekly_report_means(spark: SparkSession, folder: str, output: str | None = None,
+                                client: Callable | None = None) -> DataFrame:
+    """Write the weekly means as text lines, the rows they leave out, and the records of database 1.
+
+    Like the other publishing jobs it replaces only its own folders under ``output``,
+    and sends its records to a key-value server where a ``client`` factory is given.
+    """
+    ensure_checkpoint_dir(spark)
+    return _publish(spark, folder, output, client, "query1", weekly_report_means(spark, folder),
+                    ("area_reports", area_src.report_day_rejects(_areas(spark, folder))))
+
+
+def publish_continent_weekly_case_stats(spark: SparkSession, folder: str, output: str | None = None,
+                                        client: Callable | None = None) -> DataFrame:
+    """Write the continents' weeks as text lines, the refused matrix rows, and the records of database 2."""
+    ensure_checkpoint_dir(spark)
+    return _publish(spark, folder, output, client, "query2", continent_weekly_case_stats(spark, folder),
+                    ("place_totals", place_matrix_rejects(spark, folder)))
+
+
+def publish_monthly_trend_clusters(spark: SparkSession, folder: str, output: str | None = None,
+                                   client: Callable | None = None) -> DataFrame:
+    """Write the monthly clusters as text lines, and the records of database 4."""
+    return _publish(spark, folder, output, client, "query3_lloyd", monthly_trend_clusters_lloyd(spark, folder))
+
+
 def published_reports(spark: SparkSession, folder: str, library: bool = False) -> exports.Reports:
     """The published results, each checkpointed once so that rendering and
     writing them does not recompute their plans."""
-    ensure_checkpoint_dir(spark)
+    # Both clusterings take the same slopes: worked out once.
     slopes = _slopes(spark, folder)
+    slopes = slopes.checkpoint() if library else slopes
     return exports.Reports(
         query1=weekly_report_means(spark, folder).checkpoint(),
         query2=continent_weekly_case_stats(spark, folder).checkpoint(),
@@ -340,42 +415,41 @@ def published_reports(spark: SparkSession, folder: str, library: bool = False) -
     )
 
 
-def results_text_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return exports.text_lines(published_reports(spark, folder))
+def results_text_lines(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write the three reports as text lines, a folder each, and return the lines."""
+    lines = exports.text_lines(published_reports(spark, folder))
+    write_lines(lines, job_folder(spark, "results", folder, output), ["query1", "query2", "query3_lloyd"])
+    return lines
 
 
-def results_csv_export(spark: SparkSession, folder: str) -> DataFrame:
-    return exports.csv_lines(published_reports(spark, folder))
+def results_csv_export(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write the three reports as headerless CSV, a folder each, and return the lines."""
+    lines = exports.csv_lines(published_reports(spark, folder))
+    write_lines(lines, job_folder(spark, "results_csv", folder, output), ["query1", "query2", "query3_lloyd"])
+    return lines
 
 
 def key_value_records(spark: SparkSession, folder: str) -> DataFrame:
     return exports.key_value_records(published_reports(spark, folder)).select("db", "key", "value")
 
 
-def kv_store_path(spark: SparkSession) -> str:
-    from curvewise.session import shared_dir
-    return f"{shared_dir(spark)}/key_value_store"
+def upsert_key_value_store(spark: SparkSession, folder: str, client: Callable | None = None) -> DataFrame:
+    """Set the serving records in the key-value store and report per database what this run set.
 
-
-def upsert_key_value_store(spark: SparkSession, folder: str) -> DataFrame:
-    """Upsert the serving records into the key-value store kept under the
-    shared folder and report per database what this run set."""
-    records = exports.key_value_records(published_reports(spark, folder))
-    return TableKeyValueStore(spark, kv_store_path(spark)).upsert(records)
+    The store is the server that ``client`` connects to, else a table under the shared folder.
+    """
+    return send_records(exports.key_value_records(published_reports(spark, folder)), kv_store_path(spark), client)
 
 
-def run_all_reports(spark: SparkSession, folder: str, results_root: str | None = None) -> DataFrame:
+def run_all_reports(spark: SparkSession, folder: str, results_root: str | None = None,
+                    client: Callable | None = None) -> DataFrame:
     """Run the four reports, write one text folder each (replacing it) and
     upsert the four key-value databases; one row per result written."""
     rep = published_reports(spark, folder, library=True)
-    root = results_root or new_work_path(spark, "results")
-    lines = exports.text_lines(rep)
-    write_lines(lines, root, ["query1", "query2", "query3_library", "query3_lloyd"])
-    TableKeyValueStore(spark, kv_store_path(spark)).upsert(exports.key_value_records(rep))
-    counts = {"query1": rep.query1.count(), "query2": rep.query2.count(),
-              "query3_library": rep.query3_library.count(), "query3_lloyd": rep.query3_lloyd.count()}
-    rows = [(name, db, counts[name]) for db, name in
-            enumerate(["query1", "query2", "query3_library", "query3_lloyd"], start=1)]
+    results = ["query1", "query2", "query3_library", "query3_lloyd"]
+    write_lines(exports.text_lines(rep), job_folder(spark, "results", folder, results_root), results)
+    send_records(exports.key_value_records(rep), kv_store_path(spark), client)
+    rows = [(name, db, getattr(rep, name).count()) for db, name in enumerate(results, start=1)]
     return spark.createDataFrame(rows, "result string, db int, records bigint")
 
 
@@ -384,13 +458,14 @@ def run_all_reports(spark: SparkSession, folder: str, results_root: str | None =
 def import_place_matrix(spark: SparkSession, csv_path: str, output: str | None = None) -> DataFrame:
     """Write the matrix of a CSV file as a long table, its unusable lines beside it, and return the table."""
     apply_job_conf(spark)
-    root = output or new_work_path(spark, "matrix")
-    matrix_src.write_place_matrix(csv_files.read_place_matrix(spark, csv_path), f"{root}/table", f"{root}/quarantine")
-    return spark.read.parquet(f"{root}/table")
+    wide = csv_files.read_place_matrix(spark, csv_path)
+    return write_with_quarantine(matrix_src.load_place_matrix(wide), matrix_src.place_matrix_rejects(wide),
+                                 job_folder(spark, "place_matrix", csv_path, output))
 
 
 def run_reports_from_csv(spark: SparkSession, area_reports: str, place_totals: str, country_continents: str,
-                         week_offset: int = 0, results_root: str | None = None) -> DataFrame:
+                         week_offset: int = 0, results_root: str | None = None,
+                         client: Callable | None = None) -> DataFrame:
     """Run and publish the weekly, continent and cluster reports of three CSV inputs.
 
     Under ``results_root`` each run replaces the tables read, the refused lines and
@@ -398,38 +473,39 @@ def run_reports_from_csv(spark: SparkSession, area_reports: str, place_totals: s
     number published, in one long table.
     """
     apply_job_conf(spark)
-    root = results_root or new_work_path(spark, "results")
+    root = job_folder(spark, "results", area_reports, results_root)
     tables = f"{root}/tables"
     csv_files.import_tables(spark, area_reports, place_totals, country_continents, tables)
     for name, refused in (("area_reports", area_report_rejects), ("place_totals", place_matrix_rejects)):
-        refused(spark, tables).write.mode("overwrite").parquet(f"{root}/quarantine/{name}")
+        replace_table(refused(spark, tables), f"{root}/quarantine/{name}")
     rep = exports.shift_weeks(published_reports(spark, tables), week_offset)
     write_lines(exports.text_lines(rep), root, ["query1", "query2", "query3_lloyd"])
-    TableKeyValueStore(spark, kv_store_path(spark)).upsert(exports.key_value_records(rep))
+    send_records(exports.key_value_records(rep), kv_store_path(spark), client)
     return exports.measures(rep)
 
 
 # -- streaming ----------------------------------------------------------------
 
-def _stream_paths(spark: SparkSession, name: str, progress: str | None) -> feed_stream.StreamPaths:
-    base = (progress or new_work_path(spark, name)).rstrip("/")
+def _stream_paths(spark: SparkSession, name: str, folder: str, progress: str | None) -> feed_stream.StreamPaths:
+    base = job_folder(spark, name, folder, progress)
     return feed_stream.StreamPaths(output=f"{base}/out", checkpoint=f"{base}/checkpoint")
 
 
 def stream_feed_to_table(spark: SparkSession, folder: str, progress: str | None = None) -> DataFrame:
     """Stream the feed into the clean-record table and return the final table.
 
-    A run that names the ``progress`` folder of an earlier one goes on from there;
-    so do the other streaming jobs.
+    Output and progress are kept in the ``progress`` folder, by default one for each
+    input folder.  Run again, the job takes up where it stopped and reads only new
+    files; so do the other streaming jobs.
     """
     apply_job_conf(spark)
-    paths = _stream_paths(spark, "feed_stream", progress)
+    paths = _stream_paths(spark, "feed_stream", folder, progress)
     feed_stream.start_feed_to_table(spark, feed_stream.stream_source(folder, "count_feed"), paths)
     return feed_stream.fed_table(spark, paths)
 
 
 def _increments_stream(spark: SparkSession, folder: str, progress: str | None) -> feed_stream.StreamPaths:
-    paths = _stream_paths(spark, "increments_stream", progress)
+    paths = _stream_paths(spark, "increments_stream", folder, progress)
     feed_stream.start_place_increments(
         spark, feed_stream.stream_source(folder, "count_feed"), _matrix(spark, folder), paths)
     return paths
@@ -446,7 +522,7 @@ def stream_continent_daily_new_cases(spark: SparkSession, folder: str, progress:
 
 def stream_weekly_report_means(spark: SparkSession, folder: str, progress: str | None = None) -> DataFrame:
     apply_job_conf(spark)
-    paths = _stream_paths(spark, "weekly_stream", progress)
+    paths = _stream_paths(spark, "weekly_stream", folder, progress)
     report_stream.start_weekly_report_means(
         spark, feed_stream.stream_source(folder, "area_reports"), paths)
     return report_stream.weekly_table(spark, paths)

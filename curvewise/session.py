@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -81,6 +82,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return folder
 
 
+def job_folder(spark: SparkSession, name: str, folder: str, output: str | None = None) -> str:
+    """Where job ``name`` over the tables of ``folder`` keeps what it writes: ``output`` if given.
+
+    By default it is one place under the shared folder for each input folder, so
+    that a job run again replaces, or goes on from, what it left before.
+    """
+    if output:
+        return output.rstrip("/")
+    return f"{shared_dir(spark)}/{name}-{hashlib.sha256(folder.rstrip('/').encode()).hexdigest()[:12]}"
+
+
 def new_work_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique path under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"

@@ -1,4 +1,4 @@
-"""Text and CSV result folders.
+"""Result folders, one for each result; CSV results come as lines that are quoted already.
 
 Each result is written to its own folder with Spark's overwrite mode, so a
 rerun -- including one after a stop part way -- leaves exactly the new
@@ -25,8 +25,3 @@ def write_lines(lines: DataFrame, root: str, results: list[str] | None = None) -
         lines.filter(F.col("result") == name).select("line").write.mode("overwrite").text(path)
         out[name] = path
     return out
-
-
-def write_csv(df: DataFrame, path: str) -> None:
-    """Flat headerless CSV of a result table, quotes doubled, replacing the folder."""
-    df.write.mode("overwrite").option("header", "false").option("escape", '"').csv(path)

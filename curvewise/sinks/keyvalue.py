@@ -11,8 +11,7 @@ the store unchanged, and a rerun after a stop converges to the same store.
   store through a client factory (one client and batched writes per
   partition).  A connection error fails the task, so Spark retries it and
   finally fails the job instead of silently skipping records.
-* :class:`TableKeyValueStore` keeps the store as a Parquet table partitioned
-  by database, for deployments without a key-value server.
+* :class:`TableKeyValueStore` keeps the store as a Parquet table, for deployments without a key-value server.
 """
 
 from __future__ import annotations
@@ -101,36 +100,51 @@ class RedisClientFactory:
 
 
 class TableKeyValueStore:
-    """A key-value store kept as a Parquet table ``<root>/db=<n>/``.
+    """A key-value store kept as a Parquet table ``<root>/db=<n>/part=<m>/``.
 
-    :meth:`upsert` merges records into the databases they name: keys present
-    are replaced, new keys added, other keys and other databases untouched.
-    The merged databases are materialised in the checkpoint folder before
-    they replace the old files, so the write never reads what it overwrites.
+    Keys are spread over the parts of their database by hash.  :meth:`upsert`
+    rewrites only the parts that its records fall into: keys present are replaced,
+    new keys added, all others kept.  The merged parts are written to the checkpoint
+    folder before they replace the old files, so no write reads what it overwrites.
     """
 
+    PARTS = 16
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def read(self) -> DataFrame:
+    def _stored(self) -> DataFrame:
         try:
-            return self.spark.read.parquet(self.root).select(
-                F.col("db").cast("int"), "key", "value")
+            found = self.spark.read.parquet(self.root)
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return self.spark.createDataFrame([], "db int, key string, value string")
+            return self.spark.createDataFrame([], "db int, part int, key string, value string")
+        return found.select("db", "part", "key", "value")
+
+    def read(self) -> DataFrame:
+        return self._stored().select("db", "key", "value")
 
     def upsert(self, records: DataFrame) -> DataFrame:
         """Merge ``records`` and return the per-database write summary."""
         ensure_checkpoint_dir(self.spark)
-        summary = write_summary(records).checkpoint(eager=True)
-        latest = last_per_key(records).select(F.col("db").cast("int"), "key", "value")
-        touched = [r[0] for r in summary.select("db").collect()]
-        current = self.read().filter(F.col("db").isin(touched))
-        kept = current.join(latest.select("db", "key"), ["db", "key"], "left_anti")
-        merged = kept.unionByName(latest).checkpoint(eager=True)
+        part = F.pmod(F.xxhash64("key"), F.lit(self.PARTS)).cast("int").alias("part")
+        latest = last_per_key(records).select(F.col("db").cast("int"), part, "key", "value").checkpoint()
+        # At most PARTS rows for each numbered database.
+        touched = F.broadcast(latest.select("db", "part").distinct())
+        kept = (self._stored().join(touched, ["db", "part"], "left_semi")
+                .join(latest, ["db", "part", "key"], "left_anti"))
+        merged = kept.unionByName(latest).repartition("db", "part").checkpoint()
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("db").parquet(self.root))
-        return summary
+         .partitionBy("db", "part").parquet(self.root))
+        return write_summary(records)
+
+
+def send_records(records: DataFrame, store: str, client_factory: Callable[[], KeyValueClient] | None = None) -> DataFrame:
+    """Set the records through clients, or in the table at ``store`` where there is no
+    ``client_factory``; return the per-database write summary."""
+    if client_factory is None:
+        return TableKeyValueStore(records.sparkSession, store).upsert(records)
+    write_key_value(records, client_factory)
+    return write_summary(records)

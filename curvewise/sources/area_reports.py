@@ -8,7 +8,7 @@ valid and rejected rows together are exactly the input, repeats included.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curvewise.functions.calendar import parse_iso_date, parse_report_time
@@ -19,21 +19,19 @@ COUNTER_COLUMNS = [
     "recovered", "deaths", "total_cases", "tests", "people_tested",
 ]
 NOTE_COLUMNS = ["notes_local", "notes_en"]
-TYPED_COLUMNS = ["area_code", "report_time", "report_date", *COUNTER_COLUMNS, *NOTE_COLUMNS]
 
 
-def read_area_reports(spark: SparkSession, path: str) -> DataFrame:
-    """The raw area report table (report_time still text)."""
-    return spark.read.parquet(path)
+def refusal(time: Column) -> Column:
+    """The first reason why a report with this typed time can't be used; NULL if it can."""
+    return (F.when(time.isNull(), F.lit("bad_time"))
+            .when(F.col("recovered").isNull(), F.lit("null_recovered"))
+            .when(F.col("tests").isNull(), F.lit("null_tests")))
 
 
 def classify_area_reports(raw: DataFrame) -> DataFrame:
     """Raw rows plus ``ts`` (typed report time) and ``reason`` (NULL if valid)."""
     ts = parse_report_time("report_time")
-    reason = (F.when(ts.isNull(), F.lit("bad_time"))
-              .when(F.col("recovered").isNull(), F.lit("null_recovered"))
-              .when(F.col("tests").isNull(), F.lit("null_tests")))
-    return raw.withColumns({"ts": ts, "reason": reason})
+    return raw.withColumns({"ts": ts, "reason": refusal(ts)})
 
 
 def load_area_reports(raw: DataFrame) -> DataFrame:
@@ -55,43 +53,20 @@ def area_report_rejects(raw: DataFrame) -> DataFrame:
             .select("report_time", "area_code", "reason"))
 
 
+def report_day() -> Column:
+    return parse_iso_date(F.substring_index(F.col("report_time"), "T", 1))
+
+
 def report_days(raw: DataFrame) -> DataFrame:
     """Rows usable for the report means: the day (text before ``T``) is a real
     ``yyyy-MM-dd`` date and both counters are present.  Adds ``date``."""
-    day = parse_iso_date(F.substring_index(F.col("report_time"), "T", 1))
-    return (raw.withColumn("date", day)
+    return (raw.withColumn("date", report_day())
             .filter(F.col("date").isNotNull()
                     & F.col("recovered").isNotNull()
                     & F.col("tests").isNotNull()))
 
 
-def write_area_reports(raw: DataFrame, path: str) -> None:
-    """Write the typed table and its quarantine in one pass.
-
-    One Parquet folder partitioned by ``status``: ``status=valid`` holds the
-    typed rows, ``status=rejected`` the raw text of refused rows with their
-    reason.  Re-running overwrites both, so a restarted run leaves one copy.
-    """
-    classified = classify_area_reports(raw)
-    valid = F.col("reason").isNull()
-    out = classified.select(
-        "area_code",
-        F.col("report_time").alias("report_time_text"),
-        F.col("ts").alias("report_time"),
-        F.to_date("ts").alias("report_date"),
-        *[F.col(c).cast("bigint") for c in COUNTER_COLUMNS],
-        *NOTE_COLUMNS,
-        "reason",
-        F.when(valid, F.lit("valid")).otherwise(F.lit("rejected")).alias("status"),
-    )
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy("status").parquet(path))
-
-
-def read_written_area_reports(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """The (typed, rejected) tables written by :func:`write_area_reports`."""
-    table = spark.read.parquet(path)
-    typed = table.filter(F.col("status") == "valid").select(*TYPED_COLUMNS)
-    rejected = (table.filter(F.col("status") == "rejected")
-                .select(F.col("report_time_text").alias("report_time"), "area_code", "reason"))
-    return typed, rejected
+def report_day_rejects(raw: DataFrame) -> DataFrame:
+    """The rows that :func:`report_days` leaves out, with the first reason each fails."""
+    return (raw.withColumn("reason", refusal(report_day())).where(F.col("reason").isNotNull())
+            .select("report_time", "area_code", "reason"))

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from curvewise.functions.calendar import parse_iso_date, with_week
+from curvewise.functions.calendar import with_week
+from curvewise.sources.area_reports import report_day_rejects, report_days
 from curvewise.streaming.feed import StreamPaths, _run
 
 AREA_SCHEMA = T.StructType([
@@ -49,15 +50,8 @@ def start_weekly_report_means(spark: SparkSession, source: str, paths: StreamPat
     stream = reader.parquet(source)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        day = parse_iso_date(F.substring_index(F.col("report_time"), "T", 1))
-        rows = batch.withColumn("date", day)
-        ok = F.col("date").isNotNull() & F.col("recovered").isNotNull() & F.col("tests").isNotNull()
-        reason = (F.when(F.col("date").isNull(), F.lit("bad_time"))
-                  .when(F.col("recovered").isNull(), F.lit("null_recovered"))
-                  .otherwise(F.lit("null_tests")))
-        (rows.filter(~ok).select("report_time", "area_code", reason.alias("reason"))
-         .write.mode("overwrite").parquet(paths.batch_dir("rejects", batch_id)))
-        partial = (with_week(rows.filter(ok)).groupBy("area_code", *WEEK)
+        report_day_rejects(batch).write.mode("overwrite").parquet(paths.batch_dir("rejects", batch_id))
+        partial = (with_week(report_days(batch)).groupBy("area_code", *WEEK)
                    .agg(F.sum("recovered").alias("sum_recovered"), F.sum("tests").alias("sum_tests"),
                         F.count(F.lit(1)).alias("rows"))
                    .withColumn("batch_id", F.lit(batch_id)))
