@@ -52,8 +52,8 @@ def nearest(value: Column, centres: Column, k: int) -> tuple[Column, Column]:
     code generation.
     """
     far = F.lit(float("inf"))
-    pairs = F.array(*[F.struct(F.coalesce(F.abs(value - centres[i]), far).alias("d"),
-                               F.lit(i).alias("i"))
+    pairs = F.array(*[F.named_struct(F.lit("d"), F.coalesce(F.abs(value - centres[i]), far),
+                                     F.lit("i"), F.lit(i))
                       for i in range(k)])
     best = F.array_min(pairs)
     return best["i"].cast("int"), best["d"]
@@ -157,6 +157,48 @@ def lloyd(points: DataFrame, keys: list[str], k: int = 4, iterations: int = 20,
                        history=history)
 
 
+def lloyd_of_small_groups(points: DataFrame, keys: list[str], k: int = 4, iterations: int = 20,
+                          value: str = "slope") -> LloydResult:
+    """:func:`lloyd` for groups of a bounded size, such as the top 50 of each month.
+
+    Each group becomes one row with an array of its points, and all iterations are
+    one expression on it, so the clustering adds no job to the query that it is part of.
+    """
+    rest = [c for c in points.columns if c not in keys]
+    members = F.array_sort(F.collect_list(F.struct(value, *[c for c in rest if c != value])))
+    groups = (points.where(F.col(value).isNotNull()).groupBy(*keys).agg(members.alias("_points"))
+              .withColumn("_values", F.col(f"_points.{value}")))
+    lo, hi = F.array_min("_values"), F.array_max("_values")
+    start = F.array(*[lo + (hi - lo) * F.lit(i + 0.5) / F.lit(float(k)) for i in range(k)])
+    # One digit less than the widest decimal, so that adding keeps the scale.
+    exact = "decimal(37,18)"
+
+    def moved(centres: Column) -> Column:
+        means = []
+        for i in range(k):
+            own = F.filter("_values", lambda v: nearest(v, centres, k)[0] == i)
+            total = F.aggregate(own, F.lit(0).cast(exact), lambda a, v: (a + v.cast(exact)).cast(exact))
+            means.append(F.when(F.size(own) > 0, total.cast("double") / F.size(own)).otherwise(centres[i]))
+        return F.array(*means)
+
+    history = F.aggregate(F.array_repeat(F.lit(0), iterations), F.array(start),
+                          lambda past, _: F.concat(past, F.array(moved(F.element_at(past, -1)))))
+    fitted = groups.withColumn("_history", history)
+    last = F.element_at("_history", -1)
+    labels = (fitted.select(*keys, last.alias("_centres"), F.explode("_points").alias("_point"))
+              .select(*keys, *[F.col("_point")[c].alias(c) for c in rest],
+                      nearest(F.col("_point")[value], F.col("_centres"), k)[0].alias("cluster")))
+
+    def cost(centres: Column) -> Column:
+        return F.aggregate("_values", F.lit(0.0), lambda a, v: a + F.pow(nearest(v, centres, k)[1], F.lit(2.0)))
+
+    trace = (fitted.select(*keys, "_values", F.posexplode("_history").alias("iteration", "_centres"))
+             .select(*keys, "iteration", cost(F.col("_centres")).alias("cost"),
+                     F.posexplode("_centres").alias("cluster", "centre")))
+    return LloydResult(keys=keys, k=k, labels=labels, trace=trace, iterations_run=iterations,
+                       centres=fitted.select(*keys, F.posexplode(last).alias("cluster", "centre")))
+
+
 def cluster_summary(result: LloydResult, value: str = "slope") -> DataFrame:
     """Per group and cluster: centre, members, least and greatest member value.
 

@@ -2,8 +2,8 @@
 
 Points are per-month slopes of daily new cases per place name: the 50
 steepest per month for the published report, or every place.  Two methods
-are offered: a fixed-start Lloyd iteration (reproducible, run for all months
-in one job per iteration) and MLlib's k-means (one model per month).
+are offered: a fixed-start Lloyd iteration (reproducible; one job per iteration
+for all places, none of its own for the top 50) and MLlib's k-means (one model per month).
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from curvewise.operators.best_split import least_costs
 from curvewise.operators.kmeans import (
-    assign, cluster_summary, clustering_cost, library_kmeans_centres, lloyd, range_init)
+    LloydResult, assign, cluster_summary, clustering_cost, library_kmeans_centres, lloyd, lloyd_of_small_groups, range_init)
 from curvewise.plans.matrix import top_per_month
 
 MONTH = ["year", "month"]
@@ -35,45 +35,46 @@ def monthly_range_init(slopes: DataFrame, k: int = K) -> DataFrame:
     return range_init(monthly_points(slopes), MONTH, k)
 
 
-def lloyd_clusters(points: DataFrame, k: int = K, iterations: int = ITERATIONS):
-    return lloyd(points, MONTH, k, iterations)
+def top_clusters(slopes: DataFrame, k: int = K, iterations: int = ITERATIONS) -> LloydResult:
+    """Lloyd clustering of each month's top 50."""
+    return lloyd_of_small_groups(monthly_points(slopes), MONTH, k, iterations)
 
 
 def monthly_trend_clusters_lloyd(slopes: DataFrame, k: int = K,
                                  iterations: int = ITERATIONS) -> DataFrame:
     """Per month, the top-50 places and their Lloyd cluster index."""
-    result = lloyd_clusters(monthly_points(slopes), k, iterations)
+    result = top_clusters(slopes, k, iterations)
     return result.labels.select(*MONTH, "entity", "slope", "cluster")
 
 
 def monthly_lloyd_centres(slopes: DataFrame, k: int = K, iterations: int = ITERATIONS) -> DataFrame:
     """Final centres per month with each cluster's size and slope range."""
-    return cluster_summary(lloyd_clusters(monthly_points(slopes), k, iterations))
+    return cluster_summary(top_clusters(slopes, k, iterations))
 
 
 def lloyd_iteration_trace(slopes: DataFrame, k: int = K, iterations: int = ITERATIONS) -> DataFrame:
     """Every intermediate centre and the cost of the labelling it induces."""
-    trace = lloyd_clusters(monthly_points(slopes), k, iterations).trace
+    trace = top_clusters(slopes, k, iterations).trace
     return trace.select(*MONTH, "iteration", "cluster", "centre", "cost")
 
 
 def monthly_lloyd_cost(slopes: DataFrame, k: int = K, iterations: int = ITERATIONS) -> DataFrame:
     """Within-cluster sum of squared errors of each month's final clustering."""
-    result = lloyd_clusters(monthly_points(slopes), k, iterations)
+    result = top_clusters(slopes, k, iterations)
     return clustering_cost(result.labels, result.centres, MONTH).select(*MONTH, "points", "cost")
 
 
 def monthly_clusters_all_places(slopes: DataFrame, k: int = K,
                                 iterations: int = ITERATIONS) -> DataFrame:
     """The same Lloyd clustering over every place's monthly slope."""
-    result = lloyd_clusters(monthly_points(slopes, top=None), k, iterations)
+    result = lloyd(monthly_points(slopes, top=None), MONTH, k, iterations)
     return result.labels.select(*MONTH, "entity", "slope", "cluster")
 
 
 def assign_places_to_monthly_centres(slopes: DataFrame, k: int = K,
                                      iterations: int = ITERATIONS) -> DataFrame:
     """Every place's monthly slope labelled with the centres learned from the top 50."""
-    centres = lloyd_clusters(monthly_points(slopes), k, iterations).centres
+    centres = top_clusters(slopes, k, iterations).centres
     labelled = assign(monthly_points(slopes, top=None), centres, MONTH, k)
     return labelled.select(*MONTH, "entity", "slope", "cluster", "distance")
 

@@ -21,7 +21,7 @@ from curvewise.operators.increments import cumulative_to_daily, wide_increments
 from curvewise.operators.joins import join_small, null_safe_keys
 from curvewise.operators.ranking import top_n
 from curvewise.operators.trend import day_number, diagnostics_from_sums, fit_sums, slope_from_sums, wide_fit_sums
-from curvewise.plans.clusters import ITERATIONS, K, lloyd_clusters, monthly_points
+from curvewise.plans.clusters import ITERATIONS, K, monthly_trend_clusters_lloyd
 from curvewise.plans.continents import weekly_stats
 from curvewise.plans.matrix import monthly_slopes
 from curvewise.session import ensure_checkpoint_dir
@@ -186,8 +186,7 @@ def refreshed_monthly_trend_clusters(wide: DataFrame, feed: DataFrame, k: int =
     first_day = day_dates(wide)[0]
     daily = (inc.filter(F.col("date") != F.lit(first_day))
              .groupBy("entity", "date").agg(F.sum("increment").cast("bigint").alias("cases")))
-    result = lloyd_clusters(monthly_points(monthly_slopes(daily)), k, iterations)
-    return result.labels.select("year", "month", "entity", "slope", "cluster")
+    return monthly_trend_clusters_lloyd(monthly_slopes(daily), k, iterations)
 
 
 def refreshed_continent_weekly_case_stats(wide: DataFrame, feed: DataFrame, lookup: DataFrame,
