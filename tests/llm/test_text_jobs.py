@@ -181,6 +181,26 @@ def test_near_copies_join_through_a_chain(spark):
     assert {r["class"] for r in found.values()} == {0}
 
 
+def test_near_copies_meet_through_their_original(spark):
+    """Hundreds of copies, each edited elsewhere: near the original, not near each other."""
+    words = prose(21, 400)
+    copies = []
+    for k in range(300):
+        rng, copy = random.Random(k), list(words)
+        for n, at in enumerate(rng.sample(range(5, 395, 10), 7)):
+            copy[at] = f"edit{k}x{n}"
+        copies.append(" ".join(copy))
+    shingles = [{tuple(t.split()[i:i + 5]) for i in range(396)} for t in [" ".join(words), *copies[:20]]]
+    alike = lambda a, b: len(a & b) / len(a | b)
+    assert all(alike(shingles[0], s) > 0.82 for s in shingles[1:])
+    assert sum(alike(a, b) < 0.8 for a in shingles[1:] for b in shingles[1:]) > 300
+    # Other texts keep the shingles of the group from being common ones.
+    others = [" ".join(prose(1000 + k, 60)) for k in range(6000)]
+    found = rows(near_copy_classes(frame(spark, [" ".join(words), *copies, *others])))
+    apart = sum(found[i]["class"] != 0 for i in range(301))
+    assert apart <= 6 and all(found[i]["class"] == i for i in range(301, len(found)))
+
+
 def test_benchmark_items_in_long_documents(spark):
     items = [" ".join(prose(100 + k, 40)) for k in range(8)] + ["short item", None]
     long = prose(7, 20_000)
