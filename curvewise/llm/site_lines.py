@@ -16,9 +16,8 @@ def line_hash(line: Column) -> Column:
     return F.xxhash64(line)
 
 
-def boilerplate(docs: DataFrame, host: str = "source", text: str = "text", ratio: float = 0.1,
-                min_pages: int = 5) -> DataFrame:
-    """Per host, the hashes of lines found on over ``ratio`` of its pages and on ``min_pages`` at least.
+def boilerplate(docs: DataFrame, host: str = "source", text: str = "text", ratio: float = 0.1) -> DataFrame:
+    """Per host, the hashes of lines that several pages have, and over ``ratio`` of all its pages.
 
     Pages of equal text count once, so that many copies of a page don't turn
     its lines into boilerplate.  A host has at most (lines per page / ratio)
@@ -33,24 +32,22 @@ def boilerplate(docs: DataFrame, host: str = "source", text: str = "text", ratio
     found = (pages.select("host", F.explode(F.concat(F.array(F.lit(None).cast("long")), "lines")).alias("line"))
              .groupBy("host", "line").count())
     totals = found.where(F.col("line").isNull()).select(F.col("host").alias("site"), F.col("count").alias("pages"))
-    return (found.where(F.col("line").isNotNull() & (F.col("count") >= min_pages))
+    return (found.where(F.col("line").isNotNull() & (F.col("count") > 1))
             .join(totals, F.col("host").eqNullSafe(F.col("site")))
             .where(F.col("count") > ratio * F.col("pages"))
             .groupBy("host").agg(F.collect_list("line").alias("repeated")))
 
 
-def drop_site_lines(docs: DataFrame, host: str = "source", text: str = "text", ratio: float = 0.1,
-                    min_pages: int = 5, max_share: float = 0.5) -> DataFrame:
+def drop_site_lines(docs: DataFrame, host: str = "source", text: str = "text", ratio: float = 0.1) -> DataFrame:
     """``docs`` with boilerplate lines taken out of ``text``, and ``n_dropped`` lines.
 
-    A page with over ``max_share`` of its characters in such lines is a repeated
-    page, not one with boilerplate around its text; it stays whole, for removal
-    of duplicates to judge.  Blank lines stay.  Rows with a null host are the
+    A page that has no other lines is a repeated page, not one with boilerplate
+    around its text; it stays whole, for removal of duplicates to judge.  Blank lines stay.  Rows with a null host are the
     pages of one host; null and empty texts stay as they are.  Repeated rows
     and further columns stay.
     """
     path = new_work_path(docs.sparkSession, "site-lines")
-    boilerplate(docs, host, text, ratio, min_pages).write.parquet(path)
+    boilerplate(docs, host, text, ratio).write.parquet(path)
     # Read from files, the table has a known size, by which Spark picks the join.
     repeated = docs.sparkSession.read.parquet(path).select(
         F.col("host").alias("__site"), F.col("repeated").alias("__repeated"))
@@ -59,7 +56,7 @@ def drop_site_lines(docs: DataFrame, host: str = "source", text: str = "text", r
     joined = (docs.join(repeated, F.col(host).eqNullSafe(F.col("__site")), "left")
               .withColumn("__kept", F.when(F.col("__repeated").isNotNull() & F.col(text).isNotNull(), kept)))
     shorter = F.array_join("__kept", "\n")
-    changed = (F.size("__kept") < F.size(lines)) & (F.length(shorter) >= (1 - max_share) * F.length(text))
+    changed = (F.size("__kept") < F.size(lines)) & F.exists("__kept", lambda x: x.rlike(r"\S"))
     return (joined.withColumn("n_dropped", F.when(changed, F.size(lines) - F.size("__kept")).otherwise(0))
             .withColumn(text, F.when(changed, shorter).otherwise(F.col(text)))
             .select(*docs.columns, "n_dropped"))

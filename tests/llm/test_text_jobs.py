@@ -219,7 +219,16 @@ def test_site_lines(spark):
     docs = spark.createDataFrame([(i, *p, "x") for i, p in enumerate(pages)], "doc_id int, source string, text string, host string")
     found = rows(drop_site_lines(docs))
     assert found[0].text == "text 0 of the page\n\nunlike the others 0" and found[0].n_dropped == 1 and found[0].host == "x"
-    assert all(found[i].text == pages[i][1] and not found[i].n_dropped for i in range(20, len(pages)))
+    assert all(found[i].text == f"page {i - 20}" and found[i].n_dropped == 1 for i in range(20, 23))
+    assert all(found[i].text == pages[i][1] and not found[i].n_dropped for i in range(23, len(pages)))
+
+
+def test_site_lines_of_short_pages_under_long_menus(spark):
+    menu = "\n".join(f"a long entry of the menu, number {k}" for k in range(9))
+    pages = [f"{menu}\nown {i}" for i in range(12)] + [menu]
+    docs = spark.createDataFrame([(i, "a", p) for i, p in enumerate(pages)], "doc_id int, source string, text string")
+    found = rows(drop_site_lines(docs))
+    assert [found[i].text for i in range(13)] == [f"own {i}" for i in range(12)] + [menu]
 
 
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
