@@ -25,7 +25,12 @@ BLOCKS = PARAGRAPHS | set(
     "html body address article aside center details dialog dd div dt fieldset figcaption footer form header "
     "hgroup legend li main menu nav optgroup option search section summary caption colgroup thead tbody tfoot tr td th".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-HIDDEN = set("head title script style template noscript noframes noembed iframe object audio video canvas svg math datalist".split())
+HIDDEN = set("head title script style template noscript noframes noembed iframe object audio video canvas datalist".split())
+# Parts of drawings and formulas that are not shown where they stand.
+UNDRAWN = {"svg": set("defs desc metadata symbol clippath mask marker pattern".split()),
+           "math": {"annotation", "annotation-xml", "mphantom"}}
+# Labels of a drawing and cells of a formula stand apart.
+APART = {"text", "mtd"}
 RAW = {"script", "style", "title", "textarea", "noframes", "noembed", "iframe"}
 
 # What a start tag closes, and the elements beyond which it closes nothing.
@@ -38,9 +43,10 @@ CLOSES_P = BLOCKS - {"html", "body", "td", "th", "tr", "thead", "tbody", "tfoot"
 P_SCOPE = {"td", "th", "table", "caption", "button", "object"}
 
 TAG = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+)(?:>|$)", re.S)
-INVISIBLE = re.compile(r"(?:^|\s)hidden(?=[\s=/]|$)|display\s*:\s*none|visibility\s*:\s*hidden", re.I)
-VALUES = re.compile(r"\"[^\"]*\"|'[^']*'")
-NUMBER = re.compile(r"start\s*=\s*[\"']?(\d{1,9})", re.I)
+ATTRIBUTE = re.compile(r"([^\s\"'>/=][^\s/>=]*)(?:\s*=\s*(?:\"([^\"]*)\"?|'([^']*)'?|([^\s>\"']*)))?")
+MAY_HIDE = re.compile(r"hidden|none|collapse", re.I)
+HIDING = {"display": {"none"}, "visibility": {"hidden", "collapse"}}
+NUMBER = re.compile(r"\s*(\d{1,9})")
 WHITE = re.compile(r"[ \t\n\r\f]+")
 
 # Deeper elements are laid out as if they stood side by side.
@@ -73,6 +79,28 @@ class Box:
         self.lines += lines
 
 
+def attributes_of(source: str) -> dict[str, str]:
+    """Values by name in small letters; of a repeated name the first counts."""
+    found: dict[str, str] = {}
+    for m in ATTRIBUTE.finditer(source):
+        found.setdefault(m[1].lower(), unescape(m[2] or m[3] or m[4] or ""))
+    return found
+
+
+def invisible(attributes: dict[str, str], drawing: bool) -> bool:
+    """Whether an element is hidden by its ``hidden`` attribute or its style.
+
+    In a drawing, ``display`` and ``visibility`` may be attributes too.
+    """
+    if "hidden" in attributes and not drawing:
+        return True
+    style = {name: attributes.get(name, "") for name in HIDING} if drawing else {}
+    for declaration in attributes.get("style", "").split(";"):
+        name, _, value = declaration.partition(":")
+        style[name.strip().lower()] = value
+    return any(style.get(name, "").lower().partition("!")[0].strip() in values for name, values in HIDING.items())
+
+
 def aligned(rows: list[list[str]]) -> list[str]:
     widths: list[int] = []
     for row in rows:
@@ -109,14 +137,18 @@ class Page:
             self.boxes[-1].gap = True
         if tag in VOID:
             return
-        bare = VALUES.sub('""', attributes)
-        hides = tag in HIDDEN or bool(attributes) and bool(
-            INVISIBLE.search(bare) or "style" in bare.lower() and INVISIBLE.search(attributes.partition("style")[2]))
+        inside = [x for x in UNDRAWN if self.count[x]]
+        if inside and tag in APART:
+            self.text(" ")
+        if attributes.endswith("/") and (inside or tag in UNDRAWN):
+            return
+        hides = (tag in HIDDEN or any(tag in UNDRAWN[x] for x in inside)
+                 or bool(MAY_HIDE.search(attributes)) and invisible(attributes_of(attributes), "svg" in inside))
         box = None
         if tag in BLOCKS and not self.hidden and not hides:
             parent = self.boxes[-1]
             if len(self.boxes) < MAX_DEPTH:
-                begin = NUMBER.search(attributes) if tag == "ol" else None
+                begin = NUMBER.match(attributes_of(attributes).get("start", "")) if tag == "ol" else None
                 box = Box(tag, int(begin[1]) if begin else 1)
                 self.boxes.append(box)
             else:
@@ -146,6 +178,8 @@ class Page:
         self.count[tag] -= 1
         self.hidden -= hides
         if box is None:
+            if tag in APART and any(self.count[x] for x in UNDRAWN):
+                self.text(" ")
             if tag in BLOCKS and not self.hidden:
                 self.boxes[-1].end_line()
             return
@@ -202,7 +236,7 @@ def visible_text(html: str) -> str:
         name = tag[2].lower()
         if not tag[1]:
             page.start(name, tag[3])
-            if name in RAW:
+            if name in RAW and not (tag[3].endswith("/") and (page.count["svg"] or page.count["math"])):
                 end = re.compile(f"</{name}(?=[\\s/>]|$)", re.I).search(html, at)
                 stop = end.start() if end else size
                 page.text(html[at:stop])

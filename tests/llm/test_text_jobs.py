@@ -104,6 +104,19 @@ def test_visible_text_layout():
                                   "Name       N\nlong name  1\nb          22\n\nyes\nend")
 
 
+def test_only_hidden_elements_are_left_out():
+    shown = ['<div style="overflow: hidden auto">a</div>', '<p style="color:red" title="a hidden gem">a</p>',
+             '<p data-note="display:none">a</p>', '<p style="display:none; display:block">a</p>']
+    hidden = ['<p hidden>a</p>', '<p style="color:red; DISPLAY : none !important">a</p>', "<p style='visibility:hidden'>a</p>",
+              '<svg><g display="none"><text>a</text></g></svg>', "<svg><title>a</title></svg>"]
+    assert [visible_text(x) for x in shown + hidden] == ["a"] * len(shown) + [""] * len(hidden)
+
+
+def test_formulas_and_chart_labels_are_visible():
+    assert visible_text("<p>So <math><mi>x</mi><mo>=</mo><mn>2</mn><mspace/><annotation>x=2</annotation></math>.") == "So x=2."
+    assert visible_text('<svg><title/><path d="M0"/><text x="1">May</text><text>June</text></svg><p>end') == "May June\n\nend"
+
+
 @pytest.mark.parametrize("piece", ["<div>a", "<b>a", "<", "<a ", "<a '", "<!--", "<td>x", "</p>", "<script>", "<ul><li>a"])
 def test_visible_text_of_broken_pages(piece):
     assert visible_text(piece * 20_000).count("a") in (0, 20_000)
