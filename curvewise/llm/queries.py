@@ -34,8 +34,8 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """How likely each document is under the n-grams of all others."""
-    return score_documents(documents(spark, folder))
+    """How likely each document is under the runs of up to three words of all others."""
+    return score_documents(documents(spark, folder), order=3)
 
 
 def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:

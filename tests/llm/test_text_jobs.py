@@ -169,6 +169,14 @@ def test_language_model_equals_plain_counts(spark):
             assert found[i].n_words == len(w) and found[i].log_score == pytest.approx(expected)
 
 
+def test_registered_scores_use_two_words_of_context(spark, scratch_dir):
+    docs = frame(spark, ["a b c d", "a b c e", "x b d a", "b d c a b"]).cache()
+    docs.write.parquet(f"{scratch_dir}/documents.parquet")
+    found, expected = rows(queries.language_model_scores(spark, scratch_dir)), rows(score_documents(docs, order=3))
+    assert {i: r.log_score for i, r in found.items()} == pytest.approx({i: r.log_score for i, r in expected.items()})
+    assert found[0].log_score != pytest.approx(rows(score_documents(docs, order=2))[0].log_score)
+
+
 def changed(words, share, seed):
     rng = random.Random(seed)
     return [w if rng.random() > share else "zz" + w for w in words]
