@@ -5,9 +5,10 @@ their union in common and plain MinHash would miss them.  The search therefore
 goes by the size of the document: one of n shingles is cut into about n / 2
 bins by hash and keeps the least hash of each bin.  A shingle of an item that
 stands in the document is then kept with a chance of about 0.4, whatever the
-document's size, so that an item of some ten shingles or more is met.  Each
-item is sketched once for every size class.  Pairs that share a kept hash are
-candidates, and the shingles themselves decide.
+document's size, so that an item of over twenty shingles is met.  Each such
+item is sketched once for every size class.  Shorter items could be missed that
+way; all their hashes are looked for among all hashes of the documents.  Pairs
+that share a hash are candidates, and the shingles themselves decide.
 """
 
 from __future__ import annotations
@@ -19,7 +20,9 @@ from curvewise.llm.quality_rules import WINDOW, bind, window_hashes, windows, wo
 
 BIN_LOAD = 2
 MAX_CLASS = 40
-# Rows of the items' sketches sent to every executor; beyond this the join is a shuffled one.
+# Items of up to so many shingles are looked for by all of them.
+SHORT_ITEM = 20
+# Rows of the items' hashes sent to every executor; beyond this the join is a shuffled one.
 BROADCAST_SKETCHES = 1_000_000
 
 
@@ -66,10 +69,17 @@ def find_items(docs: DataFrame, items: DataFrame, threshold: float = 0.8, key: s
     sketched = texts.select("doc_id", F.inline(of_text))
     of_item = bind(shingle_hashes(F.col("item_text")), lambda h: F.when(h.isNotNull(), F.flatten(
         F.transform(F.sequence(F.lit(0), F.lit(MAX_CLASS)), lambda bins: sketch(h, bins)))))
-    sketches = items.select("item_id", F.inline(of_item))
-    if sketches.count() <= BROADCAST_SKETCHES:
-        sketches = F.broadcast(sketches)
-    pairs = sketched.join(sketches, ["class", "hash"]).select("doc_id", "item_id").distinct()
+    short = F.size(F.array_distinct(shingle_hashes(F.col("item_text")))) <= SHORT_ITEM
+    sketches = items.where(~short).select("item_id", F.inline(of_item))
+    hashes = items.where(short).select("item_id", F.explode(shingle_hashes(F.col("item_text"))).alias("hash")).distinct()
+
+    def meet(own: DataFrame, wanted: DataFrame, on: list[str]) -> DataFrame:
+        if wanted.count() <= BROADCAST_SKETCHES:
+            wanted = F.broadcast(wanted)
+        return own.join(wanted, on).select("doc_id", "item_id")
+
+    every = texts.select("doc_id", F.explode(shingle_hashes(F.col("text"))).alias("hash"))
+    pairs = meet(sketched, sketches, ["class", "hash"]).union(meet(every, hashes, ["hash"])).distinct()
     # Items are few and short: each document met gets the texts of its items.
     wanted = pairs.join(items, "item_id").groupBy("doc_id").agg(F.collect_set(F.struct("item_id", "item_text")).alias("items"))
     checked = (texts.join(wanted, "doc_id").withColumn("own", exact_shingles(F.col("text")))

@@ -233,6 +233,14 @@ def test_benchmark_items_in_long_documents(spark):
     assert {r.doc_id: r.n_found for r in found} == {0: 36, 2: 36, 3: 34}
 
 
+def test_short_benchmark_items_are_all_found(spark):
+    items = [" ".join(prose(300 + k, 5 + k % 5)) for k in range(60)]
+    texts = [" ".join(prose(400 + k, 300) + [item] + prose(500 + k, 300)) for k, item in enumerate(items)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = find_items(frame(spark, texts), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(k, k) for k in range(60)]
+
+
 def test_site_lines(spark):
     pages = [("a", f"menu\ntext {i} of the page\n\nunlike the others {i * 7}") for i in range(20)]
     pages += [("b", f"page {i}\nmenu") for i in range(3)] + [("a", "copied page\nall of it")] * 10
