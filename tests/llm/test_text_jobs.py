@@ -13,6 +13,7 @@ import zlib
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from curvewise.llm import queries
 from curvewise.llm.benchmark_overlap import find_items
 from curvewise.llm.bpe import encode_decode
@@ -200,6 +201,11 @@ def test_near_copies_join_through_a_chain(spark):
     chain = [" ".join(["new%d" % i for i in range(k * 12)] + words[k * 12:]) for k in range(12)]
     found = rows(near_copy_classes(frame(spark, chain)))
     assert {r["class"] for r in found.values()} == {0}
+def test_corpus_keeps_one_row_of_a_repeated_id(spark):
+    docs = spark.createDataFrame([(1, "a b c d e f"), (1, "a b c d e f"), (2, "g h i j k l"), (None, "m n o p q r")], "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.keep_one_of_near_copies(spark, docs, "").collect()) == [1, 2]
+
+
 
 
 def test_near_copies_meet_through_their_original(spark):
