@@ -81,14 +81,14 @@ def cut(data: bytes, size: int = WINDOW) -> np.ndarray:
     return np.frombuffer(data.ljust(n * size, b"\0"), np.uint8).reshape(n, size)
 
 
-def train(texts: list[str], labels: list[str], epochs: int = 6, seed: int = 0) -> ByteNetwork:
-    """Fit the network by stochastic gradient descent (Adam) on random windows.
+def train(texts: list[list[str]], labels: list[str], epochs: int = 6, seed: int = 0) -> ByteNetwork:
+    """Fit the network by stochastic gradient descent (Adam) on random windows of the texts' pieces.
 
     Half of the windows are cut short, so that texts of a few words are known too.
     """
     rng, languages = np.random.default_rng(seed), sorted(set(labels))
     net = ByteNetwork.start(languages, seed)
-    data, target = [t.encode() for t in texts], np.array([languages.index(x) for x in labels], int)
+    data, target = [[p.encode() for p in t] for t in texts], np.array([languages.index(x) for x in labels], int)
     values = [*net.filters.values(), net.weights, net.bias]
     first, second, step = [np.zeros_like(v) for v in values], [np.zeros_like(v) for v in values], 0
     for _ in range(epochs if len(languages) > 1 else 0):
@@ -98,8 +98,9 @@ def train(texts: list[str], labels: list[str], epochs: int = 6, seed: int = 0) -
             windows = np.zeros((len(chosen), WINDOW), np.uint8)
             for row, i in enumerate(chosen):
                 size = WINDOW if rng.random() < 0.5 else int(rng.integers(8, WINDOW))
-                begin = int(rng.integers(0, max(1, len(data[i]) - size)))
-                piece = np.frombuffer(data[i][begin:begin + size], np.uint8)
+                source = data[i][int(rng.integers(len(data[i])))]
+                begin = int(rng.integers(0, max(1, len(source) - size)))
+                piece = np.frombuffer(source[begin:begin + size], np.uint8)
                 windows[row, :len(piece)] = piece
             answers = list(net.answers(windows, net.tables()))
             features = np.maximum(np.concatenate([a.max(1) for a in answers], 1), 0)
@@ -125,14 +126,20 @@ def train(texts: list[str], labels: list[str], epochs: int = 6, seed: int = 0) -
 
 
 def labelled_sample(docs: DataFrame, train_on: Column, per_language: int, key: str, text: str,
-                    label: str) -> tuple[list[str], list[str]]:
-    """At most ``per_language`` texts of each language, the first in the order of a hash."""
+                    label: str, pieces: int, piece_chars: int) -> tuple[list[list[str]], list[str]]:
+    """Pieces of at most ``per_language`` texts of each language, the first in the order of a hash.
+
+    The pieces are drawn from the whole text; if none has a letter, the one from its first letter on is taken.
+    """
     order = Window.partitionBy(label).orderBy(F.xxhash64(key), F.col(key))
-    piece = F.substring(text, 1, 4 * WINDOW)
-    rows = (docs.where(train_on & F.col(label).isNotNull() & piece.rlike(r"\p{L}"))
-            .select(label, key, piece.alias("piece"))
+    places = F.greatest(F.lit(1), F.length(text) - piece_chars + 1)
+    drawn = F.filter(F.transform(F.sequence(F.lit(1), F.lit(pieces)), lambda i: F.col(text).substr(
+        (F.pmod(F.xxhash64(F.col(key), i), places) + 1).cast("int"), F.lit(piece_chars))), lambda p: p.rlike(r"\p{L}"))
+    first = F.regexp_extract(text, rf"(?s)\p{{L}}.{{0,{piece_chars - 1}}}", 0)
+    rows = (docs.where(train_on & F.col(label).isNotNull() & F.col(text).rlike(r"\p{L}"))
+            .select(label, key, F.when(F.size(drawn) > 0, drawn).otherwise(F.array(first)).alias("pieces"))
             .withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_language)
-            .orderBy(label, "n").select("piece", label).collect())
+            .orderBy(label, "n").select("pieces", label).collect())
     return [r[0] for r in rows], [r[1] for r in rows]
 
 
@@ -184,10 +191,14 @@ def predict(docs: DataFrame, net: ByteNetwork, key: str = "doc_id", text: str =
 
 
 def identify_languages(docs: DataFrame, train_on: Column | None = None, per_language: int = 1000,
-                       key: str = "doc_id", text: str = "text", label: str = "lang") -> DataFrame:
+                       key: str = "doc_id", text: str = "text", label: str = "lang", pieces: int = 4,
+                       piece_chars: int = WINDOW) -> DataFrame:
     """Train on the labelled rows that ``train_on`` admits and predict every row.
 
+    It learns from ``per_language`` texts of each language at most, and of each
+    from ``pieces`` pieces of ``piece_chars`` characters, drawn from the whole text.
     Without any labelled text every prediction is ``und``.
     """
-    sample = labelled_sample(docs, F.lit(True) if train_on is None else train_on, per_language, key, text, label)
+    sample = labelled_sample(docs, F.lit(True) if train_on is None else train_on, per_language, key, text, label,
+                             pieces, piece_chars)
     return predict(docs, train(*sample), key, text)

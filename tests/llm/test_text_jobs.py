@@ -142,6 +142,11 @@ def test_language_of_held_out_texts(spark):
     assert all(0 <= r.score <= 1 for r in found.values())
 
 
+def test_language_is_learned_from_the_whole_text(spark):
+    docs = spark.createDataFrame([(i, "1 " * 800 + "words", "en") for i in range(3)], "doc_id long, text string, lang string")
+    assert {r.lang_pred for r in identify_languages(docs).collect()} == {"en"}
+
+
 def test_language_without_labels(spark):
     assert {r.lang_pred for r in identify_languages(frame(spark, ["some text", None])).collect()} == {"und"}
 
@@ -196,16 +201,16 @@ def test_near_copies(spark):
     assert found == expected | {57: 56, 61: 60}
 
 
-def test_near_copies_join_through_a_chain(spark):
-    words = prose(9, 300)
-    chain = [" ".join(["new%d" % i for i in range(k * 12)] + words[k * 12:]) for k in range(12)]
-    found = rows(near_copy_classes(frame(spark, chain)))
-    assert {r["class"] for r in found.values()} == {0}
 def test_corpus_keeps_one_row_of_a_repeated_id(spark):
     docs = spark.createDataFrame([(1, "a b c d e f"), (1, "a b c d e f"), (2, "g h i j k l"), (None, "m n o p q r")], "doc_id long, text string")
     assert sorted(r.doc_id for r in corpus_pipeline.keep_one_of_near_copies(spark, docs, "").collect()) == [1, 2]
 
 
+def test_near_copies_join_through_a_chain(spark):
+    words = prose(9, 300)
+    chain = [" ".join(["new%d" % i for i in range(k * 12)] + words[k * 12:]) for k in range(12)]
+    found = rows(near_copy_classes(frame(spark, chain)))
+    assert {r["class"] for r in found.values()} == {0}
 
 
 def test_near_copies_meet_through_their_original(spark):
