@@ -1,7 +1,8 @@
 """The text jobs over a folder of tables, one function of (spark, folder) each.
 
 The folder holds ``documents.parquet`` (doc_id, text, lang, source, n_chars),
-``pages.parquet`` (page_id, url, html) and ``benchmark.parquet`` (item_id, text).
+``pages.parquet`` (page_id, url, html), ``benchmark.parquet`` (item_id, text) and
+``embeddings.parquet`` (vec_id, embedding).
 Vocabulary files are looked for in the folder that TOKENIZER_DIR names.
 """
 
@@ -20,8 +21,10 @@ from curvewise.llm.language_model import score_documents
 from curvewise.llm.near_copies import near_copy_classes
 from curvewise.llm.personal_data import KINDS, find_personal_data
 from curvewise.llm.quality_rules import judge_quality
+from curvewise.llm.repeated_passages import remove_repeated_passages
 from curvewise.llm.site_lines import drop_site_lines
 from curvewise.llm.token_store import read_tokens, write_tokens
+from curvewise.llm.whitening import whiten
 from curvewise.session import new_work_path
 
 
@@ -95,3 +98,14 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Text counts of every document, and whether the quality rules keep it."""
     return judge_quality(documents(spark, folder))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's coordinates along the 32 main components, whitened."""
+    return whiten(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document stands word for word elsewhere, and a digest of the rest."""
+    found = remove_repeated_passages(documents(spark, folder))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

@@ -72,3 +72,14 @@ def run_hashes(words: np.ndarray, bounds: np.ndarray, n: int, short: bool = Fals
             extra[has] += words[bounds[few[has]] + k] * factors[k]
         total, owner = np.concatenate([total, extra]), np.concatenate([owner, few])
     return mix(total), owner
+
+
+class RunHashes:
+    """Hashes of runs of any length, each from two sums."""
+
+    def __init__(self, words: np.ndarray, powers: Powers) -> None:
+        up, self.down = powers.of(len(words) + 1)
+        self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * up[:len(words)], dtype=np.uint64)])
+
+    def of(self, start: np.ndarray, length: np.ndarray | int) -> np.ndarray:
+        return mix((self.sums[start + length] - self.sums[start]) * self.down[start])
