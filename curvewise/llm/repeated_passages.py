@@ -10,8 +10,9 @@ exactly; all others stand in one place only.
 
 The sketch has a fixed size, so that every task can hold it.  Beyond some hundred
 million anchors it lets more windows through, and the exact grouping takes over.
-That one sees stretches of windows with one anchor first: copies of a whole stretch
-are one row from then on, and only distinct stretches are compared window by window.
+That one counts whole stretches of windows with one anchor first.  Only where
+different stretches surround the same anchor are their windows compared, those of
+equal stretches once.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curvewise.llm.kept_words import identified, without_ranges
-from curvewise.llm.pretokens import Powers, mix
+from curvewise.llm.pretokens import Powers, mix, ranges
 from curvewise.llm.word_runs import RunHashes, parts, word_hashes
 from curvewise.session import new_work_path
 
@@ -71,6 +72,18 @@ class Stretches:
         return np.stack([(h >> np.uint64(64 - bits)).astype(np.int64) + (k << bits) for k, h in enumerate(row)])
 
 
+def marked(cells: DataFrame, size: int) -> np.ndarray:
+    """``size`` bits, of which those in the column ``cell`` are set."""
+    place = F.col("cell").cast("long") + 1
+    packed = (cells.groupBy(F.bitmap_bucket_number(place).alias("bucket"))
+              .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")))
+    bits = np.zeros(size >> 3, np.uint8)
+    for bucket, part in packed.collect():
+        at = (bucket - 1) * len(part)
+        bits[at:at + len(part)] = np.frombuffer(part, np.uint8)
+    return bits
+
+
 def repeated_cells(docs: DataFrame, window: int, cell_bits: int) -> np.ndarray:
     """A bit for each cell of the sketch that counts two anchors or more."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,57 +93,63 @@ def repeated_cells(docs: DataFrame, window: int, cell_bits: int) -> np.ndarray:
             cells, n = np.unique(np.concatenate(found or [np.empty(0, np.int64)]), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(cells.astype(np.int32)), pa.array(n.astype(np.int32))], names=["cell", "n"])
 
-    place = F.col("cell").cast("long") + 1
-    full = (docs.select("text").mapInArrow(count, "cell int, n int").groupBy("cell").agg(F.sum("n").alias("n")).where("n > 1")
-            .groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")))
-    bits = np.zeros(ROWS << cell_bits >> 3, np.uint8)
-    for bucket, part in full.collect():
-        at = (bucket - 1) * len(part)
-        bits[at:at + len(part)] = np.frombuffer(part, np.uint8)
-    return bits
+    counted = docs.select("text").mapInArrow(count, "cell int, n int").groupBy("cell").agg(F.sum("n").alias("n"))
+    return marked(counted.where("n > 1"), ROWS << cell_bits)
 
 
-def repeated_ranges(docs: DataFrame, window: int, cell_bits: int) -> DataFrame:
-    """Per key and digest of :func:`identified` rows: ``ranges`` of words (first, length) in repeated windows."""
-    spark, bits = docs.sparkSession, repeated_cells(docs, window, cell_bits)
+def stretches_in(docs: DataFrame, window: int, cell_bits: int, bits: np.ndarray, with_windows: bool = False) -> DataFrame:
+    """The stretches whose anchor is in marked cells: with their places, or with the hashes of their windows."""
+    rows = len(bits) * 8 >> cell_bits
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = Powers()
         for batch in batches:
             for part in parts(batch, ["text"]):
                 s = Stretches(part["text"], window, powers)
-                cells = s.cells(cell_bits)
+                cells = s.cells(cell_bits)[:rows]
                 at = np.flatnonzero(((bits[cells >> 3] >> (cells & 7).astype(np.uint8)) & 1).all(axis=0))
                 if not len(at):
                     continue
-                first, size, owner = s.first[at], s.size[at], pa.array(s.owner[at])
-                ends = np.cumsum(size)
-                each = np.arange(ends[-1]) + np.repeat(first - (ends - size), size)
-                windows = pa.ListArray.from_arrays(
-                    pa.array(np.append(0, ends).astype(np.int32)), pa.array(s.hashes.of(each, window).view(np.int64)))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(s.anchor[at].view(np.int64)), pa.array(s.hashes.of(first, size + window - 1).view(np.int64)),
-                     part["key"].take(owner), part["digest"].take(owner),
-                     pa.array((first - s.bounds[s.owner[at]]).astype(np.int32)), pa.array(size.astype(np.int32)), windows],
-                    names=["anchor", "stretch", "key", "digest", "first", "size", "windows"])
-
-    path = new_work_path(spark, "passages")
-    (docs.mapInArrow(find, f"anchor long, stretch long, key {docs.schema['key'].dataType.simpleString()}, digest long, "
-                           "first int, size int, windows array<long>").write.parquet(f"{path}/found"))
-    found = spark.read.parquet(f"{path}/found")
-    one = [F.any_value(c).alias(c) for c in ("key", "digest", "first", "windows")]
-    found.groupBy("anchor", "stretch").agg(F.count("*").alias("times"), *one).write.parquet(f"{path}/distinct")
-    distinct = spark.read.parquet(f"{path}/distinct")
-
-    # A stretch that stands twice consists of repeated windows.
-    whole = (found.join(distinct.where("times > 1").select("anchor", "stretch"), ["anchor", "stretch"])
-             .select("key", "digest", "first", "size"))
-    windows = distinct.select("anchor", "times", "key", "digest", "first", F.posexplode("windows").alias("at", "hash"))
+                first, size, owner = s.first[at], s.size[at], s.owner[at]
+                columns = {"anchor": pa.array(s.anchor[at].view(np.int64)),
+                           "stretch": pa.array(s.hashes.of(first, size + window - 1).view(np.int64))}
+                if with_windows:
+                    offsets = np.append(0, np.cumsum(size)).astype(np.int32)
+                    hashes = s.hashes.of(ranges(first, size), window).view(np.int64)
+                    columns["windows"] = pa.ListArray.from_arrays(pa.array(offsets), pa.array(hashes))
+                else:
+                    columns |= {c: part[c].take(pa.array(owner)) for c in ("key", "digest")}
+                    columns |= {"first": pa.array((first - s.bounds[owner]).astype(np.int32)), "size": pa.array(size.astype(np.int32))}
+                yield pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
+
+    more = "windows array<long>" if with_windows else (
+        f"key {docs.schema['key'].dataType.simpleString()}, digest long, first int, size int")
+    return docs.mapInArrow(find, f"anchor long, stretch long, {more}")
+
+
+def repeated_ranges(docs: DataFrame, window: int, cell_bits: int) -> DataFrame:
+    """Per key and digest of :func:`identified` rows: ``ranges`` of words (first, length) in repeated windows."""
+    spark, path, stretch = docs.sparkSession, new_work_path(docs.sparkSession, "passages"), ["anchor", "stretch"]
+
+    def written(frame: DataFrame, name: str) -> DataFrame:
+        frame.write.parquet(f"{path}/{name}")
+        return spark.read.parquet(f"{path}/{name}")
+
+    places = written(stretches_in(docs, window, cell_bits, repeated_cells(docs, window, cell_bits)), "places")
+    counts = written(places.groupBy(*stretch).count(), "counts")
+    # A stretch that stands twice consists of repeated windows.  Others can only share windows
+    # with different stretches around the same anchor, so anchors with several are looked at closer.
+    several = counts.groupBy("anchor").count().where("count > 1")
+    bits = marked(several.select(F.shiftrightunsigned("anchor", 64 - cell_bits).alias("cell")), 1 << cell_bits)
+    distinct = written(stretches_in(docs, window, cell_bits, bits, with_windows=True).groupBy(*stretch)
+                       .agg(F.count("*").alias("times"), F.any_value("windows").alias("windows")), "distinct")
+    windows = distinct.select(*stretch, "times", F.posexplode("windows").alias("at", "hash"))
     repeated = windows.groupBy("anchor", "hash").agg(F.sum("times").alias("n")).where("n > 1").select("anchor", "hash")
-    single = (windows.where("times = 1").join(repeated, ["anchor", "hash"])
-              .select("key", "digest", (F.col("first") + F.col("at")).alias("first"), F.lit(1).alias("size")))
-    span = F.struct("first", (F.col("size") + window - 1).alias("length"))
-    return whole.union(single).groupBy("key", "digest").agg(F.collect_list(span).alias("ranges"))
+    single = windows.where("times = 1").join(repeated, ["anchor", "hash"]).select(*stretch, "at", F.lit(1).alias("only"))
+    whole = counts.where("count > 1").select(*stretch, F.lit(0).alias("at"), F.lit(None).cast("int").alias("only"))
+    span = F.struct((F.col("first") + F.col("at")).alias("first"), (F.coalesce("only", "size") + window - 1).alias("length"))
+    return (places.join(whole.union(single), stretch).select("key", "digest", span.alias("span"))
+            .groupBy("key", "digest").agg(F.collect_list("span").alias("ranges")))
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 35, key: str = "doc_id", text: str = "text",
