@@ -7,20 +7,15 @@ when it fell, so 5, 8, 6, 9 gives 5, 3, 0, 3.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def wide_increments(wide: DataFrame, days: list[str]) -> DataFrame:
-    """Replace each day column of a wide matrix by that day's increment.
-
-    Pure per-row arithmetic: no window, no shuffle, one codegen stage.
-    """
-    exprs = {days[0]: F.col(days[0])}
-    for prev, cur in zip(days, days[1:]):
-        exprs[cur] = F.greatest(F.col(cur) - F.col(prev), F.lit(0))
-    keep = [c for c in wide.columns if c not in exprs]
-    return wide.select(*keep, *[exprs[d].alias(d) for d in days])
+def series_increments(series: str | Column) -> Column:
+    """An array of running totals as an array of increments: no window, no shuffle."""
+    earlier = F.slice(series, F.lit(1), F.greatest(F.size(series) - 1, F.lit(0)))
+    later = F.slice(series, F.lit(2), F.size(series))
+    return F.concat(F.slice(series, 1, 1), F.zip_with(later, earlier, lambda now, before: F.greatest(now - before, F.lit(0))))
 
 
 def cumulative_to_daily(long: DataFrame, keys: list[str], date_col: str = "date",

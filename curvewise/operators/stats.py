@@ -10,6 +10,8 @@ more than any other.  The deviations are formed from exact integers:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,3 +62,22 @@ def period_stats(df: DataFrame, keys: list[str], value: str, truncate_mean: bool
                     F.col("_s").alias(f"total_{prefix}"),
                     stats["avg"].alias(f"avg_{prefix}"),
                     stats["std"].alias(f"std_{prefix}")))
+
+
+# Days added up together: more make wider rows, fewer make more of them.
+CHUNK_DAYS = 32
+
+
+def combine_series(rows: DataFrame, keys: list[str], combine: Callable[[Column], Column] = F.sum) -> DataFrame:
+    """Add up the arrays ``series`` of each key day by day, or combine them by another aggregate.
+
+    The result has one row per key and chunk of days: ``keys``, ``first`` (position of
+    the chunk's first day), ``series`` and ``n_rows``.  Chunks have a fixed number of days,
+    so the aggregate is as wide for years as for weeks, and it combines before the shuffle.
+    """
+    starts = F.sequence(F.lit(0), F.greatest(F.size("series") - 1, F.lit(0)), F.lit(CHUNK_DAYS))
+    pieces = F.transform(starts, lambda i: F.struct(i.alias("first"), F.slice("series", i + 1, F.lit(CHUNK_DAYS)).alias("piece")))
+    days = [f"_{i}" for i in range(CHUNK_DAYS)]
+    return (rows.select(*keys, F.inline(pieces)).groupBy(*keys, "first")
+            .agg(*[combine(F.get("piece", F.lit(i))).alias(c) for i, c in enumerate(days)], F.count(F.lit(1)).alias("n_rows"))
+            .select(*keys, "first", F.filter(F.array(*days), lambda v: v.isNotNull()).alias("series"), "n_rows"))

@@ -83,19 +83,18 @@ def diagnostics_from_sums(n="n", sx="sx", sy="sy", sxx="sxx", sxy="sxy", syy="sy
             "slope_se": slope_se, "intercept_se": intercept_se}
 
 
-def wide_fit_sums(days: list[str], with_syy: bool = False, x: list[int] | None = None) -> dict[str, Column]:
-    """Per-row sums of a wide series against ``x`` (positions 0, 1, ... unless given).
+def series_fit_sums(series: str | Column, x: str | Column, with_syy: bool = False) -> dict[str, Column]:
+    """Sums of a fit of each row's array ``series`` against the array ``x``, row by row with no shuffle."""
+    def total(values: str | Column) -> Column:
+        return F.aggregate(values, F.lit(0).cast("bigint"), lambda a, v: a + v)
 
-    Evaluated row by row with no shuffle; n, Σx and Σx² are constants.  The days
-    are summed as one array, so the expression is as deep for years as for weeks.
-    """
-    x = list(range(len(days))) if x is None else x
-    y = F.array(*[F.col(c).cast("bigint") for c in days])
-    zero = F.lit(0).cast("bigint")
-    out = {"n": F.lit(len(x)).cast("bigint"), "sx": F.lit(sum(x)).cast("bigint"),
-           "sy": F.aggregate(y, zero, lambda a, v: a + v), "sxx": F.lit(sum(i * i for i in x)).cast("bigint"),
-           "sxy": F.aggregate(F.zip_with(y, F.array(*[F.lit(i).cast("bigint") for i in x]), lambda v, i: v * i),
-                              zero, lambda a, v: a + v)}
+    out = {"n": F.size(series).cast("bigint"), "sx": total(x), "sy": total(series),
+           "sxx": total(F.transform(x, lambda v: v * v)), "sxy": total(F.zip_with(series, x, lambda v, w: v * w))}
     if with_syy:
-        out["syy"] = F.aggregate(y, _exact(F.lit(0)), lambda a, v: _exact(a + _exact(_exact(v) * _exact(v))))
+        out["syy"] = F.aggregate(series, _exact(F.lit(0)), lambda a, v: _exact(a + _exact(_exact(v) * _exact(v))))
     return out
+
+
+def positions(n: int) -> Column:
+    """The array 0, 1, ..., n - 1."""
+    return F.sequence(F.lit(0).cast("bigint"), F.lit(n - 1).cast("bigint")) if n else F.array().cast("array<bigint>")

@@ -2,8 +2,8 @@
 
 The lookup is joined by exact text: unmatched rows drop out and a key listed
 twice counts twice.  Where every row takes part, the rows are first summed
-per country on the wide form, so the join and everything after it see one
-row per country rather than one per place and day.
+per country in chunks of days, so the join and everything after it see a few
+rows per country rather than one per place and day.
 """
 
 from __future__ import annotations
@@ -15,11 +15,11 @@ from curvewise.functions.calendar import with_week
 from curvewise.functions.names import strip_commas
 from curvewise.operators.joins import join_small
 from curvewise.operators.ranking import top_n
-from curvewise.operators.stats import period_stats
-from curvewise.operators.trend import day_number, fit_sums, slope_from_sums, wide_fit_sums
-from curvewise.plans.matrix import PLACE_IDS, increments_wide, sum_days_by, top_order
+from curvewise.operators.stats import combine_series, period_stats
+from curvewise.operators.trend import day_number, fit_sums, positions, series_fit_sums, slope_from_sums
+from curvewise.plans.matrix import PLACE_IDS, increment_series, top_order
 from curvewise.sources.lookup import clean_continent_lookup, load_continent_lookup
-from curvewise.sources.place_matrix import day_columns, unpivot_days
+from curvewise.sources.place_matrix import day_dates, long_series
 
 WEEK_KEYS = ["continent", "week_year", "week"]
 STAT_COLUMNS = ["min_cases", "max_cases", "avg_cases", "std_cases"]
@@ -31,15 +31,12 @@ def continent_daily_new_cases(wide: DataFrame, lookup: DataFrame) -> DataFrame:
     Rows join the lookup by country with commas removed.  ``places`` counts
     the matched rows (lookup copies included) that day.
     """
-    days = day_columns(wide)
-    keyed = increments_wide(wide).withColumn("country", strip_commas("country"))
-    per_country = sum_days_by(keyed, "country", days, count_col="_rows")
-    joined = join_small(per_country, load_continent_lookup(lookup), "country")
-    long = unpivot_days(joined.select("continent", "_rows", *days), ["continent", "_rows"],
-                        "cases", days)
+    keyed = increment_series(wide).withColumn("country", strip_commas("country"))
+    joined = join_small(combine_series(keyed, ["country"]), load_continent_lookup(lookup), "country")
+    long = long_series(joined, ["continent", "n_rows"], "cases", day_dates(wide), F.col("first"))
     return (long.groupBy("continent", "date")
             .agg(F.sum("cases").cast("bigint").alias("cases"),
-                 F.sum("_rows").cast("bigint").alias("places")))
+                 F.sum("n_rows").cast("bigint").alias("places")))
 
 
 def continent_trend_slopes(wide: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -64,14 +61,14 @@ def top_rows_by_continent(wide: DataFrame, lookup: DataFrame, n: int = 100) -> D
     out.  Only the n kept rows are joined: that side is bounded by n and is
     broadcast.
     """
-    days = day_columns(wide)
-    sums = wide_fit_sums(days)
-    inc = increments_wide(wide).withColumn(
-        "slope", slope_from_sums(*[sums[c] for c in ("n", "sx", "sy", "sxx", "sxy")]))
-    best = top_n(inc, n, top_order())
+    dates = day_dates(wide)
+    inc = increment_series(wide).withColumn("x", positions(len(dates)))
+    sums = series_fit_sums("series", "x")
+    fitted = inc.select(*PLACE_IDS, "series", slope_from_sums(*[sums[c] for c in ("n", "sx", "sy", "sxx", "sxy")]).alias("slope"))
+    best = top_n(fitted, n, top_order())
     joined = load_continent_lookup(lookup).join(
-        F.broadcast(best.select(F.col("entity").alias("country"), *days)), "country")
-    long = unpivot_days(joined.select("continent", *days), ["continent"], "cases", days)
+        F.broadcast(best.select(F.col("entity").alias("country"), "series")), "country")
+    long = long_series(joined, ["continent"], "cases", dates)
     return long.groupBy("continent", "date").agg(F.sum("cases").cast("bigint").alias("cases"))
 
 
@@ -100,10 +97,9 @@ def approx_continent_weekly_quantiles(wide: DataFrame, lookup: DataFrame,
     continent holding most rows is summarised map-side like any other.  With
     the default accuracy the rank error is at most n/10 000.
     """
-    days = day_columns(wide)
-    keyed = increments_wide(wide).withColumn("country", strip_commas("country"))
+    keyed = increment_series(wide).withColumn("country", strip_commas("country"))
     joined = join_small(keyed, load_continent_lookup(lookup), "country")
-    long = unpivot_days(joined.select("continent", *days), ["continent"], "cases", days)
+    long = long_series(joined, ["continent"], "cases", day_dates(wide))
     q = F.percentile_approx("cases", [0.5, 0.9], accuracy)
     return (with_week(long).groupBy(*WEEK_KEYS)
             .agg(F.count(F.lit(1)).alias("n_values"), q.alias("_q"))

@@ -17,17 +17,19 @@ from pyspark.sql import functions as F
 
 from curvewise.functions.calendar import saturday_on_or_after, with_week
 from curvewise.functions.names import entity_name
-from curvewise.operators.increments import cumulative_to_daily, wide_increments
+from curvewise.operators.increments import cumulative_to_daily
 from curvewise.operators.joins import join_small, null_safe_keys
 from curvewise.operators.ranking import top_n
-from curvewise.operators.trend import day_number, diagnostics_from_sums, fit_sums, slope_from_sums, wide_fit_sums
+from curvewise.operators.stats import combine_series
+from curvewise.operators.trend import day_number, diagnostics_from_sums, fit_sums, slope_from_sums
 from curvewise.plans.clusters import ITERATIONS, K, monthly_trend_clusters_lloyd
 from curvewise.plans.continents import weekly_stats
 from curvewise.plans.matrix import monthly_slopes
 from curvewise.session import ensure_checkpoint_dir
 from curvewise.sources.count_feed import feed_clean_records
 from curvewise.sources.lookup import load_continent_lookup
-from curvewise.sources.place_matrix import day_columns, day_dates, unpivot_days, valid_place_rows
+from curvewise.sources.place_matrix import day_columns, day_dates, long_series
+from curvewise.sources.place_matrix import place_series as matrix_series
 
 PLACE = ["province", "country"]
 # The report days that the feed covers.
@@ -99,14 +101,9 @@ def approx_reporting_places(feed: DataFrame, rsd: float = 0.01) -> DataFrame:
 def matrix_place_days(wide: DataFrame, dates: tuple | None = None) -> DataFrame:
     """Greatest matrix value per place and day, optionally only for days in
     ``dates`` = (first, last)."""
-    days = day_columns(wide)
-    if dates is not None:
-        days = [c for c, d in zip(days, day_dates(wide)) if dates[0] <= d <= dates[1]]
-    rows = valid_place_rows(wide).select(*PLACE, *days)
-    if not days:
-        return rows.limit(0).withColumns({"date": F.lit(None).cast("date"), "cumulative": F.lit(None).cast("bigint")})
-    per_place = rows.groupBy(*PLACE).agg(*[F.max(c).alias(c) for c in days])
-    return unpivot_days(per_place, PLACE, "cumulative", days)
+    days = [(c, d) for c, d in zip(day_columns(wide), day_dates(wide)) if dates is None or dates[0] <= d <= dates[1]]
+    rows = matrix_series(wide, [c for c, _ in days])
+    return long_series(combine_series(rows, PLACE, F.max), PLACE, "cumulative", [d for _, d in days], F.col("first"))
 
 
 def merge_values(matrix: DataFrame, latest: DataFrame) -> DataFrame:
@@ -149,7 +146,7 @@ def feed_gap_report(wide: DataFrame, feed: DataFrame, first: dt.date = FIRST_REP
                     last: dt.date = LAST_REPORT_DAY) -> DataFrame:
     """Per matrix place: feed report days, days missing from ``first`` to ``last``,
     last day reported and whether it never reported."""
-    places = valid_place_rows(wide).select(*PLACE).distinct()
+    places = matrix_series(wide).select(*PLACE).distinct()
     reports = (feed_clean_records(feed).select(*PLACE, "date").distinct().groupBy(*PLACE)
                .agg(F.count(F.lit(1)).alias("_days"), F.max("date").alias("last_reported")))
     joined = places.join(reports, null_safe_keys(places, reports, PLACE), "left")
@@ -255,14 +252,13 @@ def place_outbreak_peaks(wide: DataFrame, feed: DataFrame, end: dt.date = LAST_R
 def place_trend_forecast_weekly(wide: DataFrame, feed: DataFrame, end: dt.date = LAST_REPORT_DAY) -> DataFrame:
     """Per matrix place and week after the matrix, up to ``end``: the new cases that its
     fitted line foretold, and those that the feed then reported."""
-    days, last = day_columns(wide), day_dates(wide)[-1]
-    per_place = valid_place_rows(wide).groupBy(*PLACE).agg(*[F.max(c).alias(c) for c in days])
+    first, last = day_dates(wide)[0], day_dates(wide)[-1]
     line = diagnostics_from_sums(syy=F.lit(0))
-    fits = (wide_increments(per_place, days)
-            .select(*PLACE, *[c.alias(name) for name, c in wide_fit_sums(days).items()])
+    fits = (cumulative_to_daily(matrix_place_days(wide), PLACE, out_col="increment").groupBy(*PLACE)
+            .agg(*fit_sums(F.datediff("date", F.lit(first)), F.col("increment")))
             .select(*PLACE, line["slope"].alias("slope"), line["intercept"].alias("intercept")))
     ahead = F.explode(F.sequence(F.lit(last + dt.timedelta(days=1)), F.lit(end)))
-    position = F.datediff("date", F.lit(last)) + len(days) - 1
+    position = F.datediff("date", F.lit(first))
     foretold = (fits.withColumn("date", ahead)
                 .select(*PLACE, "date", (F.col("slope") * position + F.col("intercept")).alias("fitted"),
                         F.lit(None).cast("bigint").alias("increment")))

@@ -1,10 +1,9 @@
 """Analyses of the wide matrix of cumulative cases per place.
 
-Per-row work (increments, whole-series fits, forecasts) is computed on the
-wide rows themselves: one narrow stage, no shuffle.  Work that merges rows
-(per name, per country, per continent) first aggregates the wide rows by
-their key -- one compact row of day sums per key per map task -- and only
-then turns the days into long rows.
+A row's days are one array.  Per-row work (increments, whole-series fits,
+forecasts) is computed on it: one narrow stage, no shuffle.  Work that merges
+rows (per name, per country, per continent) first adds up the arrays by key, in
+chunks of days, before the shuffle and after it, and only then makes long rows.
 """
 
 from __future__ import annotations
@@ -15,20 +14,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curvewise.functions.calendar import with_month, with_week
-from curvewise.operators.increments import wide_increments
+from curvewise.operators.increments import series_increments
 from curvewise.operators.ranking import top_n, top_n_per_group
-from curvewise.operators.stats import period_stats
+from curvewise.operators.stats import combine_series, period_stats
 from curvewise.operators.trend import (
-    day_number, diagnostics_from_sums, fit_sums, slope_from_sums, wide_fit_sums)
-from curvewise.sources.place_matrix import day_columns, day_dates, unpivot_days, valid_place_rows
+    day_number, diagnostics_from_sums, fit_sums, positions, series_fit_sums, slope_from_sums)
+from curvewise.sources.place_matrix import day_dates, long_series, place_series
 
 PLACE_IDS = ["province", "country", "entity"]
 MONTH_KEYS = ["year", "month", "entity"]
 
 
-def increments_wide(wide: DataFrame) -> DataFrame:
-    """Usable matrix rows with each day column turned into that day's increment."""
-    return wide_increments(valid_place_rows(wide), day_columns(wide))
+def increment_series(wide: DataFrame) -> DataFrame:
+    """Usable matrix rows with their ``series`` of daily new cases."""
+    return place_series(wide).withColumn("series", series_increments("series"))
 
 
 def place_daily_increments(wide: DataFrame) -> DataFrame:
@@ -37,40 +36,36 @@ def place_daily_increments(wide: DataFrame) -> DataFrame:
     Every row is its own series, a repeated row included; the first day keeps
     its value and falls clamp at zero.
     """
-    return unpivot_days(increments_wide(wide), PLACE_IDS, "increment", day_columns(wide))
+    return long_series(increment_series(wide), PLACE_IDS, "increment", day_dates(wide))
 
 
-def sum_days_by(wide_inc: DataFrame, key: str, days: list[str],
-                count_col: str | None = None) -> DataFrame:
-    """Add up wide rows per ``key`` day by day (map-side combined)."""
-    aggs = [F.sum(F.col(d)).alias(d) for d in days]
-    if count_col:
-        aggs.append(F.count(F.lit(1)).alias(count_col))
-    return wide_inc.groupBy(key).agg(*aggs)
+def summed_days(wide: DataFrame, key: str) -> DataFrame:
+    """Daily new cases (``cases``) per ``key`` and date, over all usable rows."""
+    return long_series(combine_series(increment_series(wide), [key]), [key], "cases", day_dates(wide), F.col("first"))
 
 
 def entity_daily_increments(wide: DataFrame) -> DataFrame:
     """Daily new cases per place name, rows sharing a name merged, first axis day left out."""
-    days = day_columns(wide)
-    merged = sum_days_by(increments_wide(wide), "entity", days[1:])
-    return unpivot_days(merged, ["entity"], "cases", days[1:])
+    return summed_days(wide, "entity").where(F.col("date") != F.lit(day_dates(wide)[0]))
+
+
+def series_sums(rows: DataFrame, ids: list[str], n_days: int, with_syy: bool = False) -> DataFrame:
+    """The sums of a fit of each row's series against day positions, beside ``ids``."""
+    with_x = rows.withColumn("x", positions(n_days))
+    return with_x.select(*ids, *[c.alias(name) for name, c in series_fit_sums("series", "x", with_syy).items()])
 
 
 def place_trend_slopes(wide: DataFrame) -> DataFrame:
     """Whole-series slope of each usable row's increments against day position."""
-    sums = wide_fit_sums(day_columns(wide))
-    return increments_wide(wide).select(
-        *PLACE_IDS, slope_from_sums(*[sums[c] for c in ("n", "sx", "sy", "sxx", "sxy")]).alias("slope"))
+    return (series_sums(increment_series(wide), PLACE_IDS, len(day_dates(wide)))
+            .select(*PLACE_IDS, slope_from_sums().alias("slope")))
 
 
 def place_trend_diagnostics(wide: DataFrame) -> DataFrame:
     """Full straight-line fit per usable row: slope, intercept, R², standard errors."""
-    sums = wide_fit_sums(day_columns(wide), with_syy=True)
     diag = diagnostics_from_sums()
-    fitted = increments_wide(wide).select(*PLACE_IDS, *[c.alias(name) for name, c in sums.items()])
-    return fitted.select(*PLACE_IDS, *[diag[c].alias(c) for c in
-                                                      ("slope", "intercept", "r2", "slope_se",
-                                                       "intercept_se")])
+    return (series_sums(increment_series(wide), PLACE_IDS, len(day_dates(wide)), with_syy=True)
+            .select(*PLACE_IDS, *[diag[c].alias(c) for c in ("slope", "intercept", "r2", "slope_se", "intercept_se")]))
 
 
 def place_trend_equations(wide: DataFrame) -> DataFrame:
@@ -82,14 +77,11 @@ def place_trend_equations(wide: DataFrame) -> DataFrame:
 
 def place_trend_forecast(wide: DataFrame, horizon: int = 7) -> DataFrame:
     """Each row's fitted line extended over the ``horizon`` days after the matrix."""
-    days = day_columns(wide)
-    n = len(days)
-    last = day_dates(wide)[-1]
-    sums = wide_fit_sums(days)
+    dates = day_dates(wide)
+    n, last = len(dates), dates[-1]
     diag = diagnostics_from_sums(syy=F.lit(0))
-    fitted = increments_wide(wide).select(*PLACE_IDS, *[c.alias(name) for name, c in sums.items()])
-    fits = fitted.select(*PLACE_IDS, diag["slope"].alias("slope"),
-                                        diag["intercept"].alias("intercept"))
+    fits = (series_sums(increment_series(wide), PLACE_IDS, n)
+            .select(*PLACE_IDS, diag["slope"].alias("slope"), diag["intercept"].alias("intercept")))
     steps = F.array(*[F.struct(F.lit(n + i).alias("x"),
                                F.lit(last + dt.timedelta(days=i + 1)).alias("date"))
                       for i in range(horizon)])
@@ -125,16 +117,19 @@ def entity_monthly_slopes(wide: DataFrame) -> DataFrame:
     The sums of a fit are linear in the values and all rows share one axis, so
     each row forms its own per month and the shuffle adds up two numbers a month.
     """
-    months: dict[tuple[int, int], list[tuple[str, int]]] = {}
-    for c, date in list(zip(day_columns(wide), day_dates(wide)))[1:]:
-        months.setdefault((date.year, date.month), []).append((c, date.day))
-    fits = []
-    for (year, month), days in months.items():
-        sums = wide_fit_sums([c for c, _ in days], x=[d for _, d in days])
-        fits.append(F.struct(F.lit(year).alias("year"), F.lit(month).alias("month"),
-                             *[c.alias(name) for name, c in sums.items()]))
+    months: dict[tuple[int, int], list[tuple[int, int]]] = {}
+    for i, date in list(enumerate(day_dates(wide)))[1:]:
+        months.setdefault((date.year, date.month), []).append((i, date.day))
+    axis = F.expr("array(" + ", ".join(
+        f"named_struct('year', {year}, 'month', {month}, 'first', {days[0][0] + 1}, 'x', array({', '.join(f'{d}L' for _, d in days)}))"
+        for (year, month), days in months.items()) + ")")
+    pieces = F.transform(axis, lambda m: F.struct(
+        m["year"].alias("year"), m["month"].alias("month"), m["x"].alias("x"),
+        F.slice("series", m["first"], F.size(m["x"])).alias("series")))
     keys = ["year", "month", "entity"]
-    return (increments_wide(wide).select("entity", F.inline(F.array(*fits))).groupBy(*keys)
+    fits = increment_series(wide).select("entity", F.inline(pieces)).select(
+        *keys, *[c.alias(name) for name, c in series_fit_sums("series", "x").items()])
+    return (fits.groupBy(*keys)
             .agg(*[F.max(c).alias(c) for c in ("n", "sx", "sxx")], *[F.sum(c).alias(c) for c in ("sy", "sxy")])
             .select(*keys, F.col("n").cast("int").alias("n_days"), slope_from_sums().alias("slope")))
 
@@ -153,16 +148,13 @@ def monthly_top_trending(wide: DataFrame, n: int = 50) -> DataFrame:
 def country_trend_ranking(wide: DataFrame) -> DataFrame:
     """Every country ranked by the slope of its total daily new cases.
 
-    Rows are summed per country on the wide form (one row per country per map
-    task), then fitted row by row.  The final numbering sees one row per
-    country, a table bounded by geography, so a single ordered window is fine.
+    Each row is fitted by itself and the sums are added up per country.  The final
+    numbering sees one row per country, a table bounded by geography, so a single
+    ordered window is fine.
     """
-    days = day_columns(wide)
-    per_country = sum_days_by(increments_wide(wide), "country", days)
-    sums = wide_fit_sums(days)
-    fitted = per_country.select(
-        "country", sums["sy"].alias("total_cases"),
-        slope_from_sums(*[sums[c] for c in ("n", "sx", "sy", "sxx", "sxy")]).alias("slope"))
+    fitted = (series_sums(increment_series(wide), ["country"], len(day_dates(wide))).groupBy("country")
+              .agg(*[F.max(c).alias(c) for c in ("n", "sx", "sxx")], *[F.sum(c).alias(c) for c in ("sy", "sxy")])
+              .select("country", F.col("sy").alias("total_cases"), slope_from_sums().alias("slope")))
     w = Window.orderBy(F.col("slope").desc_nulls_last(), F.col("country").asc())
     return fitted.withColumn("rank", F.row_number().over(w).cast("int"))
 
@@ -174,17 +166,10 @@ def entity_monthly_case_stats(wide: DataFrame) -> DataFrame:
                         "avg_cases", "std_cases")
 
 
-def country_daily_increments(wide: DataFrame) -> DataFrame:
-    """Daily new cases per country (exact text), all usable rows."""
-    days = day_columns(wide)
-    per_country = sum_days_by(increments_wide(wide), "country", days)
-    return unpivot_days(per_country, ["country"], "cases", days)
-
-
 def country_weekly_case_stats(wide: DataFrame) -> DataFrame:
     """Per country and Sunday week: statistics of the country's daily new cases."""
     keys = ["country", "week_year", "week"]
-    stats = period_stats(with_week(country_daily_increments(wide)), keys, "cases")
+    stats = period_stats(with_week(summed_days(wide, "country")), keys, "cases")
     return stats.select(*keys, "n_days", "min_cases", "max_cases", "total_cases",
                         "avg_cases", "std_cases")
 

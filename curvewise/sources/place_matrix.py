@@ -1,9 +1,9 @@
 """The wide matrix of cumulative cases: one row per place, one column per day.
 
-Columns from the fifth on are days named ``day_yyyy_MM_dd``.  The matrix is
-kept wide for as long as possible: per-row work (increments, trends) is plain
-column arithmetic on one row, so it needs no shuffle at all.  It is turned
-into long ``(series, date, value)`` rows only where a job groups across rows.
+Columns from the fifth on are days named ``day_yyyy_MM_dd``.  Right after the scan a
+row's days become one array, so that the plan of a job has the same size for weeks and
+for years.  Per-row work (increments, trends) needs no shuffle at all; rows become
+long ``(series, date, value)`` rows only where a job wants them so.
 """
 
 from __future__ import annotations
@@ -44,16 +44,23 @@ def classify_place_rows(wide: DataFrame) -> DataFrame:
     return wide.withColumns({"null_days": null_days.cast("int"), "reason": reason})
 
 
-def valid_place_rows(wide: DataFrame) -> DataFrame:
-    """Usable matrix rows, still wide, with ``entity`` added after country.
+def place_series(wide: DataFrame, days: list[str] | None = None) -> DataFrame:
+    """Usable matrix rows as ``province, country, entity, series``, the totals of ``days`` (default: all) in order.
 
-    Only the id and day columns are kept, so the scan reads nothing else.
+    A row with a blank day anywhere in the matrix isn't usable, whichever days are asked for.
     """
-    days = day_columns(wide)
+    every = day_columns(wide)
     header = (F.col("province").eqNullSafe(F.lit("province"))
               & F.col("country").eqNullSafe(F.lit("country")))
-    return (wide.filter(~header & F.col("country").isNotNull()).na.drop(subset=days)
-            .select("province", "country", entity_name().alias("entity"), *days))
+    # As SQL text, since thousands of column objects would take seconds to build.
+    series = F.expr("array(" + ", ".join(f"`{c}`" for c in every) + ")").cast("array<bigint>")
+    rows = wide.filter(~header & F.col("country").isNotNull()).select(
+        "province", "country", entity_name().alias("entity"), series.alias("series"))
+    rows = rows.filter(~F.exists("series", lambda v: v.isNull()))
+    if days is None or days == every:
+        return rows
+    first = every.index(days[0]) if days else 0
+    return rows.withColumn("series", F.slice("series", first + 1, len(days)))
 
 
 def place_matrix_rejects(wide: DataFrame) -> DataFrame:
@@ -62,23 +69,13 @@ def place_matrix_rejects(wide: DataFrame) -> DataFrame:
             .select("province", "country", "reason", "null_days"))
 
 
-def unpivot_days(wide: DataFrame, ids: list[str], value_name: str,
-                 days: list[str] | None = None) -> DataFrame:
-    """Wide day columns to one ``(ids..., date, value_name)`` row per day.
-
-    Columns are first renamed to their ISO date text so the label casts
-    straight to DATE.  Spark plans this as a single Expand: no shuffle.
-    """
-    days = days if days is not None else [c for c in wide.columns if c.startswith("day_")]
-    renamed = wide.select(*ids, *[F.col(c).alias(day_column_date(c).isoformat()) for c in days])
-    labels = [day_column_date(c).isoformat() for c in days]
-    long = renamed.unpivot(ids, labels, "day_label", value_name)
-    return long.select(*ids, F.col("day_label").cast("date").alias("date"),
-                       F.col(value_name).cast("bigint").alias(value_name))
+def long_series(rows: DataFrame, ids: list[str], value_name: str, dates: list[dt.date], first: int | Column = 0) -> DataFrame:
+    """One ``(ids..., date, value_name)`` row per entry of ``series``, which starts at position ``first`` of ``dates``."""
+    days = F.expr("array(" + ", ".join(f"DATE'{d}'" for d in dates) + ")").cast("array<date>")
+    return (rows.select(*ids, (F.lit(first) if isinstance(first, int) else first).alias("_first"), F.posexplode("series").alias("_day", value_name))
+            .select(*ids, F.get(days, F.col("_first") + F.col("_day")).alias("date"), value_name))
 
 
 def load_place_matrix(wide: DataFrame) -> DataFrame:
     """Usable rows as long ``(province, country, entity, date, cumulative)``."""
-    valid = valid_place_rows(wide)
-    return unpivot_days(valid, ["province", "country", "entity"], "cumulative",
-                        day_columns(wide))
+    return long_series(place_series(wide), ["province", "country", "entity"], "cumulative", day_dates(wide))

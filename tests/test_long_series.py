@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from curvewise import jobs
 from curvewise.functions.calendar import parse_report_time
-from curvewise.plans import feed, matrix
+from curvewise.plans import continents, feed, matrix
 from curvewise.sinks.keyvalue import TableKeyValueStore
 from curvewise.sources import read_table
 from curvewise.sources.place_matrix import load_place_matrix
@@ -19,20 +19,51 @@ from curvewise.sources.place_matrix import load_place_matrix
 FOLDER = "sf0.001"
 
 
-def test_matrix_of_1200_days(spark):
+def matrix_of(spark, n_days, n_rows=20):
+    """A matrix whose places grow by a square law and fall back once; names repeat."""
     first = dt.date(2020, 1, 22)
-    days = [first + dt.timedelta(days=i) for i in range(1200)]
-    rows = [(f"p{r}", "c", 1.0, 1.0, *[(i * i * (r + 1)) // 7 for i in range(1200)]) for r in range(4)]
+    days = [first + dt.timedelta(days=i) for i in range(n_days)]
+    rows = [(f"p{r % 15}" if r % 4 else None, f"c{r % 3}", 1.0, 1.0,
+             *[(i * i * (r + 1)) // 7 - (500 * r if i == 40 else 0) for i in range(n_days)]) for r in range(n_rows)]
     schema = "province string, country string, lat double, lng double, " + ", ".join(f"day_{d:%Y_%m_%d} long" for d in days)
-    wide = spark.createDataFrame(rows, schema)
-    assert load_place_matrix(wide).count() == 4800
-    assert matrix.entity_monthly_slopes(wide).count() == 4 * len({(d.year, d.month) for d in days[1:]})
-    found = {r.province: r.slope for r in matrix.place_trend_slopes(wide).collect()}
-    for row in rows:
-        y = [row[4]] + [b - a for a, b in zip(row[4:], row[5:])]
-        mx, my = 599.5, sum(y) / 1200
-        slope = sum((i - mx) * (v - my) for i, v in enumerate(y)) / sum((i - mx) ** 2 for i in range(1200))
-        assert found[row[0]] == pytest.approx(slope)
+    return spark.createDataFrame(rows, schema), days, rows
+
+
+def test_matrix_of_1200_days(spark):
+    """Every job on the matrix over more than three years, against plain Python."""
+    wide, days, rows = matrix_of(spark, 1200)
+    new = [[row[4]] + [max(0, b - a) for a, b in zip(row[4:], row[5:])] for row in rows]
+    assert load_place_matrix(wide).count() == 20 * 1200
+
+    def slope(y):
+        mx, my = (len(y) - 1) / 2, sum(y) / len(y)
+        return sum((i - mx) * (v - my) for i, v in enumerate(y)) / sum((i - mx) ** 2 for i in range(len(y)))
+
+    def total(key):
+        sums = collections.defaultdict(lambda: [0] * 1200)
+        for row, series in zip(rows, new):
+            sums[key(row)] = [a + b for a, b in zip(sums[key(row)], series)]
+        return sums
+
+    entities, countries = total(lambda r: r[0] or r[1]), total(lambda r: r[1])
+    daily = {(r.entity, r.date): r.cases for r in matrix.entity_daily_increments(wide).collect()}
+    assert daily == {(e, d): v for e, y in entities.items() for d, v in list(zip(days, y))[1:]}
+    found = sorted(r.slope for r in matrix.place_trend_slopes(wide).collect())
+    assert found == pytest.approx(sorted(map(slope, new)))
+    assert sorted(r.slope for r in matrix.place_trend_diagnostics(wide).collect()) == pytest.approx(found)
+    assert matrix.place_trend_forecast(wide).count() == 20 * 7
+    ranking = {r.country: (r.total_cases, r.slope) for r in matrix.country_trend_ranking(wide).collect()}
+    assert {c: (sum(y), pytest.approx(slope(y))) for c, y in countries.items()} == ranking
+    months = {(r.year, r.month, r.entity): (r.n_days, r.slope) for r in matrix.entity_monthly_slopes(wide).collect()}
+    assert len(months) == len(entities) * len({(d.year, d.month) for d in days[1:]})
+    for (year, month, entity), result in months.items():
+        y = [v for d, v in list(zip(days, entities[entity]))[1:] if (d.year, d.month) == (year, month)]
+        assert result == (len(y), pytest.approx(slope(y)))
+    lookup = spark.createDataFrame([("c0", "Asia"), ("c1", "Europe"), ("c1", "Europe")], "country string, continent string")
+    found = {(r.continent, r.date): (r.cases, r.places) for r in continents.continent_daily_new_cases(wide, lookup).collect()}
+    places = collections.Counter(r[1] for r in rows)
+    assert found == {(name, d): (times * v, times * places[c]) for c, name, times in (("c0", "Asia", 1), ("c1", "Europe", 2))
+                     for d, v in zip(days, countries[c])}
 
 
 def one_month(table, month):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from curvewise.functions.calendar import parse_mdy, parse_report_time, with_week
 from curvewise.functions.render import java_double_text
-from curvewise.operators.increments import cumulative_to_daily, wide_increments
+from curvewise.operators.increments import cumulative_to_daily, series_increments
 from curvewise.operators.kmeans import lloyd
 from curvewise.operators.trend import diagnostics_from_sums, fit_sums
 from curvewise.plans import continents, matrix, reports
@@ -81,8 +81,8 @@ def test_increments_clamp_and_measure_from_raw_previous(spark):
                                  "k string, date date, cumulative bigint")
     got = [r.increment for r in cumulative_to_daily(long, ["k"]).orderBy("date").collect()]
     assert got == [5, 3, 0, 3]
-    wide = spark.createDataFrame([(5, 8, 6, 9)], "a bigint, b bigint, c bigint, d bigint")
-    assert list(wide_increments(wide, ["a", "b", "c", "d"]).first()) == [5, 3, 0, 3]
+    series = spark.createDataFrame([([5, 8, 6, 9],), ([7],), ([],)], "series array<bigint>")
+    assert [r[0] for r in series.select(series_increments("series")).collect()] == [[5, 3, 0, 3], [7], []]
 
 
 def test_trend_fit_examples(spark):

@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from compare import compare
 from conftest import data_dir
@@ -75,14 +76,50 @@ def test_upserts_leave_other_parts_of_a_database_alone(spark, scratch_dir):
     store = TableKeyValueStore(spark, scratch_dir + "/store")
     schema = "db int, key string, value string, ord bigint"
     store.upsert(spark.createDataFrame([(1, f"k{i}", "old", 1) for i in range(200)], schema))
-    files = lambda: {os.path.join(d, f) for d, _, names in os.walk(store.root) for f in names if f.endswith(".parquet")}
+    files = lambda: {os.path.join(d, f) for d, _, names in os.walk(f"{store.root}/data") for f in names if f.endswith(".parquet")}
     before = files()
     store.upsert(spark.createDataFrame([(1, "k7", "new", 1)], schema))
-    assert len(before - files()) == 1
+    assert before <= files() and len(files() - before) == 1
     found = {r.key: r.value for r in store.read().collect()}
     assert len(found) == 200 and [k for k, v in found.items() if v == "new"] == ["k7"]
 
 
+def test_a_write_that_fails_at_any_moment_leaves_the_last_version(spark, scratch_dir, monkeypatch):
+    """The n-th step of each write breaks, before or after its files appear; then the write is repeated."""
+    schema, parquet = "db int, key string, value string, ord bigint", DataFrameWriter.parquet
+    store, expected = TableKeyValueStore(spark, f"{scratch_dir}/store"), {}
+    for number, (step, written) in enumerate([(1, False), (1, True), (2, False), (1, True), (2, False), (1, False)]):
+        records = [(1 + k % 2, f"k{k}", f"v{number}", 1) for k in range(number, number + 20)]
+        calls = []
+
+        def fail(writer, path, *args, **more):
+            calls.append(path)
+            if len(calls) != step:
+                return parquet(writer, path, *args, **more)
+            if written:
+                parquet(writer, path, *args, **more)
+            raise ConnectionError("storage lost")
+
+        monkeypatch.setattr(DataFrameWriter, "parquet", fail)
+        with pytest.raises(ConnectionError):
+            store.upsert(spark.createDataFrame(records, schema))
+        monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+        assert {(r.db, r.key): r.value for r in store.read().collect()} == expected
+        store.upsert(spark.createDataFrame(records, schema))
+        expected |= {(db, key): value for db, key, value, _ in records}
+        assert {(r.db, r.key): r.value for r in store.read().collect()} == expected
+
+
+def test_replaced_databases_hold_nothing_else(spark, scratch_dir):
+    schema = "db int, key string, value string, ord bigint"
+    store = TableKeyValueStore(spark, f"{scratch_dir}/store")
+    store.upsert(spark.createDataFrame([(db, f"k{k}", "old", 1) for db in (1, 2) for k in range(30)], schema))
+    for keys in (range(5, 8), range(6, 40), range(0)):
+        store.replace(spark.createDataFrame([(2, f"k{k}", "new", 1) for k in keys], schema), [2])
+        found = {(r.db, r.key): r.value for r in store.read().collect()}
+        assert found == {(1, f"k{k}"): "old" for k in range(30)} | {(2, f"k{k}"): "new" for k in keys}
+
+
 def test_streams_take_up_where_they_stopped(spark, scratch_dir):
     folder = str(data_dir() / "sf0.001")
     first = jobs.stream_feed_to_table(spark, folder, scratch_dir).count()
