@@ -1,7 +1,8 @@
 """Dropping the lines that a site repeats on many of its pages.
 
 For each host, the pages that contain a line are divided by the pages of the
-host.  Lines above a ratio are boilerplate and are taken out.
+host.  Lines above a ratio are boilerplate and are taken out.  On a small site few
+pages say little about that share, so its lower confidence bound has to be above.
 """
 
 from __future__ import annotations
@@ -16,8 +17,15 @@ def line_hash(line: Column) -> Column:
     return F.xxhash64(line)
 
 
-def boilerplate(docs: DataFrame, host: str = "source", text: str = "text", ratio: float = 0.1) -> DataFrame:
-    """Per host, the hashes of lines that several pages have, and over ``ratio`` of all its pages.
+def lower_bound(count: Column, total: Column, deviations: float) -> Column:
+    """The least share that fits ``count`` of ``total``, within so many standard deviations (Wilson's interval)."""
+    share, z = count / total, deviations**2 / total
+    return (share + z / 2 - F.sqrt(z * (share * (1 - share) + z / 4))) / (1 + z)
+
+
+def boilerplate(docs: DataFrame, host: str = "source", text: str = "text", ratio: float = 0.1,
+                least_pages: int = 3, deviations: float = 1.64) -> DataFrame:
+    """Per host, the hashes of lines on ``least_pages`` or more, and surely over ``ratio`` of all its pages.
 
     Pages of equal text count once, so that many copies of a page don't turn
     its lines into boilerplate.  A host has at most (lines per page / ratio)
@@ -34,20 +42,26 @@ def boilerplate(docs: DataFrame, host: str = "source", text: str = "text", ratio
     totals = found.where(F.col("line").isNull()).select(F.col("host").alias("site"), F.col("count").alias("pages"))
     return (found.where(F.col("line").isNotNull() & (F.col("count") > 1))
             .join(totals, F.col("host").eqNullSafe(F.col("site")))
-            .where(F.col("count") > ratio * F.col("pages"))
+            .where(lower_bound(F.col("count"), F.col("pages"), deviations) > ratio)
             .groupBy("host").agg(F.collect_list("line").alias("repeated")))
 
 
-def drop_site_lines(docs: DataFrame, host: str = "source", text: str = "text", ratio: float = 0.1) -> DataFrame:
+def drop_site_lines(docs: DataFrame, host: str = "source", text: str = "text", ratio: float = 0.1,
+                    least_pages: int = 3, deviations: float = 1.64) -> DataFrame:
     """``docs`` with boilerplate lines taken out of ``text``, and ``n_dropped`` lines.
 
+    A line is boilerplate if ``least_pages`` or more of its host have it, and if their share of
+    the host's pages is above ``ratio`` even at its lower bound, ``deviations`` standard
+    deviations down.  So two editions of an article keep what they share.  Three or more
+    on a site of a few pages can't be told from pages with a common menu, and lose it.
+
     A page that has no other lines is a repeated page, not one with boilerplate
     around its text; it stays whole, for removal of duplicates to judge.  Blank lines stay.  Rows with a null host are the
     pages of one host; null and empty texts stay as they are.  Repeated rows
     and further columns stay.
     """
     path = new_work_path(docs.sparkSession, "site-lines")
-    boilerplate(docs, host, text, ratio).write.parquet(path)
+    boilerplate(docs, host, text, ratio, least_pages, deviations).write.parquet(path)
     # Read from files, the table has a known size, by which Spark picks the join.
     repeated = docs.sparkSession.read.parquet(path).select(
         F.col("host").alias("__site"), F.col("repeated").alias("__repeated"))

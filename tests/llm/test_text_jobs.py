@@ -233,6 +233,31 @@ def test_near_copies_meet_through_their_original(spark):
     assert apart <= 6 and all(found[i]["class"] == i for i in range(301, len(found)))
 
 
+def plain_similarity(a, b):
+    """Jaccard similarity of the five-word shingles of two texts, counted as often as they occur."""
+    sets = [collections.Counter(tuple(t.split()[i:i + 5]) for i in range(len(t.split()) - 4)) for t in (a, b)]
+    return (sets[0] & sets[1]).total() / (sets[0] | sets[1]).total()
+
+
+@pytest.mark.parametrize("exhaustive", [False, True])
+def test_near_copies_find_nine_of_ten_pairs_of_brute_force(spark, exhaustive):
+    """Texts around a shared passage, some of them edited copies of one another."""
+    rng, texts = random.Random(8), []
+    passage = prose(1, 60)
+    for group in range(40):
+        original = prose(100 + group, 80) + passage
+        for _ in range(rng.randint(1, 6)):
+            words = list(original)
+            for _ in range(rng.randint(0, 3)):
+                words[rng.randrange(80)] = "edited" + str(rng.random())
+            texts.append(" ".join(words))
+    found = {i: r["class"] for i, r in rows(near_copy_classes(frame(spark, texts), exhaustive=exhaustive)).items()}
+    pairs = {(a, b): plain_similarity(texts[a], texts[b]) for b in range(len(texts)) for a in range(b)}
+    near = [p for p, s in pairs.items() if s >= 0.82]
+    assert len(near) > 100 and sum(found[a] == found[b] for a, b in near) >= 0.9 * len(near)
+    assert not [p for p, s in pairs.items() if s < 0.6 and found[p[0]] == found[p[1]]]
+
+
 def test_benchmark_items_in_long_documents(spark):
     items = [" ".join(prose(100 + k, 40)) for k in range(8)] + ["short item", None]
     long = prose(7, 20_000)
@@ -263,6 +288,15 @@ def test_site_lines(spark):
     assert all(found[i].text == pages[i][1] and not found[i].n_dropped for i in range(23, len(pages)))
 
 
+def test_editions_of_an_article_on_a_small_site_keep_what_they_share(spark):
+    """Two of 15 pages share eight paragraphs; all but one have the same menu."""
+    article = "\n".join(" ".join(prose(i, 30)) for i in range(8))
+    pages = [f"menu\npage {i} " + " ".join(prose(50 + i, 20)) for i in range(12)]
+    pages += [f"menu\n{which} edition\n{article}" for which in ("first", "second")] + ["alone"]
+    found = rows(drop_site_lines(frame(spark, pages)))
+    assert [found[i].text for i in range(15)] == [p.removeprefix("menu\n") for p in pages]
+
+
 def test_site_lines_of_short_pages_under_long_menus(spark):
     menu = "\n".join(f"a long entry of the menu, number {k}" for k in range(9))
     pages = [f"{menu}\nown {i}" for i in range(12)] + [menu]
@@ -331,6 +365,25 @@ def test_quality_counts_equal_plain_ones(spark):
     assert all(found[i].kept for i in range(800, 820))
 
 
+def test_corpus_pipeline_from_end_to_end(spark, library, scratch_dir):
+    """What every stage is there to remove goes; all else comes out as its token ids."""
+    english, german = prose(1, 400, "theandofwr"), prose(2, 400, "derundschßü")
+    rng = random.Random(4)
+    texts = [" ".join(rng.choices(english if i % 2 else german, k=120)) for i in range(60)]
+    question = " ".join(prose(9, 25, "quizxy"))
+    bodies = texts + [texts[7], texts[8] + " end", texts[9] + " " + question, None, "12345"]
+    docs = [(i, None if t is None or t == "12345" else f"shared menu\n{t}", ["de", "en"][i % 2], "site", 0) for i, t in enumerate(bodies)]
+    docs[64] = (64, "12345", None, "site", 0)
+    spark.createDataFrame(docs, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{scratch_dir}/documents.parquet")
+    spark.createDataFrame([(1, question)], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    found = rows(corpus_pipeline.run(spark, scratch_dir))
+    # The longer edition of text 9 is a near copy of it no more, and holds the question.
+    assert set(found) == set(range(60))
+    for i in range(60):
+        ids = library.encode(texts[i], add_special_tokens=False).ids
+        assert found[i].ids_sha256 == hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest()
+
+
 def test_empty_tables(spark, scratch_dir):
     none = frame(spark, [])
     benchmark = spark.createDataFrame([], "item_id long, text string")
