@@ -3,60 +3,40 @@
 Doubles print as the shortest decimal that reads back to the same value,
 with at least one digit after the point, switching to ``d.dddE±n`` when the
 magnitude is at least 10^7 or below 10^-3 (``1.2345678E7``, ``1.0E-4``).
-This is the JVM's double rendering with the shortest-digits guarantee; the
-JVM shipped with older Spark releases does not always give the shortest
-digits, so the rendering is done here with Python's exact shortest repr.
+Not every JVM's own rendering gives the shortest digits, so the number is
+formatted with one digit, two digits and so on; the first text that reads back
+equal has them.
 """
 
 from __future__ import annotations
 
-import math
-from decimal import Decimal
-
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from curvewise.shipping import ship_with_tasks
-
-ship_with_tasks(__name__)
-
 
-def java_double_text(x: float) -> str:
-    """Render one double as described in the module docstring."""
-    if math.isnan(x):
-        return "NaN"
-    if math.isinf(x):
-        return "Infinity" if x > 0 else "-Infinity"
-    if x == 0.0:
-        return "-0.0" if math.copysign(1.0, x) < 0 else "0.0"
-    sign, digits, exponent = Decimal(repr(x)).as_tuple()
-    text = "".join(map(str, digits)).rstrip("0")
-    exponent += len(digits) - len(text)
-    if not text:
-        text = "0"
-    sci = exponent + len(text) - 1            # x = d.ddd * 10^sci
-    head = "-" if sign else ""
-    if 1e-3 <= abs(x) < 1e7:
-        if sci >= 0:
-            whole = text[:sci + 1].ljust(sci + 1, "0")
-            frac = text[sci + 1:] or "0"
-        else:
-            whole = "0"
-            frac = "0" * (-sci - 1) + text
-        return f"{head}{whole}.{frac}"
-    return f"{head}{text[0]}.{text[1:] or '0'}E{sci}"
 
-
-@F.pandas_udf(T.StringType())
-def _double_text_udf(values: pd.Series) -> pd.Series:
-    return values.map(java_double_text)
+def _laid_out(text: Column, plain: Column) -> Column:
+    """Digits and exponent of a text such as ``-1.25e-03`` in the published layout; ``plain`` without an exponent."""
+    exponent = F.substring_index(text, "e", -1).cast("int")
+    digits = F.regexp_replace(F.substring_index(text, "e", 1), "[.-]", "")
+    # The digits with enough zeros on either side for a point after the first place.
+    whole = F.when(plain & (exponent < 0), F.concat(F.repeat(F.lit("0"), -exponent), digits)).otherwise(digits)
+    places = F.when(plain & (exponent > 0), exponent).otherwise(0) + 1
+    padded = F.rpad(whole, F.greatest(F.length(whole), places + 1), F.lit("0"))
+    return F.concat(F.when(text.startswith("-"), F.lit("-")).otherwise(F.lit("")), F.substring(padded, F.lit(1), places), F.lit("."),
+                    F.substring(padded, places + 1, F.length(padded)),
+                    F.when(plain, F.lit("")).otherwise(F.concat(F.lit("E"), exponent.cast("string"))))
 
 
 def double_text(c: str | Column) -> Column:
     """Column rendering of a DOUBLE column; NULL stays NULL."""
-    c = F.col(c) if isinstance(c, str) else c
-    return F.when(c.isNotNull(), _double_text_udf(c.cast("double")))
+    x = (F.col(c) if isinstance(c, str) else c).cast("double")
+    formats = F.array(*[F.lit(f"%.{n}e") for n in range(17)])
+    shortest = F.filter(F.transform(formats, lambda f: F.call_function("format_string", f, x)), lambda t: t.cast("double") == x)
+    plain = (F.abs(x) >= 1e-3) & (F.abs(x) < 1e7)
+    # Held in an array, the text is found once and laid out from there.
+    laid_out = F.transform(F.slice(shortest, 1, 1), lambda t: _laid_out(t, plain))
+    ordinary = (x != 0) & (F.abs(x) < float("inf"))
+    return F.when(ordinary, F.get(laid_out, F.lit(0))).otherwise(x.cast("string"))
 
 
 def int_text(c: str | Column) -> Column:

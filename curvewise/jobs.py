@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from curvewise.functions.calendar import month_bounds, parse_mdy, with_month, with_week
 from curvewise.plans import clusters, continents, exports, feed, matrix, reports
 from curvewise.session import apply_job_conf, ensure_checkpoint_dir, job_folder, shared_dir
-from curvewise.sinks.files import write_lines
-from curvewise.sinks.keyvalue import send_records
+from curvewise.sinks.files import clear_results, write_lines
+from curvewise.sinks.keyvalue import TableKeyValueStore, last_per_key, send_records
+from curvewise.sinks.versioned import VersionedTable
 from curvewise.sources import read_table, replace_table, write_with_quarantine
 from curvewise.sources import area_reports as area_src
 from curvewise.sources import count_feed as feed_src
@@ -81,6 +82,18 @@ def area_weekly_testing_report(spark: SparkSession, folder: str) -> DataFrame:
     return reports.area_weekly_testing_report(_areas(spark, folder))
 
 
+def national_daily_report(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.national_daily_report(_areas(spark, folder))
+
+
+def area_counter_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.area_counter_audit(_areas(spark, folder))
+
+
+def area_intensive_care_lag(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.area_intensive_care_lag(_areas(spark, folder))
+
+
 def report_view_select(spark: SparkSession, folder: str) -> DataFrame:
     return reports.report_view_select(spark, _areas(spark, folder))
 
@@ -347,13 +360,18 @@ def store_feed_records(spark: SparkSession, folder: str, output: str | None = No
                                  job_folder(spark, "feed_records", folder, output))
 
 
-def store_merged_totals(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Write the matrix merged with the feed, one row per place and day.
+TOTALS = "province string, country string, date date, total long, published_at timestamp_ntz, record_id long, cumulative long"
+
 
-    The table follows from its inputs alone, so a run after a stop, or with a feed
-    that was merged before, leaves the same table.
+def store_merged_totals(spark: SparkSession, folder: str, output: str | None = None, parts: int = 64) -> DataFrame:
+    """Merge the matrix and the feed into the stored table, by place and day, and return the table.
+
+    What earlier feeds brought stays, unless this one has a later record of the same place
+    and day.  Merging a feed again changes nothing, nor does a run that was stopped.
     """
-    return replace_table(merge_feed_into_totals(spark, folder), job_folder(spark, "merged_totals", folder, output))
+    ensure_checkpoint_dir(spark)
+    table = VersionedTable(spark, job_folder(spark, "merged_totals", folder, output), TOTALS, ["part"])
+    return feed.merge_into_stored(table, _matrix(spark, folder), _feed(spark, folder), parts)
 
 
 # -- publishing ---------------------------------------------------------------
@@ -441,13 +459,38 @@ def upsert_key_value_store(spark: SparkSession, folder: str, client: Callable |
     return send_records(exports.key_value_records(published_reports(spark, folder)), kv_store_path(spark), client)
 
 
+def republish_corrected_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish databases 2 and 4 from the matrix alone, then again as corrected by the feed, and list what changed.
+
+    Each publication replaces both databases as a whole, so a run that was stopped and
+    started again leaves the same store.
+    """
+    ensure_checkpoint_dir(spark)
+    store = TableKeyValueStore(spark, kv_store_path(spark))
+    first = exports.Reports(query2=continent_weekly_case_stats(spark, folder), query3_lloyd=monthly_trend_clusters_lloyd(spark, folder))
+    second = exports.Reports(query2=refreshed_continent_weekly_case_stats(spark, folder),
+                             query3_lloyd=refreshed_monthly_trend_clusters(spark, folder))
+    published = []
+    for publication in (first, second):
+        records = exports.key_value_records(publication).checkpoint()
+        store.replace(records, [2, 4])
+        published.append(last_per_key(records))
+    return exports.changed_records(*published)
+
+
 def run_all_reports(spark: SparkSession, folder: str, results_root: str | None = None,
                     client: Callable | None = None) -> DataFrame:
-    """Run the four reports, write one text folder each (replacing it) and
-    upsert the four key-value databases; one row per result written."""
-    rep = published_reports(spark, folder, library=True)
+    """Run the four reports, write one text folder each and upsert the four key-value
+    databases; one row per result written.
+
+    The four folders are emptied before the first report, so that a run which stops part
+    way leaves no earlier results beside new ones.
+    """
     results = ["query1", "query2", "query3_library", "query3_lloyd"]
-    write_lines(exports.text_lines(rep), job_folder(spark, "results", folder, results_root), results)
+    root = job_folder(spark, "results", folder, results_root)
+    clear_results(spark, root, results)
+    rep = published_reports(spark, folder, library=True)
+    write_lines(exports.text_lines(rep), root, results)
     send_records(exports.key_value_records(rep), kv_store_path(spark), client)
     rows = [(name, db, getattr(rep, name).count()) for db, name in enumerate(results, start=1)]
     return spark.createDataFrame(rows, "result string, db int, records bigint")

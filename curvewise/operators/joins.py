@@ -1,33 +1,14 @@
-"""Joins against small tables, with the broadcast decided by a size check.
+"""Joins against tables that are small as a rule.
 
-A side is broadcast only after counting it (with an early stop just past the
-limit); beyond the limit the join falls back to a shuffle join, so a lookup
-that unexpectedly grows never takes down the executors.
+No join is told to broadcast.  Adaptive execution knows the size in bytes of either
+side once it is computed: it sends a side to every executor below
+``spark.sql.autoBroadcastJoinThreshold``, and shuffles both above it.  So a lookup
+that unexpectedly grows never takes down the executors, and nothing is counted first.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-# Largest row count broadcast to every executor.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def is_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (stops counting early)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` with a broadcast hint when it passes the size check."""
-    return F.broadcast(df) if is_small(df, max_rows) else df
-
-
-def join_small(big: DataFrame, small: DataFrame, on: Column | list[str] | str,
-               how: str = "inner", max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join ``big`` with ``small``, broadcasting ``small`` if it is checked small."""
-    return big.join(maybe_broadcast(small, max_rows), on, how)
 
 
 def null_safe_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:

@@ -1,11 +1,11 @@
 """One-dimensional k-means run independently in every group (e.g. per month).
 
-Points stay distributed.  Each Lloyd iteration is one Spark job covering all
-groups at once: the current centres (groups × k numbers) are broadcast, every
-point is labelled with its nearest centre, and a partial aggregation per
-(group, cluster) yields the new centres and the cost of the labelling.  Only
-those groups × k summaries come back to the Spark driver, exactly as MLlib's
-own k-means does; groups are calendar months, so they are few.
+Points stay distributed.  They are sorted once and cut into blocks of neighbours,
+whose exact sums come to the Spark driver: a bounded number, however many points
+there are.  A cluster of numbers is a stretch of their order, so in each Lloyd
+iteration nearly every block lies in one cluster, and its sums are all that is needed.
+Only the few blocks with a boundary between two clusters are read again, by one job
+for all groups.
 
 Rules (fixed so that results are reproducible):
 
@@ -23,15 +23,20 @@ stops early and the remaining iterations repeat the last state.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from curvewise.session import ensure_checkpoint_dir
+from curvewise.session import ensure_checkpoint_dir, new_work_path
 
 SUM_TYPE = "decimal(38,18)"
+# About so many blocks of sorted points, and the fewest points of one.
+BLOCKS, LEAST_BLOCK = 10_000, 1_000
 
 
 def range_init(points: DataFrame, keys: list[str], k: int, value: str = "slope") -> DataFrame:
@@ -95,39 +100,77 @@ def _centre_schema(points: DataFrame, keys: list[str]) -> T.StructType:
                          T.StructField("centre", T.DoubleType(), True)])
 
 
+def sorted_blocks(points: DataFrame, keys: list[str], value: str) -> tuple[DataFrame, list]:
+    """The points in order, cut into blocks of neighbours, and per group and block its range and exact sums.
+
+    There are some ``BLOCKS`` blocks however many points there are, so their sums fit on the Spark driver.
+    """
+    spark, path = points.sparkSession, new_work_path(points.sparkSession, "sorted-points")
+    size = max(points.count() // BLOCKS, LEAST_BLOCK)
+    # The number of a row in its partition follows the order in it.
+    block = F.floor(F.monotonically_increasing_id() / size)
+    (points.select(*keys, value).repartitionByRange(*keys, value).sortWithinPartitions(*keys, value)
+     .withColumn("block", block).write.parquet(path))
+    ordered = spark.read.parquet(path)
+    v = F.col(value)
+    sums = (ordered.groupBy(*keys, "block")
+            .agg(F.min(v).alias("low"), F.max(v).alias("high"), F.count(v).alias("n"), F.sum(v.cast(SUM_TYPE)).alias("total"),
+                 F.sum(v * v).alias("squares")).collect())
+    return ordered, sums
+
+
 def lloyd(points: DataFrame, keys: list[str], k: int = 4, iterations: int = 20,
           value: str = "slope") -> LloydResult:
-    """Fixed-start Lloyd k-means of ``value`` in every group of ``keys``."""
+    """Fixed-start Lloyd k-means of ``value`` in every group of ``keys``, however large."""
     spark: SparkSession = points.sparkSession
     ensure_checkpoint_dir(spark)
-    # Points are re-read by every iteration: materialise them once in the
-    # shared checkpoint folder so the plan above them runs once and a lost
-    # executor does not force it to run again.
+    # Worked out once, in the shared checkpoint folder, so that a lost executor
+    # does not force the plan above the points to run again.
     pts = points.filter(F.col(value).isNotNull()).checkpoint(eager=True)
-    values = pts.select(*keys, value)
+    ordered, blocks = sorted_blocks(pts, keys, value)
+    groups: dict[tuple, list] = {}
+    for r in blocks:
+        groups.setdefault(tuple(r[c] for c in keys), []).append(r)
 
     schema = _centre_schema(pts, keys)
-    start = range_init(values, keys, k, value)
-    current = {tuple(r[:-2]) + (r[-2],): r[-1] for r in start.collect()}
+    current = {}
+    for group, own in groups.items():
+        low, high = min(r.low for r in own), max(r.high for r in own)
+        current |= {(*group, i): low + (high - low) * (i + 0.5) / k for i in range(k)}
 
     history: list[tuple[dict, dict]] = []   # (centres, cost per group) per iteration
     stopped_at = None
     for it in range(iterations + 1):
-        cdf = spark.createDataFrame([(*key, c) for key, c in current.items()], schema)
-        assigned = assign(values, cdf, keys, k, value)
-        summary = (assigned.groupBy(*keys, "cluster")
-                   .agg(F.sum(F.col(value).cast(SUM_TYPE)).alias("_s"),
-                        F.count(F.lit(1)).alias("_n"),
-                        F.sum(F.col("distance") * F.col("distance")).alias("_cost"))
-                   .collect())
-        cost: dict[tuple, float] = {}
-        moved: dict[tuple, float] = dict(current)
-        for r in summary:
-            group = tuple(r[kk] for kk in keys)
-            cost[group] = cost.get(group, 0.0) + r["_cost"]
-            moved[group + (r["cluster"],)] = float(r["_s"]) / r["_n"]
-        for key in current:                      # groups whose points all vanished
-            cost.setdefault(key[:-1], 0.0)
+        cost = dict.fromkeys(groups, 0.0)
+        sums: dict[tuple, list] = {}
+        mixed = set()
+
+        def add(key: tuple, total: Decimal, n: int, part: float) -> None:
+            known = sums.setdefault(key, [Decimal(0), 0])
+            known[0], known[1] = known[0] + total, known[1] + n
+            cost[key[:-1]] += part
+
+        for group, own in groups.items():
+            centres = [current[*group, i] for i in range(k)]
+            for r in own:
+                first, last = (min(range(k), key=lambda i: abs(v - centres[i])) for v in (r.low, r.high))
+                # The points of a cluster lie side by side: equal ends make an equal block.
+                if first == last:
+                    c = centres[first]
+                    add((*group, first), r.total, r.n, max(r.squares - 2 * c * float(r.total) + r.n * c * c, 0.0))
+                else:
+                    mixed.add((*group, r.block))
+        if mixed:
+            cdf = spark.createDataFrame([(*key, c) for key, c in current.items()], schema)
+            between = assign(ordered.where(F.col("block").isin(sorted({key[-1] for key in mixed}))), cdf, keys, k, value)
+            for r in (between.groupBy(*keys, "block", "cluster")
+                      .agg(F.sum(F.col(value).cast(SUM_TYPE)).alias("total"), F.count(F.lit(1)).alias("n"),
+                           F.sum(F.col("distance") * F.col("distance")).alias("cost")).collect()):
+                group = tuple(r[c] for c in keys)
+                # A block may hold the end of one group and the start of the next.
+                if (*group, r.block) in mixed:
+                    add((*group, r.cluster), r.total, r.n, r.cost)
+        moved = current | {key: float(total) / n for key, (total, n) in sums.items()}
         history.append((current, cost))
         if it == iterations:
             break
@@ -224,13 +267,13 @@ def clustering_cost(labels: DataFrame, centres: DataFrame, keys: list[str],
 
 
 def library_kmeans_centres(points: DataFrame, keys: list[str], k: int = 4,
-                           max_iter: int = 20, seed: int = 1, value: str = "slope") -> DataFrame:
+                           max_iter: int = 20, seed: int = 1, value: str = "slope", at_once: int = 12) -> DataFrame:
     """Centres learned by MLlib's k-means in each group, numbered by ascending centre.
 
-    MLlib's estimator has no group key, so one model is trained per group;
-    each fit is itself a distributed job.  Only the group list and the learned
-    centres reach the Spark driver.  A group with fewer than k distinct values
-    yields fewer centres.
+    MLlib's estimator has no group key, so one model is trained per group, ``at_once``
+    of them side by side; each fit is itself a distributed job.  Only the group list and
+    the learned centres reach the Spark driver.  A group with fewer than k distinct
+    values yields fewer centres.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
@@ -240,14 +283,15 @@ def library_kmeans_centres(points: DataFrame, keys: list[str], k: int = 4,
     pts = points.select(*keys, value).filter(F.col(value).isNotNull()).checkpoint(eager=True)
     groups = pts.select(*keys).distinct()
     assembler = VectorAssembler(inputCols=[value], outputCol="features")
-    rows = []
-    for g in groups.collect():
-        cond = F.lit(True)
-        for kk in keys:
-            cond = cond & (F.col(kk) == g[kk])
-        data = assembler.transform(pts.filter(cond))
-        model = KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol="features").fit(data)
-        found = sorted(float(c[0]) for c in model.clusterCenters())
-        for i, c in enumerate(found):
-            rows.append((*[g[kk] for kk in keys], i, c))
+
+    @inheritable_thread_target(spark)
+    def fit(group: Row) -> list[tuple]:
+        own = F.lit(True)
+        for c in keys:
+            own &= F.col(c).eqNullSafe(F.lit(group[c]))
+        model = KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol="features").fit(assembler.transform(pts.filter(own)))
+        return [(*group, i, c) for i, c in enumerate(sorted(float(c[0]) for c in model.clusterCenters()))]
+
+    with ThreadPoolExecutor(at_once) as threads:
+        rows = [row for found in threads.map(fit, groups.collect()) for row in found]
     return spark.createDataFrame(rows, _centre_schema(pts, keys))

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from curvewise.functions.calendar import with_week
 from curvewise.functions.names import strip_commas
-from curvewise.operators.joins import join_small
 from curvewise.operators.ranking import top_n
 from curvewise.operators.stats import combine_series, period_stats
 from curvewise.operators.trend import day_number, fit_sums, positions, series_fit_sums, slope_from_sums
@@ -32,7 +31,7 @@ def continent_daily_new_cases(wide: DataFrame, lookup: DataFrame) -> DataFrame:
     the matched rows (lookup copies included) that day.
     """
     keyed = increment_series(wide).withColumn("country", strip_commas("country"))
-    joined = join_small(combine_series(keyed, ["country"]), load_continent_lookup(lookup), "country")
+    joined = combine_series(keyed, ["country"]).join(load_continent_lookup(lookup), "country")
     long = long_series(joined, ["continent", "n_rows"], "cases", day_dates(wide), F.col("first"))
     return (long.groupBy("continent", "date")
             .agg(F.sum("cases").cast("bigint").alias("cases"),
@@ -98,7 +97,7 @@ def approx_continent_weekly_quantiles(wide: DataFrame, lookup: DataFrame,
     the default accuracy the rank error is at most n/10 000.
     """
     keyed = increment_series(wide).withColumn("country", strip_commas("country"))
-    joined = join_small(keyed, load_continent_lookup(lookup), "country")
+    joined = keyed.join(load_continent_lookup(lookup), "country")
     long = long_series(joined, ["continent"], "cases", day_dates(wide))
     q = F.percentile_approx("cases", [0.5, 0.9], accuracy)
     return (with_week(long).groupBy(*WEEK_KEYS)

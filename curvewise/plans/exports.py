@@ -143,6 +143,24 @@ def key_value_records(reports: Reports) -> DataFrame:
     return _union(parts)
 
 
+NUMBER = r"-?\d+(?:\.\d+)?(?:E-?\d+)?"
+
+
+def changed_records(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per db and key of two publications: 'added', 'removed', 'changed' or 'same'.
+
+    Both have one record per db and key.  Numbers that agree to one part in 10^9 are equal.
+    """
+    both = (before.select("db", "key", F.col("value").alias("old"))
+            .join(after.select("db", "key", F.col("value").alias("new")), ["db", "key"], "full"))
+    words = [F.regexp_replace(c, NUMBER, "#") for c in ("old", "new")]
+    numbers = [F.transform(F.regexp_extract_all(c, F.lit(f"({NUMBER})")), lambda t: t.cast("double")) for c in ("old", "new")]
+    close = F.forall(F.zip_with(*numbers, lambda a, b: F.abs(a - b) <= F.greatest(F.abs(a), F.abs(b)) * 1e-9), lambda same: same)
+    change = (F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed")
+              .when((words[0] == words[1]) & close, "same").otherwise("changed"))
+    return both.select("db", "key", change.alias("change"))
+
+
 def _union(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:

@@ -12,13 +12,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curvewise.functions.calendar import saturday_on_or_after, with_week
 from curvewise.functions.names import entity_name
 from curvewise.operators.increments import cumulative_to_daily
-from curvewise.operators.joins import join_small, null_safe_keys
+from curvewise.operators.joins import null_safe_keys
 from curvewise.operators.ranking import top_n
 from curvewise.operators.stats import combine_series
 from curvewise.operators.trend import day_number, diagnostics_from_sums, fit_sums, slope_from_sums
@@ -26,6 +26,7 @@ from curvewise.plans.clusters import ITERATIONS, K, monthly_trend_clusters_lloyd
 from curvewise.plans.continents import weekly_stats
 from curvewise.plans.matrix import monthly_slopes
 from curvewise.session import ensure_checkpoint_dir
+from curvewise.sinks.versioned import VersionedTable
 from curvewise.sources.count_feed import feed_clean_records
 from curvewise.sources.lookup import load_continent_lookup
 from curvewise.sources.place_matrix import day_columns, day_dates, long_series
@@ -125,6 +126,43 @@ def merge_feed_into_totals(wide: DataFrame, feed: DataFrame) -> DataFrame:
     return merge_values(matrix_place_days(wide), feed_latest_values(feed))
 
 
+def latest_records(records: DataFrame) -> DataFrame:
+    """The record published last for each place and day; the greatest id of equally late ones."""
+    last = F.max(F.struct("published_at", "record_id", "cumulative")).alias("last")
+    return records.groupBy(*PLACE, "date").agg(last).select(*PLACE, "date", "last.*")
+
+
+def place_part(parts: int) -> Column:
+    """The part that a place belongs to, by hash."""
+    return F.pmod(F.xxhash64(*PLACE), F.lit(parts)).cast("int")
+
+
+def merge_into_stored(table: VersionedTable, wide: DataFrame, feed: DataFrame, parts: int) -> DataFrame:
+    """Bring the values of the matrix and a feed into a stored table, by place and day, and return all of it.
+
+    A day keeps the record published last, whether it comes with this feed or came with
+    an earlier one.  Matrix values are those of the matrix given, else those stored.
+    """
+    matrix = matrix_place_days(wide).withColumnRenamed("cumulative", "total")
+    fed = latest_records(feed_clean_records(feed))
+    both = matrix.unionByName(fed, allowMissingColumns=True).groupBy(*PLACE, "date").agg(
+        F.max("total").alias("total"), F.max(F.struct("published_at", "record_id", "cumulative")).alias("record"))
+    new = both.alias("new")
+    old = table.read().alias("old")
+    same = F.lit(True)
+    for c in [*PLACE, "date"]:
+        same &= F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}"))
+    was = F.struct("old.published_at", "old.record_id", "old.cumulative")
+    # Of two structs the greater is the later record; one without a time is none.
+    later = F.greatest(F.when(F.col("new.record.published_at").isNotNull(), F.col("new.record")), F.when(F.col("old.published_at").isNotNull(), was))
+    rows = (new.join(old, same, "left")
+            .select(*[F.col(f"new.{c}") for c in (*PLACE, "date")], F.coalesce("new.total", "old.total").alias("total"), later.alias("record"))
+            .select(*PLACE, "date", "total", "record.*", place_part(parts).alias("part")))
+    table.merge(rows.checkpoint(), [*PLACE, "date"])
+    return table.read().select(*PLACE, entity_name().alias("entity"), "date", F.coalesce("cumulative", "total").alias("cumulative"),
+                               F.when(F.col("cumulative").isNull(), "matrix").otherwise("feed").alias("source"))
+
+
 def feed_dense_cumulative(wide: DataFrame, feed: DataFrame, end: dt.date = LAST_REPORT_DAY) -> DataFrame:
     """Every place's merged series made dense from its first day to ``end``,
     carrying the last known total into missing days.
@@ -204,7 +242,7 @@ def refreshed_continent_weekly_case_stats(wide: DataFrame, feed: DataFrame, look
           & (F.col("country") == F.col("_country")))
     kept = inc.join(F.broadcast(best), on).select(
         F.col("_entity").alias("country"), "date", "increment")
-    joined = join_small(kept, load_continent_lookup(lookup), "country")
+    joined = kept.join(load_continent_lookup(lookup), "country")
     daily = joined.groupBy("continent", "date").agg(F.sum("increment").cast("bigint").alias("cases"))
     return weekly_stats(daily, "continent", True)
 

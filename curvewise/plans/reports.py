@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curvewise.functions.calendar import parse_iso_date, with_week
 from curvewise.operators.increments import cumulative_to_daily
 from curvewise.operators.stats import period_stats
-from curvewise.sources.area_reports import load_area_reports, report_days
+from curvewise.operators.trend import fit_sums
+from curvewise.sources.area_reports import load_area_reports, report_day, report_days
 
 WEEK_KEYS = ["area_code", "week_year", "week"]
 
@@ -112,3 +113,75 @@ def area_weekly_testing_report(raw: DataFrame) -> DataFrame:
         F.max("total_hospitalized").alias("max_hospitalized"), F.max("intensive_care").alias("max_intensive_care"))
     share = F.when(F.col("new_tests") != 0, F.col("new_cases") / F.col("new_tests"))
     return weekly.select(*keys, "new_cases", "new_tests", share.alias("positive_share"), "max_hospitalized", "max_intensive_care")
+
+
+COUNTERS = ("total_hospitalized", "intensive_care", "total_positive", "recovered", "deaths", "total_cases", "tests")
+DAY = ["area_code", "date"]
+
+
+def area_day_values(raw: DataFrame, counters: list[str]) -> DataFrame:
+    """One row per area and reported day: each counter's value from the latest report of the day that has one.
+
+    Of equally late reports the greatest value counts.  Other counters may be missing in a report.
+    """
+    dated = raw.withColumn("date", report_day()).where(F.col("date").isNotNull())
+    latest = [F.max(F.when(F.col(c).isNotNull(), F.struct("report_time", c)))[c].cast("bigint").alias(c) for c in counters]
+    return dated.groupBy(*DAY).agg(*latest)
+
+
+def national_daily_report(raw: DataFrame) -> DataFrame:
+    """The counters of all areas together per day; an area that missed a day counts with its last value.
+
+    The national total of a day is the sum of all changes up to it, so no area has to be
+    filled up day by day.  Only the final running sum sees all days in one window: one row each.
+    """
+    before = Window.partitionBy("area_code").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    changes = [(F.col(c) - F.coalesce(F.last(c, ignorenulls=True).over(before), F.lit(0))).alias(c) for c in COUNTERS]
+    days = (area_day_values(raw, list(COUNTERS)).select("date", *changes).groupBy("date")
+            .agg(F.count(F.lit(1)).cast("int").alias("areas_reported"), *[F.sum(c).alias(c) for c in COUNTERS]))
+    so_far = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    return days.select("date", F.col("areas_reported").cast("bigint"), *[F.sum(c).over(so_far).alias(c) for c in COUNTERS])
+
+
+def area_counter_audit(raw: DataFrame) -> DataFrame:
+    """Where an area's counters contradict each other or the day before: one row per area, day and broken rule."""
+    counters = ["hospitalized_with_symptoms", "home_isolation", "new_positive", "positive_change", "people_tested", *COUNTERS]
+    series = Window.partitionBy("area_code").orderBy("date")
+    follows = F.lag("date").over(series) == F.date_sub("date", 1)
+    days = area_day_values(raw, counters).select("*", *[F.when(follows, F.lag(c).over(series)).alias(f"{c}_before") for c in counters])
+    sums = {"hospital": ("total_hospitalized", F.col("hospitalized_with_symptoms") + F.col("intensive_care")),
+            "positive": ("total_positive", F.col("total_hospitalized") + F.col("home_isolation")),
+            "cases": ("total_cases", F.col("total_positive") + F.col("recovered") + F.col("deaths")),
+            "new": ("new_positive", F.col("total_cases") - F.col("total_cases_before")),
+            "change": ("positive_change", F.col("total_positive") - F.col("total_positive_before"))}
+    falls = {"recovered_fall": "recovered", "deaths_fall": "deaths", "cases_fall": "total_cases", "tests_fall": "tests",
+             "people_fall": "people_tested"}
+
+    def tested(rule: str, counter: str, expected: Column, broken: Column) -> Column:
+        return F.when(broken, F.struct(F.lit(rule).alias("rule"), F.col(counter).alias("reported"), expected.alias("expected")))
+
+    rules = [tested(rule, c, expected, F.col(c) != expected) for rule, (c, expected) in sums.items()]
+    rules += [tested(rule, c, F.col(f"{c}_before"), F.col(c) < F.col(f"{c}_before")) for rule, c in falls.items()]
+    return days.select(*DAY, F.inline(F.array_compact(F.array(*rules))))
+
+
+def area_intensive_care_lag(raw: DataFrame, longest: int = 28, least_pairs: int = 30) -> DataFrame:
+    """Per area, by how many days its intensive-care load follows its new positives.
+
+    That is the lag at which the two correlate best, the smallest of equally good ones.
+    Correlations come from exact sums, so they don't depend on the order of the rows.
+    """
+    days = area_day_values(raw, ["new_positive", "intensive_care"])
+    lags = F.explode(F.sequence(F.lit(0), F.lit(longest))).alias("lag_days")
+    earlier = (days.where("new_positive is not null").select(*DAY, "new_positive", lags)
+               .select("area_code", F.date_add("date", F.col("lag_days")).alias("date"), "lag_days", F.col("new_positive").alias("x")))
+    later = days.where("intensive_care is not null").select(*DAY, F.col("intensive_care").alias("y"))
+    sums = (earlier.join(later, DAY).groupBy("area_code", "lag_days").agg(*fit_sums(F.col("x"), F.col("y"), with_syy=True))
+            .where(F.col("n") >= least_pairs))
+    n, sx, sy, sxx, sxy, syy = (F.col(c).cast("decimal(38,0)") for c in ("n", "sx", "sy", "sxx", "sxy", "syy"))
+    spread = [(n * ss - s * s).cast("double") for ss, s in ((sxx, sx), (syy, sy))]
+    correlation = (n * sxy - sx * sy).cast("double") / F.sqrt(spread[0]) / F.sqrt(spread[1])
+    found = sums.where((spread[0] > 0) & (spread[1] > 0)).select("area_code", "lag_days", correlation.alias("correlation"))
+    per_area = found.groupBy("area_code").agg(F.max("correlation").alias("correlation"), F.collect_list(F.struct("lag_days", "correlation")).alias("all"))
+    best = F.filter("all", lambda r: r["correlation"] >= F.col("correlation") - 1e-9)
+    return per_area.select("area_code", F.array_min(F.transform(best, lambda r: r["lag_days"])).alias("lag_days"), "correlation")

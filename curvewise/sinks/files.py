@@ -2,15 +2,23 @@
 
 Each result is written to its own folder with Spark's overwrite mode, so a
 rerun -- including one after a stop part way -- leaves exactly the new
-output in that folder and touches no other folder.
+output in that folder and touches no other folder.  A job that publishes several
+results empties all their folders first: if it stops, some results are missing,
+but none is left from an earlier run beside new ones.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def clear_results(spark: SparkSession, root: str, results: list[str]) -> None:
+    """Leave the folders of ``results`` under ``root`` without lines; no other folder is touched."""
+    for name in results:
+        spark.createDataFrame([], "line string").write.mode("overwrite").text(f"{root.rstrip('/')}/{name}")
+
+
 def write_lines(lines: DataFrame, root: str, results: list[str] | None = None) -> dict[str, str]:
     """Write the ``line`` column of each ``result`` to ``<root>/<result>``.
 

@@ -18,12 +18,12 @@ from __future__ import annotations
 
 from typing import Callable, Protocol
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curvewise.session import ensure_checkpoint_dir
 from curvewise.shipping import ship_with_tasks
+from curvewise.sinks.versioned import VersionedTable
 
 ship_with_tasks(__name__)
 
@@ -100,81 +100,32 @@ class RedisClientFactory:
 
 
 class TableKeyValueStore:
-    """A key-value store kept as Parquet files, in versions.
+    """A key-value store kept as Parquet files in versions (see :class:`VersionedTable`).
 
-    Keys are spread over the parts of their database by hash.  Each part has two
-    places, ``<root>/data/place=<0 or 1>/db=<n>/part=<m>``, of which a version uses
-    one.  A write merges the parts that its records fall into, puts them into the
-    places not in use, and then names the new version in a single small file under
-    ``<root>/current``.  That file appears whole or not at all, so a write that fails
-    at any moment leaves the last version as it was, and the next write works.
-    There are two of these files as well, written in turn; the greater version counts.
-
-    What :meth:`read` returns stays valid until the second write after it.
+    Keys are spread over the parts of their database by hash, and a write touches only
+    the parts that its records fall into.
     """
 
     PARTS = 16
-    ROWS = "db int, key string, value string, place int, part int"
-    VERSION = "version long, db int, part int, place int"
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-
-    def _exists(self, path: str) -> bool:
-        try:
-            return bool(self.spark.read.format("binaryFile").load(path).columns)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return False
-
-    def _current(self) -> tuple[int, dict[tuple[int, int], int]]:
-        """The last whole version, and the place that it uses of each part: few rows for each database."""
-        found = []
-        if self._exists(f"{self.root}/current"):
-            found = (self.spark.read.schema(self.VERSION).option("recursiveFileLookup", True)
-                     .parquet(f"{self.root}/current").collect())
-        elif self._exists(f"{self.root}/db=*"):
-            raise ValueError(f"{self.root} holds a table that is no key-value store of this form")
-        version = max((r.version for r in found), default=0)
-        return version, {(r.db, r.part): r.place for r in found if r.version == version and r.db is not None}
-
-    def _rows(self, places: dict[tuple[int, int], int]) -> DataFrame:
-        if not places:
-            return self.spark.createDataFrame([], self.ROWS)
-        folders = [f"{self.root}/data/place={place}/db={db}/part={part}" for (db, part), place in places.items()]
-        return self.spark.read.schema(self.ROWS).option("basePath", f"{self.root}/data").parquet(*folders)
+        self.table = VersionedTable(spark, self.root, "key string, value string", ["db", "part"])
 
     def read(self) -> DataFrame:
-        return self._rows(self._current()[1]).select("db", "key", "value")
+        return self.table.read().select("db", "key", "value")
 
     def upsert(self, records: DataFrame) -> DataFrame:
         """Set the keys of ``records``, keep all others, and return the per-database write summary."""
-        return self._write(records, [])
+        return self.replace(records, [])
 
     def replace(self, records: DataFrame, databases: list[int]) -> DataFrame:
         """As :meth:`upsert`, but ``databases`` then hold nothing else."""
-        return self._write(records, databases)
-
-    def _write(self, records: DataFrame, emptied: list[int]) -> DataFrame:
         ensure_checkpoint_dir(self.spark)
         part = F.pmod(F.xxhash64("key"), F.lit(self.PARTS)).cast("int").alias("part")
         latest = last_per_key(records).select(F.col("db").cast("int"), part, "key", "value").checkpoint()
-        touched = {(r.db, r.part) for r in latest.select("db", "part").distinct().collect()}
-        version, before = self._current()
-        places = {at: place for at, place in before.items() if at[0] not in emptied}
-        kept = (self._rows({at: place for at, place in places.items() if at in touched})
-                .select("db", "part", "key", "value").join(latest, ["db", "part", "key"], "left_anti"))
-        free = {at: 1 - before.get(at, 1) for at in touched}
-        chosen = self.spark.createDataFrame([(*at, place) for at, place in free.items()], "db int, part int, place int")
-        (kept.unionByName(latest).join(F.broadcast(chosen), ["db", "part"]).repartition("db", "part")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("place", "db", "part")
-         .parquet(f"{self.root}/data"))
-        # The row without a database lets a store without keys have a version too.
-        rows = [(version + 1, None, None, None), *[(version + 1, *at, place) for at, place in (places | free).items()]]
-        (self.spark.createDataFrame(rows, self.VERSION).coalesce(1)
-         .write.mode("overwrite").parquet(f"{self.root}/current/{(version + 1) % 2}"))
+        self.table.merge(latest, ["key"], keep=lambda part: part[0] not in databases)
         return write_summary(records)
 
 

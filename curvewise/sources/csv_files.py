@@ -5,8 +5,9 @@ comma, a quote or a line break is quoted, inner quotes doubled; text is kept as
 is, white space included.  A field that should be a number and is not becomes NULL,
 so that the readers of the tables refuse its line with a reason.
 
-Quoted line breaks keep Spark from splitting a file, so each file is read by one
-task.  Pass ``multi_line=False`` for large files without such fields.
+A quoted line break keeps Spark from splitting a file between tasks.  So the lines are
+looked through first, by many tasks: a file is only read as a whole if some line has an
+odd number of quotes, as the first line of such a field has.
 """
 
 from __future__ import annotations
@@ -20,17 +21,23 @@ from curvewise.sources import table_path
 from curvewise.sources.area_reports import COUNTER_COLUMNS
 
 
-def read_lines(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+def has_quoted_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether a quoted field may go on in the next line."""
+    return not spark.read.text(path).where(F.length(F.regexp_replace("value", '[^"]', "")) % 2 == 1).isEmpty()
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """All fields as text, without the lines that repeat the heading."""
+    multi_line = has_quoted_breaks(spark, path)
     lines = spark.read.csv(path, header=True, inferSchema=False, quote='"', escape='"', multiLine=multi_line)
     first, second = lines.columns[:2]
     heading = F.col(first).eqNullSafe(F.lit(first)) & F.col(second).eqNullSafe(F.lit(second))
     return lines.where(~heading)
 
 
-def read_area_reports(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+def read_area_reports(spark: SparkSession, path: str) -> DataFrame:
     counters = {c: F.col(c).try_cast("bigint") for c in COUNTER_COLUMNS}
-    return read_lines(spark, path, multi_line).withColumns(counters)
+    return read_lines(spark, path).withColumns(counters)
 
 
 def heading_day(text: str) -> dt.date:
@@ -39,9 +46,9 @@ def heading_day(text: str) -> dt.date:
     return dt.date(2000 + year, month, day)
 
 
-def read_place_matrix(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+def read_place_matrix(spark: SparkSession, path: str) -> DataFrame:
     """The matrix with its day headings, however many, turned into day columns."""
-    lines = read_lines(spark, path, multi_line)
+    lines = read_lines(spark, path)
     days = [f"day_{heading_day(c):%Y_%m_%d}" for c in lines.columns[4:]]
     named = lines.toDF("province", "country", "lat", "lng", *days)
     return named.select(F.when(F.col("province") != "", F.col("province")).alias("province"), "country",
@@ -50,10 +57,10 @@ def read_place_matrix(spark: SparkSession, path: str, multi_line: bool = True) -
 
 
 def import_tables(spark: SparkSession, area_reports: str, place_totals: str, country_continents: str,
-                  folder: str, multi_line: bool = True) -> None:
+                  folder: str) -> None:
     """Write the three inputs to ``folder`` as the tables that the jobs read."""
-    tables = {"area_reports": read_area_reports(spark, area_reports, multi_line),
-              "place_totals": read_place_matrix(spark, place_totals, multi_line),
-              "country_continents": read_lines(spark, country_continents, multi_line)}
+    tables = {"area_reports": read_area_reports(spark, area_reports),
+              "place_totals": read_place_matrix(spark, place_totals),
+              "country_continents": read_lines(spark, country_continents)}
     for name, table in tables.items():
         table.write.mode("overwrite").parquet(table_path(folder, name))

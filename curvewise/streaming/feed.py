@@ -18,8 +18,7 @@ from pyspark.sql import types as T
 
 from curvewise.functions.names import entity_name, strip_commas
 from curvewise.operators.increments import cumulative_to_daily
-from curvewise.operators.joins import join_small
-from curvewise.plans.feed import PLACE, matrix_place_days, merge_values
+from curvewise.plans.feed import PLACE, latest_records, matrix_place_days, merge_values, place_part
 from curvewise.sources.count_feed import CLEAN_COLUMNS, classify_feed, distinct_records
 from curvewise.sources.lookup import load_continent_lookup
 
@@ -114,7 +113,9 @@ def fed_rejects(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 # -- daily increments per place, revised as records arrive ------------------
 
 VALUE_TABLE = ("province string, country string, date date, published_at timestamp_ntz, record_id long, "
-               "cumulative long, batch_id long")
+               "cumulative long, batch_id long, part int")
+# Values are stored by place, so that a batch reads only the parts that hold its places.
+VALUE_PARTS = 64
 INCREMENT_TABLE = "province string, country string, date date, increment long, batch_id long"
 
 
@@ -128,9 +129,12 @@ def start_place_increments(spark: SparkSession, feed_source: str, wide: DataFram
     the next one; places without news cost nothing.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (latest_records(classify_feed(batch).where(F.col("reason").isNull()))
-         .write.mode("overwrite").parquet(paths.batch_dir("values", batch_id)))
-        values = spark.read.schema(VALUE_TABLE).parquet(paths.table("values")).where(F.col("batch_id") <= batch_id)
+        (latest_records(classify_feed(batch).where(F.col("reason").isNull())).withColumn("part", place_part(VALUE_PARTS))
+         .repartition("part").write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("part")
+         .parquet(paths.batch_dir("values", batch_id)))
+        stored = spark.read.schema(VALUE_TABLE).parquet(paths.table("values"))
+        parts = [r[0] for r in stored.where(F.col("batch_id") == batch_id).select("part").distinct().collect()]
+        values = stored.where((F.col("batch_id") <= batch_id) & F.col("part").isin(parts))
         touched = (values.where(F.col("batch_id") == batch_id)
                    .select(F.col("province").alias("_province"), F.col("country").alias("_country")).distinct())
         same = F.col("province").eqNullSafe(F.col("_province")) & F.col("country").eqNullSafe(F.col("_country"))
@@ -145,12 +149,6 @@ def start_place_increments(spark: SparkSession, feed_source: str, wide: DataFram
     return _run(writer, available_now)
 
 
-def latest_records(records: DataFrame) -> DataFrame:
-    """The record published last for each place and day; the greatest id of equally late ones."""
-    last = F.max(F.struct("published_at", "record_id", "cumulative")).alias("last")
-    return records.groupBy(*PLACE, "date").agg(last).select(*PLACE, "date", "last.*")
-
-
 def place_increments_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """Current increment per place and feed day: that of the last batch which touched the place."""
     found = spark.read.schema(INCREMENT_TABLE).parquet(paths.table("increments"))
@@ -162,5 +160,5 @@ def continent_cases_table(spark: SparkSession, paths: StreamPaths, lookup: DataF
     """Current daily new cases per continent; countries are looked up without commas."""
     daily = (place_increments_table(spark, paths).groupBy(strip_commas("country").alias("country"), "date")
              .agg(F.sum("increment").alias("increment")))
-    return (join_small(daily, load_continent_lookup(lookup), "country").groupBy("continent", "date")
+    return (daily.join(load_continent_lookup(lookup), "country").groupBy("continent", "date")
             .agg(F.sum("increment").cast("bigint").alias("cases")))

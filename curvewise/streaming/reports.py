@@ -33,6 +33,8 @@ AREA_SCHEMA = T.StructType([
 ])
 
 WEEK = ["week_year", "week"]
+PARTIAL_TABLE = "area_code string, sum_recovered long, sum_tests long, rows long, week_year int, week int, batch_id long"
+WEEKLY_TABLE = "area_code string, avg_recovered double, avg_tests double, week_year int, week int"
 
 
 def _weekly_from_partials(partials: DataFrame) -> DataFrame:
@@ -57,6 +59,8 @@ def start_weekly_report_means(spark: SparkSession, source: str, paths: StreamPat
                    .withColumn("batch_id", F.lit(batch_id)))
         (partial.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*WEEK, "batch_id").parquet(paths.table("partials")))
+        # Written by every batch, so that the table is there before any report is valid.
+        spark.createDataFrame([], WEEKLY_TABLE).write.mode("append").parquet(paths.table("weekly"))
         touched = [(r[0], r[1]) for r in partial.select(*WEEK).distinct().collect()]
         if not touched:
             return
@@ -64,7 +68,7 @@ def start_weekly_report_means(spark: SparkSession, source: str, paths: StreamPat
         for y, w in touched:
             c = (F.col("week_year") == y) & (F.col("week") == w)
             cond = c if cond is None else cond | c
-        current = _weekly_from_partials(spark.read.parquet(paths.table("partials")).filter(cond))
+        current = _weekly_from_partials(spark.read.schema(PARTIAL_TABLE).parquet(paths.table("partials")).filter(cond))
         (current.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*WEEK).parquet(paths.table("weekly")))
 
@@ -75,9 +79,8 @@ def start_weekly_report_means(spark: SparkSession, source: str, paths: StreamPat
 
 def weekly_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """The current weekly means table maintained by the stream."""
-    return (spark.read.parquet(paths.table("weekly"))
-            .select("area_code", F.col("week_year").cast("int"), F.col("week").cast("int"),
-                    "avg_recovered", "avg_tests"))
+    return (spark.read.schema(WEEKLY_TABLE).parquet(paths.table("weekly"))
+            .select("area_code", "week_year", "week", "avg_recovered", "avg_tests"))
 
 
 def weekly_rejects(spark: SparkSession, paths: StreamPaths) -> DataFrame:

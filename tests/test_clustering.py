@@ -3,12 +3,14 @@ monthly slopes, plus the laws the clustering must satisfy."""
 
 from __future__ import annotations
 
+import random
 from collections import defaultdict
 
 import pytest
 
 from conftest import data_dir
 from curvewise import jobs
+from curvewise.operators import kmeans
 from curvewise.plans import clusters, matrix
 from curvewise.sources import read_table
 
@@ -105,3 +107,17 @@ def test_monthly_top_trending_ranks(spark):
         grp = grp.sort_values("rank")
         assert grp["rank"].tolist() == list(range(1, len(grp) + 1))
         assert grp["slope"].is_monotonic_decreasing
+
+
+def test_large_groups_read_only_the_blocks_between_clusters(spark, monkeypatch):
+    """Thousands of points in small blocks, two groups of different size, many equal values."""
+    monkeypatch.setattr(kmeans, "LEAST_BLOCK", 50)
+    monkeypatch.setattr(kmeans, "BLOCKS", 60)
+    rng = random.Random(6)
+    points = [("a", round(rng.gauss(0, 3) ** 3, 2)) for _ in range(3000)] + [("b", float(rng.choice([1, 2, 2.5, 40]))) for _ in range(700)]
+    result = kmeans.lloyd(spark.createDataFrame([*points, ("a", None)], "g string, slope double"), ["g"])
+    found = result.labels.toPandas()
+    for group in "ab":
+        own = found[found.g == group]
+        expected, cost = brute_force_lloyd(own.slope.tolist())
+        assert len(own) == sum(g == group for g, _ in points) and own.cluster.tolist() == list(expected)

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
-import math
+import random
 
 import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from curvewise.functions.calendar import parse_mdy, parse_report_time, with_week
-from curvewise.functions.render import java_double_text
+from curvewise.functions.render import double_text
 from curvewise.operators.increments import cumulative_to_daily, series_increments
 from curvewise.operators.kmeans import lloyd
 from curvewise.operators.trend import diagnostics_from_sums, fit_sums
@@ -161,15 +161,26 @@ def test_small_matrix_monthly_slopes(spark):
     assert got[("Port", 2)] == 10.0 and got[("Alpha", 2)] == 1.0 and got[("Beta South", 2)] == 2.0
 
 
-@pytest.mark.parametrize("value,text", [
+DOUBLE_TEXTS = [
     (1.2345678e7, "1.2345678E7"), (1e-4, "1.0E-4"), (0.001, "0.001"), (3.0, "3.0"),
     (123.456, "123.456"), (1e7, "1.0E7"), (9999999.0, "9999999.0"), (-2.5, "-2.5"),
     (0.1 + 0.2, "0.30000000000000004"), (0.0, "0.0"), (5.25, "5.25"), (1.479019945774904, "1.479019945774904"),
-    (-1.5e-7, "-1.5E-7"), (123456789012.0, "1.23456789012E11"),
-])
-def test_double_text(value, text):
-    assert java_double_text(value) == text
-    assert math.isclose(float(text), value)
+    (-1.5e-7, "-1.5E-7"), (123456789012.0, "1.23456789012E11"), (2e-3, "0.002"), (100.0, "100.0"), (None, None),
+    (-0.0, "-0.0"), (float("inf"), "Infinity"), (float("nan"), "NaN"), (5e-324, "5.0E-324"), (1e23, "1.0E23")]
+
+
+def test_double_text(spark):
+    """Also on numbers whose shortest digits Python's repr gives."""
+    rng = random.Random(1)
+    values = [rng.uniform(-1, 1) * 10 ** rng.randint(-12, 12) for _ in range(2000)] + [round(rng.uniform(0, 1e5), rng.randint(0, 3)) for _ in range(1000)]
+    table = spark.createDataFrame([(v,) for v, _ in DOUBLE_TEXTS] + [(v,) for v in values], "v double")
+    found = [r[0] for r in table.select(double_text("v")).collect()]
+    special = [t for _, t in DOUBLE_TEXTS]
+    assert found[:len(special)] == special
+    for value, text in zip(values, found[len(special):]):
+        digits = lambda t: t.lower().split("e")[0].replace(".", "").strip("-0")
+        assert float(text) == value and digits(text) == digits(repr(value))
+        assert ("E" in text) != (value == 0 or 1e-3 <= abs(value) < 1e7)
 
 
 def test_rendered_lines(spark):

@@ -46,6 +46,17 @@ def test_merged_totals_have_one_row_per_place_and_day_after_a_rerun(spark):
     assert not again.duplicated(["province", "country", "date"]).any()
 
 
+def test_a_feed_of_new_records_keeps_what_earlier_feeds_brought(spark, scratch_dir):
+    """The feed comes in two halves, then the first again: the table is that of the whole feed."""
+    folder, out = str(data_dir() / "sf0.001"), f"{scratch_dir}/out"
+    whole = read_table(spark, folder, "count_feed")
+    for number, half in enumerate(["record_id % 2 = 0", "record_id % 2 = 1", "record_id % 2 = 0"]):
+        read_table(spark, folder, "place_totals").write.parquet(f"{scratch_dir}/{number}/place_totals.parquet")
+        whole.where(half).write.parquet(f"{scratch_dir}/{number}/count_feed.parquet")
+        stored = jobs.store_merged_totals(spark, f"{scratch_dir}/{number}", out)
+    assert compare(stored.toPandas(), jobs.merge_feed_into_totals(spark, folder).toPandas()) == []
+
+
 class LostConnection:
     """A key-value client whose server is gone."""
 
@@ -120,6 +131,38 @@ def test_replaced_databases_hold_nothing_else(spark, scratch_dir):
         assert found == {(1, f"k{k}"): "old" for k in range(30)} | {(2, f"k{k}"): "new" for k in keys}
 
 
+def test_stopped_run_leaves_no_earlier_results(spark, scratch_dir, monkeypatch):
+    folder, results = str(data_dir() / "sf0.001"), ["query1", "query2", "query3_library", "query3_lloyd"]
+    for name in [*results, "other"]:
+        spark.createDataFrame([("old",)], "line string").write.text(f"{scratch_dir}/{name}")
+    monkeypatch.setattr(jobs.exports, "text_lines", lambda reports: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        jobs.run_all_reports(spark, folder, scratch_dir)
+    assert [spark.read.text(f"{scratch_dir}/{name}").count() for name in [*results, "other"]] == [0, 0, 0, 0, 1]
+
+
+def test_corrected_reports_replace_what_was_published(spark):
+    folder = str(data_dir() / "sf0.001")
+    store = TableKeyValueStore(spark, jobs.kv_store_path(spark))
+    store.upsert(spark.createDataFrame([(1, "kept", "v", 1), (2, "stale", "v", 1)], "db int, key string, value string, ord bigint"))
+    found = {(r.db, r.key): r.change for r in jobs.republish_corrected_reports(spark, folder).collect()}
+    stored = {(r.db, r.key): r.value for r in store.read().where("db in (2, 4)").collect()}
+    assert set(stored) == {at for at, change in found.items() if change != "removed"}
+    assert store.read().where("db = 1 and key = 'kept'").count() == 1
+    first = {(r.db, r.key): r.value for r in jobs.key_value_records(spark, folder).where("db in (2, 4)").collect()}
+    assert set(first) == {at for at, change in found.items() if change != "added"}
+    for at, change in found.items():
+        if change in ("same", "changed"):
+            assert (first[at] == stored[at]) == (change == "same")
+    assert set(found.values()) >= {"added", "changed", "same"}
+
+
+def test_weekly_stream_without_a_valid_report_has_no_rows(spark, scratch_dir):
+    raw = read_table(spark, str(data_dir() / "sf0.001"), "area_reports").limit(5)
+    raw.selectExpr("'soon' as report_time", *raw.columns[1:]).write.parquet(f"{scratch_dir}/area_reports.parquet")
+    assert jobs.stream_weekly_report_means(spark, scratch_dir, f"{scratch_dir}/progress").collect() == []
+
+
 def test_streams_take_up_where_they_stopped(spark, scratch_dir):
     folder = str(data_dir() / "sf0.001")
     first = jobs.stream_feed_to_table(spark, folder, scratch_dir).count()
