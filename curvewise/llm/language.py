@@ -125,6 +125,10 @@ def train(texts: list[list[str]], labels: list[str], epochs: int = 6, seed: int
     return net
 
 
+# Texts looked at for each one wanted, since some have no letter.
+SPARE = 4
+
+
 def labelled_sample(docs: DataFrame, train_on: Column, per_language: int, key: str, text: str,
                     label: str, pieces: int, piece_chars: int) -> tuple[list[list[str]], list[str]]:
     """Pieces of at most ``per_language`` texts of each language, the first in the order of a hash.
@@ -136,7 +140,13 @@ def labelled_sample(docs: DataFrame, train_on: Column, per_language: int, key: s
     drawn = F.filter(F.transform(F.sequence(F.lit(1), F.lit(pieces)), lambda i: F.col(text).substr(
         (F.pmod(F.xxhash64(F.col(key), i), places) + 1).cast("int"), F.lit(piece_chars))), lambda p: p.rlike(r"\p{L}"))
     first = F.regexp_extract(text, rf"(?s)\p{{L}}.{{0,{piece_chars - 1}}}", 0)
-    rows = (docs.where(train_on & F.col(label).isNotNull() & F.col(text).rlike(r"\p{L}"))
+    labelled = docs.where(train_on & F.col(label).isNotNull())
+    # Hashes under a share of their range leave some times the texts wanted, so no language fills a task.
+    least = F.lit(False)
+    for language, count in labelled.groupBy(label).count().collect():
+        wanted = min(2**64 * SPARE * per_language // count, 2**64 - 1)
+        least |= (F.col(label) == language) & (F.xxhash64(key) <= wanted - 2**63)
+    rows = (labelled.where(least & F.col(text).rlike(r"\p{L}"))
             .select(label, key, F.when(F.size(drawn) > 0, drawn).otherwise(F.array(first)).alias("pieces"))
             .withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_language)
             .orderBy(label, "n").select("pieces", label).collect())

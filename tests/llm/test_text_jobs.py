@@ -265,8 +265,8 @@ def test_benchmark_items_in_long_documents(spark):
              " ".join(prose(8, 50) + items[2].split()[:38]), " ".join(prose(8, 50) + items[3].split()[:20]), None, "", "short item"]
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
     found = find_items(frame(spark, texts).union(frame(spark, texts)), benchmark.union(benchmark)).collect()
-    assert sorted((r.doc_id, r.item_id) for r in found) == [(0, 0), (2, 1), (3, 2)]
-    assert {r.doc_id: r.n_found for r in found} == {0: 36, 2: 36, 3: 34}
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(0, 0), (2, 1), (3, 2), (7, 8)]
+    assert {r.doc_id: r.n_found for r in found} == {0: 36, 2: 36, 3: 34, 7: 1}
 
 
 def test_short_benchmark_items_are_all_found(spark):
@@ -277,6 +277,31 @@ def test_short_benchmark_items_are_all_found(spark):
     assert sorted((r.doc_id, r.item_id) for r in found) == [(k, k) for k in range(60)]
 
 
+def test_benchmark_items_equal_brute_force(spark):
+    """Items of one to thirty words, whole or in part; most share a phrase with all documents."""
+    rng = random.Random(12)
+    phrase = "which of the following is true about".split()
+    items = [" ".join(phrase * (n > 8) + prose(600 + k, n)) for k, n in enumerate([1, 2, 3, 4, 5, 6, 9, 12, 18, 25] * 4)]
+    texts = ["Who discovered penicillin first?"]
+    for k in range(120):
+        part = items[k % len(items)].split()
+        gone = rng.randint(0, len(part) // 3)
+        texts.append(" ".join(prose(k, rng.randint(0, 60)) + phrase + part[gone:] + prose(900 + k, 30)).upper())
+    items += ["who discovered penicillin first?", "penicillin  first?", "cillin first?", "", None]
+
+    def shingles(text, n=5):
+        words = (text or "").lower().split()
+        return {tuple(words[i:i + n]) for i in range(len(words) - n + 1)}
+
+    expected = set()
+    for i, item in enumerate(items):
+        n = min(len((item or "").split()), 5)
+        own = shingles(item, n) if n else set()
+        expected |= {(d, i) for d, text in enumerate(texts) if own and len(own & shingles(text, n)) >= 0.8 * len(own)}
+    found = find_items(frame(spark, texts), spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == expected and len(expected) > 60
+
+
 def test_site_lines(spark):
     pages = [("a", f"menu\ntext {i} of the page\n\nunlike the others {i * 7}") for i in range(20)]
     pages += [("b", f"page {i}\nmenu") for i in range(3)] + [("a", "copied page\nall of it")] * 10
