@@ -111,11 +111,13 @@ def merge_values(matrix: DataFrame, latest: DataFrame) -> DataFrame:
     """One value per place and day: the feed's where it has one, else the matrix's.
 
     Both sides have one value per place and day, so two plain maxima join them in
-    one hash aggregate.  ``source`` says which was taken.
+    one hash aggregate.  ``source`` says which was taken.  Rows are dealt by place, so
+    what follows place by place (windows, increments) needs no other shuffle.
     """
     none = F.lit(None).cast("bigint")
     both = (matrix.select(*PLACE, "date", F.col("cumulative").alias("_matrix"), none.alias("_feed"))
-            .unionByName(latest.select(*PLACE, "date", none.alias("_matrix"), F.col("cumulative").alias("_feed"))))
+            .unionByName(latest.select(*PLACE, "date", none.alias("_matrix"), F.col("cumulative").alias("_feed")))
+            .repartition(*PLACE))
     return (both.groupBy(*PLACE, "date").agg(F.max("_matrix").alias("_matrix"), F.max("_feed").alias("_feed"))
             .select(*PLACE, entity_name().alias("entity"), "date", F.coalesce("_feed", "_matrix").alias("cumulative"),
                     F.when(F.col("_feed").isNull(), F.lit("matrix")).otherwise(F.lit("feed")).alias("source")))
