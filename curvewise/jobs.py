@@ -332,6 +332,10 @@ def country_situation_report(spark: SparkSession, folder: str) -> DataFrame:
     return feed.country_situation_report(_matrix(spark, folder), _feed(spark, folder))
 
 
+def country_doubling_times(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.country_doubling_times(_matrix(spark, folder), _feed(spark, folder))
+
+
 def place_outbreak_peaks(spark: SparkSession, folder: str) -> DataFrame:
     return feed.place_outbreak_peaks(_matrix(spark, folder), _feed(spark, folder))
 
@@ -563,6 +567,15 @@ def stream_continent_daily_new_cases(spark: SparkSession, folder: str, progress:
     return feed_stream.continent_cases_table(spark, paths, _lookup(spark, folder))
 
 
+def stream_outbreak_alerts(spark: SparkSession, folder: str, progress: str | None = None) -> DataFrame:
+    """Stream the feed and return the places and days whose new cases doubled within a week."""
+    apply_job_conf(spark)
+    paths = _stream_paths(spark, "alerts_stream", folder, progress)
+    feed_stream.start_outbreak_alerts(
+        spark, feed_stream.stream_source(folder, "count_feed"), _matrix(spark, folder), paths)
+    return feed_stream.outbreak_alerts_table(spark, paths)
+
+
 def stream_weekly_report_means(spark: SparkSession, folder: str, progress: str | None = None) -> DataFrame:
     apply_job_conf(spark)
     paths = _stream_paths(spark, "weekly_stream", folder, progress)

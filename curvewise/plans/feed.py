@@ -256,6 +256,42 @@ def place_series(wide: DataFrame, feed: DataFrame, end: dt.date = LAST_REPORT_DA
     return feed_dense_cumulative(wide, feed, end).withColumn("new_cases", F.greatest(F.col("cumulative") - before, F.when(before.isNotNull(), 0)))
 
 
+def two_weeks_of_cases(merged: DataFrame) -> DataFrame:
+    """For each day that the feed reports: a place's new cases of the seven days up to it, and of the seven before.
+
+    A day without a value has that of the latest day before it.  ``previous_7d`` is
+    null where nothing is known of the place fourteen days earlier.
+    """
+    def total(days_ago: int) -> Column:
+        known = Window.partitionBy(*PLACE).orderBy(F.unix_date("date")).rangeBetween(Window.unboundedPreceding, -days_ago)
+        return F.last("cumulative").over(known)
+
+    totals = merged.select(*PLACE, "date", "source", "cumulative", total(7).alias("_week"), total(14).alias("_fortnight"))
+    grown = lambda now, before: F.when(F.col(before).isNotNull(), F.greatest(F.col(now) - F.col(before), F.lit(0)))
+    return totals.where(F.col("source") == "feed").select(
+        *PLACE, "date", grown("cumulative", "_week").alias("new_7d"), grown("_week", "_fortnight").alias("previous_7d"))
+
+
+def country_doubling_times(wide: DataFrame, feed: DataFrame, end: dt.date = LAST_REPORT_DAY) -> DataFrame:
+    """Per country and day: total cases, and the days since the total was at most half as large.
+
+    As in :func:`country_situation_report`, no case is counted in a province and in
+    its country.  A country's series is one array, as long as its days.
+    """
+    whole = F.coalesce("province", F.lit("")) == ""
+    days = (feed_dense_cumulative(wide, feed, end).groupBy("country", whole.alias("whole"), "date")
+            .agg(F.sum("cumulative").cast("bigint").alias("total")))
+    series = (days.groupBy("country", "whole").agg(F.collect_list(F.struct("date", "total")).alias("days"))
+              .groupBy("country").agg(F.max_by("days", "whole").alias("days")))
+
+    def since_half(day: Column) -> Column:
+        half = F.filter("days", lambda d: (d["date"] < day["date"]) & (d["total"] * 2 <= day["total"]))
+        return F.when(day["total"] > 0, F.datediff(day["date"], F.array_max(F.transform(half, lambda d: d["date"]))))
+
+    return series.select("country", F.inline(F.transform("days", lambda d: F.struct(
+        d["date"].alias("date"), d["total"].alias("total_cases"), since_half(d).alias("doubling_days")))))
+
+
 def country_situation_report(wide: DataFrame, feed: DataFrame, end: dt.date = LAST_REPORT_DAY) -> DataFrame:
     """Per country: total cases, new cases of the last seven days and of the seven before.
 

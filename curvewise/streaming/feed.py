@@ -10,6 +10,7 @@ so a stopped query resumes where it left off.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from pyspark.sql import types as T
 
 from curvewise.functions.names import entity_name, strip_commas
 from curvewise.operators.increments import cumulative_to_daily
-from curvewise.plans.feed import PLACE, latest_records, matrix_place_days, merge_values, place_part
+from curvewise.plans.feed import PLACE, latest_records, matrix_place_days, merge_values, place_part, two_weeks_of_cases
 from curvewise.sources.count_feed import CLEAN_COLUMNS, classify_feed, distinct_records
 from curvewise.sources.lookup import load_continent_lookup
 
@@ -117,16 +118,17 @@ VALUE_TABLE = ("province string, country string, date date, published_at timesta
 # Values are stored by place, so that a batch reads only the parts that hold its places.
 VALUE_PARTS = 64
 INCREMENT_TABLE = "province string, country string, date date, increment long, batch_id long"
+WEEKLY_CASE_TABLE = "province string, country string, date date, new_7d long, previous_7d long, batch_id long"
 
 
-def start_place_increments(spark: SparkSession, feed_source: str, wide: DataFrame, paths: StreamPaths,
-                           max_files: int | None = None, available_now: bool = True):
-    """Keep each place's daily new cases current as feed records stream in.
+def _follow_places(spark: SparkSession, feed_source: str, wide: DataFrame, paths: StreamPaths, name: str,
+                   derive: Callable[[DataFrame], DataFrame], max_files: int | None, available_now: bool):
+    """Keep ``derive(merged series)`` current in the table ``name`` as feed records stream in.
 
     A batch stores the latest record of each of its place-days, and then works
     out anew the series of the places it touched, from the matrix and all values
-    stored for them.  A late record or a revision thus corrects its own day and
-    the next one; places without news cost nothing.
+    stored for them.  A late record or a revision thus corrects every day that
+    depends on it; places without news cost nothing.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         (latest_records(classify_feed(batch).where(F.col("reason").isNull())).withColumn("part", place_part(VALUE_PARTS))
@@ -140,15 +142,23 @@ def start_place_increments(spark: SparkSession, feed_source: str, wide: DataFram
         same = F.col("province").eqNullSafe(F.col("_province")) & F.col("country").eqNullSafe(F.col("_country"))
         latest = latest_records(values.join(touched, same, "left_semi"))
         merged = merge_values(matrix_place_days(wide.join(touched, same, "left_semi")), latest)
-        daily = cumulative_to_daily(merged, PLACE, "date", "cumulative", "increment").where(F.col("source") == "feed")
-        (daily.select(*PLACE, "date", "increment").write.mode("overwrite")
-         .parquet(paths.batch_dir("increments", batch_id)))
+        derive(merged).write.mode("overwrite").parquet(paths.batch_dir(name, batch_id))
 
     writer = (read_feed_stream(spark, feed_source, max_files).writeStream.foreachBatch(write_batch)
               .option("checkpointLocation", paths.checkpoint))
     return _run(writer, available_now)
 
 
+def start_place_increments(spark: SparkSession, feed_source: str, wide: DataFrame, paths: StreamPaths,
+                           max_files: int | None = None, available_now: bool = True):
+    """Keep each place's daily new cases current as feed records stream in."""
+    def increments(merged: DataFrame) -> DataFrame:
+        daily = cumulative_to_daily(merged, PLACE, "date", "cumulative", "increment")
+        return daily.where(F.col("source") == "feed").select(*PLACE, "date", "increment")
+
+    return _follow_places(spark, feed_source, wide, paths, "increments", increments, max_files, available_now)
+
+
 def place_increments_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """Current increment per place and feed day: that of the last batch which touched the place."""
     found = spark.read.schema(INCREMENT_TABLE).parquet(paths.table("increments"))
@@ -162,3 +172,22 @@ def continent_cases_table(spark: SparkSession, paths: StreamPaths, lookup: DataF
              .agg(F.sum("increment").alias("increment")))
     return (daily.join(load_continent_lookup(lookup), "country").groupBy("continent", "date")
             .agg(F.sum("increment").cast("bigint").alias("cases")))
+
+
+# -- outbreak alerts ----------------------------------------------------------
+
+def start_outbreak_alerts(spark: SparkSession, feed_source: str, wide: DataFrame, paths: StreamPaths,
+                          max_files: int | None = None, available_now: bool = True):
+    """Keep the new cases of two successive weeks current for each place and feed day.
+
+    Days without an alert are stored too, so that a revision can withdraw one.
+    """
+    return _follow_places(spark, feed_source, wide, paths, "weekly_cases", two_weeks_of_cases, max_files, available_now)
+
+
+def outbreak_alerts_table(spark: SparkSession, paths: StreamPaths, at_least: int = 50, growth: int = 2) -> DataFrame:
+    """Places and days with ``at_least`` new cases within seven days, and ``growth`` times those of the week before."""
+    found = spark.read.schema(WEEKLY_CASE_TABLE).parquet(paths.table("weekly_cases"))
+    last = F.max(F.struct("batch_id", "new_7d", "previous_7d")).alias("last")
+    return (found.groupBy(*PLACE, "date").agg(last).select(*PLACE, "date", "last.new_7d", "last.previous_7d")
+            .where((F.col("new_7d") >= at_least) & (F.col("new_7d") >= growth * F.col("previous_7d"))))

@@ -105,6 +105,24 @@ def test_situation_and_peaks_equal_plain_python(spark):
         assert r.last_reported == max(d for p in used for d, (_, filled) in series[p].items() if not filled)
 
 
+def test_doubling_times_equal_plain_python(spark):
+    folder = str(data_dir() / FOLDER)
+    places, totals = collections.defaultdict(set), collections.defaultdict(int)
+    dense = jobs.feed_dense_cumulative(spark, folder).collect()
+    for r in dense:
+        places[r.country].add(r.province)
+    for r in dense:
+        if not r.province or not any(not p for p in places[r.country]):
+            totals[r.country, r.date] += r.cumulative
+    found = {(r.country, r.date): (r.total_cases, r.doubling_days) for r in jobs.country_doubling_times(spark, folder).collect()}
+    days = collections.defaultdict(list)
+    for (country, date), total in sorted(totals.items()):
+        half = [d for d, v in days[country] if 2 * v <= total]
+        days[country].append((date, total))
+        assert found.pop((country, date)) == (total, (date - half[-1]).days if half and total > 0 else None)
+    assert not found
+
+
 def test_weekly_testing_report(spark):
     rows = [("2020-03-01T17:00:00", "A", 10, 100, 5, 1), ("2020-03-02T17:00:00", "A", 8, 90, 9, None),
             ("2020-03-02T18:00:00", "A", 14, 120, 6, 2), ("2020-03-02T18:00:00", "A", 15, 110, 4, 3),

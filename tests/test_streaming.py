@@ -3,6 +3,8 @@ and with a stop and restart in the middle."""
 
 from __future__ import annotations
 
+import collections
+import datetime as dt
 import os
 
 import pytest
@@ -87,6 +89,34 @@ def test_place_increment_stream_matches_merge(spark, scratch_dir):
     assert compare(cont.toPandas(), exp_cont.toPandas()) == []
 
 
+@pytest.mark.parametrize("newest_first", [False, True])
+def test_outbreak_alerts_equal_plain_python(spark, scratch_dir, newest_first):
+    folder = str(data_dir() / FOLDER)
+    feed, wide = read_table(spark, folder, "count_feed"), read_table(spark, folder, "place_totals")
+    parts = land_in_arrival_order(feed, "published_at", os.path.join(scratch_dir, "staged"), 4)
+    parts = parts[::-1] if newest_first else parts
+    landing = os.path.join(scratch_dir, "landing")
+    paths = feed_stream.StreamPaths(os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ck"))
+    for some in (parts[:2], parts[2:]):
+        move_into(some, landing)
+        feed_stream.start_outbreak_alerts(spark, landing, wide, paths, max_files=1)
+    got = {tuple(r) for r in feed_stream.outbreak_alerts_table(spark, paths).collect()}
+
+    series = collections.defaultdict(dict)
+    for r in feed_plans.merge_feed_into_totals(wide, feed).collect():
+        series[r.province, r.country][r.date] = (r.cumulative, r.source)
+    expected = set()
+    for place, values in series.items():
+        total = lambda d: next((values[x][0] for x in sorted(values, reverse=True) if x <= d), None)
+        for day in (d for d, (_, source) in values.items() if source == "feed"):
+            now, week, fortnight = (total(day - dt.timedelta(days=n)) for n in (0, 7, 14))
+            if fortnight is not None:
+                new, previous = max(0, now - week), max(0, week - fortnight)
+                if new >= 50 and new >= 2 * previous:
+                    expected.add((*place, day, new, previous))
+    assert expected and got == expected
+
+
 def test_weekly_stream_equals_batch(spark, scratch_dir):
     areas = read_table(spark, str(data_dir() / "odd"), "area_reports")
     parts = land_in_arrival_order(areas, "area_code", os.path.join(scratch_dir, "staged"), 5)
