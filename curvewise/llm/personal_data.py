@@ -2,14 +2,17 @@
 
 Spans that keep their kind's strict form count always.  Looser spans, such as a
 mail address written with "(at)" or a phone number without its country, are
-judged by weak supervision.  Three labelers vote on every span: its form, a list
-of known values, and the words before it.  Expectation-maximisation over all
-spans of the corpus estimates how far each labeler can be trusted and with that
-how likely each combination of votes means personal data; a classifier over the
-votes and the span's length is then trained on these likelihoods.
+judged by weak supervision.  Three labelers vote for or against every such span,
+or abstain: its form, lists of known values, and the words before it.
+Expectation-maximisation over the spans of the corpus estimates how far each
+labeler can be trusted, and with that how likely each combination of votes means
+personal data.  A classifier over the votes, the span's length and the word before
+it is then trained on these likelihoods.  Spans of strict form teach both how lists
+and words speak for real data.
 
 Texts are searched with Spark's own expressions.  The driver sees only how often
-each combination of votes occurs, a few hundred numbers for any corpus.
+each combination of votes, length and hashed word occurs, a bounded number of rows
+for any corpus.
 """
 
 from __future__ import annotations
@@ -35,28 +38,45 @@ STRICT = {
 }
 # Looser forms that the labelers judge.
 LOOSE = {
-    "email": r"(?i)(?<![a-z0-9._%+-])[a-z0-9._%+-]{1,64}\x20?[(\[]at[)\]]\x20?[a-z0-9-]{1,63}"
-             r"(?:\x20?(?:\.|[(\[]dot[)\]])\x20?[a-z0-9-]{1,63}){1,8}",
-    "ip": r"(?<![0-9A-Fa-f:])(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}(?![0-9A-Fa-f:])",
-    "card": r"(?<![0-9-])[0-9]{4}([\x20.-])[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?![0-9-])",
-    "phone": r"(?<![0-9+)-])(?:\([0-9]{3}\)\x20?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}(?![0-9-])",
+    "email": r"(?i)(?<![a-z0-9._%+-])[a-z0-9._%+-]{1,64}+(?:\x20?[(\[{]\x20?(?:at|@)\x20?[)\]}]\x20?|\x20(?:at|@)\x20)[a-z0-9-]{1,63}+"
+             r"(?:(?:\.|\x20?[(\[{]\x20?(?:dot|\.)\x20?[)\]}]\x20?|\x20dot\x20)[a-z0-9-]{1,63}+){1,8}",
+    "ip": r"(?<![0-9A-Za-z:.])(?:[0-9A-Fa-f]{1,4}(?:::?[0-9A-Fa-f]{1,4}){2,7}|[0-9]{1,3}(?:[(\[]\.[)\]][0-9]{1,3}){3})(?![0-9A-Za-z:])",
+    "card": r"(?<![0-9.+-])[0-9]{4}([\x20._/-]{1,3})[0-9]{4,6}\1[0-9]{4,5}(?:\1[0-9]{1,4})?(?![0-9])",
+    "phone": r"(?<![0-9A-Za-z+.,:/#_-])(?:\([0-9]{2,5}\)\x20?[0-9]{2,8}(?:[\x20./-][0-9]{2,8}){0,3}"
+             r"|[0-9]{2,5}(?:[\x20./-][0-9]{2,8}){1,4}|[0-9]{7,13})(?![0-9A-Za-z_-]|[.,:/][0-9])",
 }
-# Known values: top-level domains, documentation and private networks excluded, card issuers, area codes.
+# How such a value is written when it is real; the form of a card number is its check digit.
+FORM = {
+    "email": r"(?i)[(\[{]|\x20dot\x20",
+    "ip": r"^(?:[0-9A-Fa-f]+(?::[0-9A-Fa-f]+){7}|(?!.*::.*::).*::.*|(?:(?:1?[0-9]?[0-9]|2[0-4][0-9]|25[0-5])(?:\W+|$)){4})$",
+    "phone": r"^(?:\([0-9]+\)|0[0-9]|[0-9]{3}([\x20./-])[0-9]{3}\1[0-9]{4}$|[0-9]{10}$)(?!.{20})",
+}
+# Known values: endings of mail addresses (two letters are a country's), networks that aren't
+# private or for examples, the number ranges of card issuers, and the calling codes of countries
+# or, for numbers without one, the area codes that can be dialled.
+GENERIC_ENDINGS = ("com org net edu gov mil int info biz name pro mobi jobs travel coop museum aero asia cat tel post "
+                   "app dev online site shop store blog cloud email tech").split()
+CALLING_CODES = (r"1|7|2(?:[07]|[1-689][0-9])|3(?:[0-469]|[578][0-9])|4(?:[013-9]|2[013])|5(?:[1-8]|[09][0-9])"
+                 r"|6(?:[0-6]|[7-9][0-9])|8(?:[1246]|[058][0-9])|9(?:[0-58]|[679][0-9])")
 KNOWN = {
-    "email": r"(?i)(?:com|org|net|edu|gov|info|io|de|fr|es|uk|it|eu)$",
-    "ip": r"^(?!0|10\.|127\.|192\.168\.|169\.254\.|2001:0?db8)",
-    "card": r"^(?:4|5[1-5]|2[2-7]|3[47]|6(?:011|5))",
-    "phone": r"^(?:\+(?:1|3[0-9]|4[0-9]|5[1-8]|6[0-6]|7|8[1246]|9[0-58])|\(?[2-9])",
+    "email": r"(?i)(?:[^a-z0-9-])(?:[a-z]{2}|" + "|".join(GENERIC_ENDINGS) + ")$",
+    "ip": r"(?i)^(?!0|10\D|127\D|192\D+168\D|169\D+254\D|172\D+(?:1[6-9]|2[0-9]|3[01])\D|fe80|f[cd]|2001:0?db8)(?:[23][0-9a-f]{3}:|[0-9]{1,3}\W)",
+    "card": r"^(?:4|5[0-8]|2[2-7]|3[0-9]|6)",
+    "phone": rf"^(?:(?:\+|00)(?:{CALLING_CODES})|\(?0[1-9]|\(?[2-9](?!11)[0-9]{{2}}\W*[2-9][0-9]{{2}}\W*[0-9]{{4}}$)",
 }
-# Words that announce such a value, in the languages of the corpus.
+# Words that announce such a value, in the languages of the corpus, and words that announce another number.
 CONTEXT = {
-    "email": r"(?i)mail|contact|write|kontakt|correo|courriel",
-    "ip": r"(?i)\bip\b|address|server|host|client|adresse|direcci",
-    "card": r"(?i)card|visa|credit|payment|karte|carte|tarjeta",
-    "phone": r"(?i)phone|\btel|call|fax|mobile|anruf|appel|llam",
+    "email": "e-?mail|mail|contact|write|reach|kontakt|schreib|correo|courriel|contacto|escrib",
+    "ip": "ip|ipv4|ipv6|address|server|host|client|login|adresse|direcci",
+    "card": "card|visa|mastercard|amex|credit|debit|payment|paid|karte|carte|tarjeta",
+    "phone": r"phone|telephone|tel|call|fax|mobile|cell|dial|ring|text|whatsapp|sms|telefon|handy|anruf|appel|portable|m[oó]vil|tel[eé]f|llam",
 }
+OTHERWISE = ("part|order|invoice|ref|reference|isbn|issn|version|date|dated|serial|sku|item|model|page|pages|lot|batch|code|"
+             "ticket|case|article|time|look|arrive|teil|bestell|rechnung|datum|seite|pi[eè]ce|commande|facture|pedido|factura|fecha")
 CONTEXT_CHARS = 40
 VOTES = ("form", "known", "context")
+ABSTAIN = -1
+WORD_BUCKETS = 64
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -98,15 +118,26 @@ def strict_form(kind: str, value: Column) -> Column:
     }[kind]
 
 
-def voted(kind: int, spans: Column, strict: Column | bool) -> Column:
-    """Each span with its kind and the labelers' votes."""
+def context_vote(kind: str, before: Column) -> Column:
+    """The vote of the last word before the span that announces something."""
+    last = F.regexp_extract(before, rf"(?is).*(?<!\p{{L}})({CONTEXT[kind]}|{OTHERWISE})", 1)
+    return F.when(last == "", ABSTAIN).otherwise(last.rlike(rf"(?i)^(?:{CONTEXT[kind]})$").cast("int"))
+
+
+def voted(kind: int, spans: Column, strict: bool) -> Column:
+    """Each span with its kind, the labelers' votes (1, 0 or ``ABSTAIN``), its length and the word before it."""
     name = KINDS[kind]
-    return F.transform(spans, lambda s: F.struct(
-        F.lit(kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end"),
-        F.lit(strict).alias("strict"),
-        F.lit(True).alias("form") if strict else (luhn(s["value"]) if name == "card" else s["value"].rlike(r"[0-9@.]")).alias("form"),
-        s["value"].rlike(KNOWN[name]).alias("known"), s["before"].rlike(CONTEXT[name]).alias("context"),
-        F.floor(F.log2(s["end"] - s["start"] + F.lit(1))).cast("int").alias("size")))
+
+    def votes(s: Column) -> Column:
+        form = F.lit(ABSTAIN) if strict else (luhn(s["value"]) if name == "card" else s["value"].rlike(FORM[name])).cast("int")
+        word = F.lower(F.regexp_extract(s["before"], r"(\p{L}+)\P{L}*$", 1))
+        return F.struct(
+            F.lit(kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end"), F.lit(strict).alias("strict"),
+            form.alias("form"), s["value"].rlike(KNOWN[name]).cast("int").alias("known"), context_vote(name, s["before"]).alias("context"),
+            F.floor(F.log2(s["end"] - s["start"] + F.lit(1))).cast("int").alias("size"),
+            F.when(word == "", -1).otherwise(F.pmod(F.xxhash64(word), F.lit(WORD_BUCKETS))).cast("int").alias("word"))
+
+    return F.transform(spans, votes)
 
 
 def candidates(text: Column) -> Column:
@@ -120,50 +151,79 @@ def candidates(text: Column) -> Column:
         own, F.filter(more, lambda m: ~F.exists(own, lambda s: (s["start"] < m["end"]) & (m["start"] < s["end"]))))))))
 
 
-def estimate(counts: dict[tuple, int], rounds: int = 50) -> dict[tuple, float]:
+def logistic(odds: float) -> float:
+    return 1 / (1 + math.exp(-max(-500.0, min(500.0, odds))))
+
+
+def estimate(counts: dict[tuple, int], certain: dict[tuple, int] | None = None, rounds: int = 50) -> dict[tuple, float]:
     """The likelihood of personal data for each (kind, votes...), by expectation-maximisation.
 
     Labelers err independently; each kind has its own error rates and share of
-    personal data.  The start is the share of votes in favour.
+    personal data.  A vote is 1, 0 or ``ABSTAIN``, which says nothing.  ``certain``
+    counts the votes on spans known to be personal data.  Labelers that voted on these
+    recognise personal data as often as they did there; otherwise two labelers that look
+    at the same digits would outvote the words before them.  The start is the share of
+    votes in favour.
     """
-    chance = {p: (sum(p[1:]) + 0.5) / (len(p)) for p in counts}
+    def first(votes: tuple) -> float:
+        cast = [v for v in votes if v != ABSTAIN]
+        return (sum(cast) + 0.5) / (len(cast) + 1)
+
+    chance = {p: first(p[1:]) for p in counts}
     for _ in range(rounds):
         new = {}
         for kind in {p[0] for p in counts}:
             own = {p: n for p, n in counts.items() if p[0] == kind}
             yes = {p: n * chance[p] for p, n in own.items()}
-            total_yes, total = sum(yes.values()), sum(own.values())
-            rates = [((sum(yes[p] for p in own if p[1 + v]) + 1) / (total_yes + 2),
-                      (sum(own[p] - yes[p] for p in own if p[1 + v]) + 1) / (total - total_yes + 2))
-                     for v in range(len(VOTES))]
+            no = {p: n - yes[p] for p, n in own.items()}
+            sure = {p: n for p, n in (certain or {}).items() if p[0] == kind}
+
+            def rate(rows: dict[tuple, float], v: int) -> float:
+                return ((sum(n for p, n in rows.items() if p[1 + v] == 1) + 1)
+                        / (sum(n for p, n in rows.items() if p[1 + v] != ABSTAIN) + 2))
+
+            rates = [(rate(sure if any(p[1 + v] != ABSTAIN for p in sure) else yes, v), rate(no, v)) for v in range(len(VOTES))]
             for p in own:
-                odds = math.log((total_yes + 1) / (total - total_yes + 1))
+                odds = math.log((sum(yes.values()) + 1) / (sum(no.values()) + 1))
                 for vote, (a, b) in zip(p[1:], rates):
-                    odds += math.log(a / b if vote else (1 - a) / (1 - b))
-                new[p] = 1 / (1 + math.exp(-max(-500.0, min(500.0, odds))))
+                    if vote != ABSTAIN:
+                        odds += math.log(a / b if vote else (1 - a) / (1 - b))
+                new[p] = logistic(odds)
         chance = new
     return chance
 
 
-def train_classifier(counts: dict[tuple, int], chance: dict[tuple, float]) -> dict[tuple, float]:
-    """Naive Bayes over the kind, the votes and the length, from (kind, votes..., size) counts.
+def train_classifier(counts: dict[tuple, int], chance: dict[tuple, float],
+                     certain: dict[tuple, int] | None = None) -> dict[tuple, float]:
+    """Naive Bayes over the kind, the votes and what else is known of a span, from (kind, votes..., more...) counts.
 
-    The likelihoods of :func:`estimate` are its labels.  Returns the probability
-    of personal data for each combination seen.
+    The likelihoods of :func:`estimate` are its labels; ``certain`` ones are personal
+    data.  Returns the probability of personal data for each combination in ``counts``.
     """
+    share: dict = defaultdict(lambda: [1.0, 1.0])
     seen: dict = defaultdict(lambda: [1.0, 1.0])
-    features = lambda p: [("kind", p[0])] + [(p[0], i, v) for i, v in enumerate(p[1:])]
-    for p, n in counts.items():
+    total: dict = defaultdict(lambda: [2.0, 2.0])
+    features = lambda p: [(p[0], i, v) for i, v in enumerate(p[1:]) if i >= len(VOTES) or v != ABSTAIN]
+
+    def learn(p: tuple, yes: float, no: float) -> None:
         for f in features(p):
-            seen[f][0] += n * chance[p[:-1]]
-            seen[f][1] += n * (1 - chance[p[:-1]])
+            for table, name in ((seen, f), (total, f[:2])):
+                table[name][0] += yes
+                table[name][1] += no
+
+    for p, n in counts.items():
+        likely = chance[p[:1 + len(VOTES)]]
+        share[p[0]][0] += n * likely
+        share[p[0]][1] += n * (1 - likely)
+        learn(p, n * likely, n * (1 - likely))
+    for p, n in (certain or {}).items():
+        learn(p, n, 0)
     out = {}
     for p in counts:
-        yes, no = seen["kind", p[0]]
-        odds = math.log(yes / no)
-        for f in features(p)[1:]:
-            odds += math.log(seen[f][0] / yes) - math.log(seen[f][1] / no)
-        out[p] = 1 / (1 + math.exp(-max(-500.0, min(500.0, odds))))
+        odds = math.log(share[p[0]][0] / share[p[0]][1])
+        for f in features(p):
+            odds += math.log(seen[f][0] / total[f[:2]][0]) - math.log(seen[f][1] / total[f[:2]][1])
+        out[p] = logistic(odds)
     return out
 
 
@@ -177,18 +237,20 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text",
     stay, other columns are ignored.
     """
     found = docs.select(key, candidates(F.coalesce(F.col(text), F.lit(""))).alias("found"))
-    columns = ["kind", *VOTES, "size"]
-    rows = found.select(F.inline("found")).groupBy(*columns).count().collect()
-    counts = {tuple(int(r[c]) for c in columns): r["count"] for r in rows}
-    patterns: dict[tuple, int] = defaultdict(int)
-    for p, n in counts.items():
-        patterns[p[:-1]] += n
-    accepted = sorted(p for p, chance in train_classifier(counts, estimate(patterns)).items() if chance >= sure)
-    code = lambda s: F.concat_ws(",", *[s[c].cast("int").cast("string") for c in columns])
-    trusted = F.array(*[F.lit(",".join(map(str, p))) for p in accepted]).cast("array<string>")
+    columns = ["kind", *VOTES, "size", "word"]
+    rows = found.select(F.inline("found")).groupBy("strict", *columns).count().collect()
+    counts = {strict: {tuple(r[c] for c in columns): r["count"] for r in rows if r.strict == strict} for strict in (True, False)}
+    votes: dict[bool, dict[tuple, int]] = {True: defaultdict(int), False: defaultdict(int)}
+    for strict, own in counts.items():
+        for p, n in own.items():
+            votes[strict][p[:1 + len(VOTES)]] += n
+    chance = estimate(votes[False], votes[True])
+    accepted = sorted(p for p, likely in train_classifier(counts[False], chance, counts[True]).items() if likely >= sure)
+    code = lambda s: F.concat_ws(",", *[s[c].cast("string") for c in columns])
+    trusted = [",".join(map(str, p)) for p in accepted]
     short = lambda spans: F.transform(spans, lambda s: F.struct(
         F.element_at(F.array(*map(F.lit, KINDS)), s["kind"] + 1).alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
     result = bind(candidates(F.coalesce(F.col(text), F.lit(""))), lambda found: F.struct(
         short(F.filter(found, lambda s: s["strict"])).alias("strict"),
-        short(F.filter(found, lambda s: s["strict"] | F.array_contains(trusted, code(s)))).alias("spans")))
+        short(F.filter(found, lambda s: s["strict"] | code(s).isin(trusted))).alias("spans")))
     return docs.select(key, F.inline(F.array(result)))

@@ -103,16 +103,35 @@ def default_rules(text: str = "text") -> dict[str, Column]:
     }
 
 
-def order_rules(sample: DataFrame, rules: dict[str, Column]) -> list[str]:
-    """The rules by rejections per second on ``sample``, best first."""
+def rejections_per_second(sample: DataFrame, rules: dict[str, Column], repeats: int = 20) -> dict[str, float]:
+    """The share of ``sample`` that each rule rejects, by the seconds it takes to ask it of all rows.
+
+    A rule is asked ``repeats`` times of every row, and the time of the same job
+    without a rule is taken off.  Of two runs the faster one counts, since the first
+    also compiles the rule.
+    """
     sample = sample.cache()
-    total = sample.count()
-    gain = {}
-    for name, rule in rules.items():
-        begin = time.perf_counter()
-        rejected = sample.agg(F.count(F.when(rule, 1))).first()[0]
-        gain[name] = rejected / max(total, 1) / (time.perf_counter() - begin)
+    total = max(sample.count(), 1)
+    many = sample.withColumn("__again", F.explode(F.sequence(F.lit(1), F.lit(repeats))))
+
+    def run(rule: Column) -> tuple[float, int]:
+        job, times = many.agg(F.count(F.when(rule, 1))), []
+        for _ in range(2):
+            begin = time.perf_counter()
+            rejected = job.first()[0]
+            times.append(time.perf_counter() - begin)
+        return min(times), rejected // repeats
+
+    empty, _ = run(F.col("__again") < 0)
+    measured = {name: run(rule) for name, rule in rules.items()}
     sample.unpersist()
+    # Differences below a millisecond can't be told from chance.
+    return {name: rejected / total / max(seconds - empty, 0.001) for name, (seconds, rejected) in measured.items()}
+
+
+def order_rules(sample: DataFrame, rules: dict[str, Column]) -> list[str]:
+    """The rules by rejections per second on ``sample``, best first."""
+    gain = rejections_per_second(sample, rules)
     return sorted(rules, key=lambda name: -gain[name])
 
 
@@ -124,14 +143,15 @@ def judge_quality(docs: DataFrame, rules: dict[str, Column] | None = None, key:
     ``max_repeated`` of their words in repeated windows; a null or empty text is
     one of them.  ``kept`` holds for the others unless a rule rejects them; a
     rule that comes to null rejects nothing.  Repeated rows stay.  The order of
-    the rules is measured on ``sample_rows`` rows.
+    the rules is measured on about ``sample_rows`` rows, drawn evenly from all.
     """
     docs = docs.select(key, text)
+    sample = docs.sample(min(1.0, sample_rows / max(docs.count(), 1)), seed=1).repartition(8)
     counted = text_counts(docs, text)
     rules = default_rules(text) if rules is None else rules
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > F.col("n_words") * F.lit(max_repeated).cast("decimal(4,3)"))
     rejected = F.when(failed, True)
-    for name in order_rules(text_counts(docs.limit(sample_rows), text), rules):
+    for name in order_rules(text_counts(sample, text), rules):
         rejected = rejected.when(rules[name], True)
     return counted.select(key, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                           failed.alias("base_failed"), (~rejected.otherwise(False)).alias("kept"))

@@ -12,6 +12,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from curvewise.llm import queries
@@ -22,7 +23,7 @@ from curvewise.llm.language import identify_languages
 from curvewise.llm.language_model import score_documents
 from curvewise.llm.near_copies import near_copy_classes
 from curvewise.llm.personal_data import estimate, find_personal_data, train_classifier
-from curvewise.llm.quality_rules import judge_quality
+from curvewise.llm.quality_rules import default_rules, judge_quality, order_rules, text_counts
 from curvewise.llm.site_lines import drop_site_lines
 from curvewise.llm.token_store import PerfectHash, read_tokens, write_tokens
 
@@ -370,6 +371,26 @@ def test_votes_are_weighed_by_reliability():
     assert train_classifier(sized, chance)[0, 1, 1, 1, 3] > 0.9
 
 
+def test_loose_personal_data_is_told_from_other_numbers(spark):
+    """All names, addresses and numbers here are made up for the test."""
+    rng = random.Random(21)
+    number = lambda: f"{rng.randint(212, 989)}-{rng.randint(212, 989)}-{rng.randint(1000, 9999)}"
+    phones = [rng.choice(["my phone is ", "call me on ", "Tel. "]) + number() for _ in range(300)]
+    parts = [rng.choice(["part no. ", "order ", "invoice "]) + number() for _ in range(300)]
+    dates = [f"as of 2020-0{rng.randint(1, 9)}-{rng.randint(10, 28)} all was well" for _ in range(300)]
+    mails = [f"write to {w} (at) {v} dot {rng.choice(['com', 'org', 'de'])}" for w, v in zip(prose(5, 100), prose(6, 100))]
+    places = [f"we met {w} at {v}.{u} they said" for w, v, u in zip(prose(7, 100), prose(8, 100), prose(9, 100, "xyzqw"))]
+    strict = [f"phone +1 {number()}, mail {w}@{w}.com" for w in prose(10, 200)]
+    texts = phones + parts + dates + mails + places + strict
+    found = rows(find_personal_data(frame(spark, texts).repartition(4)))
+    hits = [sum(bool(found[i].spans) for i in range(a, b)) for a, b in ((0, 300), (300, 600), (600, 900), (900, 1000), (1000, 1100))]
+    assert hits[0] >= 270 and hits[3] >= 90, hits
+    assert hits[1] <= 15 and hits[2] == 0 and hits[4] <= 5, hits
+    start = texts[0].index(re.search("[0-9]", texts[0])[0])
+    assert [tuple(s) for s in found[0].spans] == [("phone", start, len(texts[0]))]
+    assert not any(r.strict for i, r in found.items() if i < 1100)
+
+
 def plain_counts(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     seen = collections.Counter(tuple(words[i:i + 5]) for i in range(len(words) - 4))
@@ -390,6 +411,28 @@ def test_quality_counts_equal_plain_ones(spark):
     assert all(found[i].kept for i in range(800, 820))
 
 
+def test_each_quality_rule_rejects_what_it_is_for(spark):
+    good = " ".join(["the"] + prose(1, 60))
+    bad = {"word_length": " ".join(x * 30 for x in "abcdefghijkl"), "symbols": " ".join(f"{w} #$%" for w in prose(2, 20)) + "###",
+           "repeated_lines": "\n".join(["ab cd"] * 9 + prose(3, 3)) + " the " + " ".join(prose(5, 120)),
+           "few_letters": " ".join(str(k * 7919) for k in range(1000, 1040)), "capitals": good.upper(),
+           "no_common_word": " ".join(prose(6, 80, "kqxz"))}
+    names = list(bad)
+    counted = text_counts(frame(spark, [*bad.values(), good]))
+    for i, (name, rule) in enumerate(default_rules().items()):
+        verdicts = {r.doc_id: r.bad for r in counted.select("doc_id", rule.alias("bad")).collect()}
+        assert verdicts[names.index(name)] and not verdicts[len(bad)], name
+    kept = rows(judge_quality(frame(spark, [*bad.values(), good])))
+    assert [kept[i].kept for i in range(len(bad) + 1)] == [False] * len(bad) + [True]
+
+
+def test_rules_are_ordered_by_rejections_per_cost(spark):
+    sample = frame(spark, [" ".join(prose(k, 300)) for k in range(200)])
+    dear = F.length(F.regexp_replace("text", r"(?:[a-z]+ ?){3}|\\s", "")) >= 0
+    rules = {"rare": F.col("doc_id") == 0, "dear": dear, "cheap": F.col("doc_id") >= 0, "never": F.col("doc_id") < 0}
+    assert order_rules(sample, rules)[0] == "cheap" and order_rules(sample, rules)[-1] == "never"
+
+
 def test_corpus_pipeline_from_end_to_end(spark, library, scratch_dir):
     """What every stage is there to remove goes; all else comes out as its token ids."""
     english, german = prose(1, 400, "theandofwr"), prose(2, 400, "derundschßü")
