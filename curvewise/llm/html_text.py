@@ -3,8 +3,10 @@
 The tree of a page is built with the end tags that HTML lets authors leave out,
 hidden parts are passed over, and each element is laid out when it closes:
 blocks on lines of their own, paragraphs with an empty line around them, list
-items with their mark, and the cells of a table in aligned columns.  Nothing
-visible is left out, navigation and advertisements included.
+items with their mark, and the cells of a table in aligned columns, those that
+span several rows or columns included.  Style rules of the page that hide or show
+single elements are followed.  Nothing visible is left out, navigation and
+advertisements included.
 """
 
 from __future__ import annotations
@@ -12,11 +14,13 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
-from html import unescape
+from html import escape, unescape
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from curvewise.llm.page_styles import PageStyles
 from curvewise.llm.pretokens import texts_of
 
 # Elements by what they do in a layout.
@@ -44,8 +48,10 @@ P_SCOPE = {"td", "th", "table", "caption", "button", "object"}
 
 TAG = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+)(?:>|$)", re.S)
 ATTRIBUTE = re.compile(r"([^\s\"'>/=][^\s/>=]*)(?:\s*=\s*(?:\"([^\"]*)\"?|'([^']*)'?|([^\s>\"']*)))?")
-MAY_HIDE = re.compile(r"hidden|none|collapse", re.I)
-HIDING = {"display": {"none"}, "visibility": {"hidden", "collapse"}}
+MAY_HIDE = re.compile(r"hidden|display|visibility", re.I)
+# Inputs that show no text, and the labels of buttons without a value.
+TEXTLESS = set("hidden checkbox radio file color range image password".split())
+LABELS = {"submit": "Submit", "reset": "Reset"}
 NUMBER = re.compile(r"\s*(\d{1,9})")
 WHITE = re.compile(r"[ \t\n\r\f]+")
 
@@ -53,6 +59,13 @@ WHITE = re.compile(r"[ \t\n\r\f]+")
 MAX_DEPTH = 200
 # Cells of a column are filled up to its widest cell, but to no more than this.
 CELL_WIDTH = 40
+# Columns beyond these are not aligned; cells span no more than these.
+MAX_COLUMNS = 1000
+MAX_ROWS = 65534
+
+
+# Text of a cell, and how many columns and rows it takes up.
+Cell = tuple[str, int, int]
 
 
 class Box:
@@ -63,7 +76,8 @@ class Box:
         self.lines: list[str] = []      # finished lines
         self.line: list[str] = []       # pieces of the line being filled
         self.gap = False                # an empty line is due before the next text
-        self.rows: list[list[str]] = []
+        self.rows: list[list[Cell]] = []
+        self.spans = (1, 1)             # columns and rows that a cell takes up
 
     def end_line(self) -> None:
         text = "".join(self.line)
@@ -87,41 +101,71 @@ def attributes_of(source: str) -> dict[str, str]:
     return found
 
 
-def invisible(attributes: dict[str, str], drawing: bool) -> bool:
-    """Whether an element is hidden by its ``hidden`` attribute or its style.
+def span_of(attributes: dict[str, str], name: str, most: int) -> int:
+    """How many rows or columns a cell takes up; a ``rowspan`` of 0 means all that follow."""
+    found = NUMBER.match(attributes.get(name, ""))
+    if not found:
+        return 1
+    return min(int(found[1]), most) or (most if name == "rowspan" else 1)
 
-    In a drawing, ``display`` and ``visibility`` may be attributes too.
-    """
-    if "hidden" in attributes and not drawing:
-        return True
-    style = {name: attributes.get(name, "") for name in HIDING} if drawing else {}
-    for declaration in attributes.get("style", "").split(";"):
-        name, _, value = declaration.partition(":")
-        style[name.strip().lower()] = value
-    return any(style.get(name, "").lower().partition("!")[0].strip() in values for name, values in HIDING.items())
 
+def placed(rows: list[list[Cell]]) -> list[list[tuple[int, int, str]]]:
+    """The first column, the number of columns and the text of each cell.
 
-def aligned(rows: list[list[str]]) -> list[str]:
-    widths: list[int] = []
+    Cells that reach down from earlier rows take their place in the later ones, without text.
+    """
+    found: list[list[tuple[int, int, str]]] = []
+    above: list[tuple[int, int, int]] = []      # first column, columns and rows left of cells that reach down
     for row in rows:
-        widths += [0] * (len(row) - len(widths))
-        for i, cell in enumerate(row):
-            widths[i] = max(widths[i], min(len(cell), CELL_WIDTH))
-    return ["  ".join(cell.ljust(w) for cell, w in zip(row, widths)).rstrip() for row in rows if any(row)]
+        line, column, waiting = [], 0, above
+        above = [(at, columns, left - 1) for at, columns, left in waiting if left > 1]
+        i = 0
+        for text, columns, deep in row:
+            while i < len(waiting) and waiting[i][0] <= column:
+                at, taken, _ = waiting[i]
+                line.append((at, taken, ""))
+                column = max(column, at + taken)
+                i += 1
+            line.append((column, columns, text))
+            if deep > 1 and column < MAX_COLUMNS:
+                above.append((column, columns, deep - 1))
+            column += columns
+        above.sort()
+        found.append(line)
+    return found
+
+
+def aligned(rows: list[list[Cell]]) -> list[str]:
+    """Rows as lines, with their cells in columns."""
+    lines = placed(rows)
+    widths = [0] * min(MAX_COLUMNS, max((at + columns for line in lines for at, columns, _ in line), default=0))
+    for wide in (False, True):
+        for line in lines:
+            for at, columns, text in line:
+                if (columns > 1) == wide and at + columns <= len(widths):
+                    missing = min(len(text), CELL_WIDTH) - (sum(widths[at:at + columns]) + 2 * (columns - 1) if wide else widths[at])
+                    widths[at + columns - 1] += max(0, missing)
+    ends = [0, *accumulate(w + 2 for w in widths)]
+    width = lambda at, columns: ends[min(at + columns, len(widths))] - ends[min(at, len(widths))] - 2
+    return ["  ".join(text.ljust(width(at, columns)) for at, columns, text in line).rstrip()
+            for line in lines if any(text for _, _, text in line)]
 
 
 class Page:
     """Builds the tree of one page; what has closed is already text."""
 
-    def __init__(self) -> None:
+    def __init__(self, styles: PageStyles) -> None:
+        self.styles = styles
         self.root = Box("")
         self.boxes = [self.root]
-        self.open: list[tuple[str, Box | None, bool]] = []    # tag, its box, whether it hides
+        # Tag, its box, whether it hides all that it holds, and whether text was visible around it.
+        self.open: list[tuple[str, Box | None, bool, bool]] = []
         self.count: Counter[str] = Counter()    # open elements by tag
         self.hidden = 0
+        self.visible = True     # a hidden element may hold visible ones
 
     def text(self, data: str) -> None:
-        if data and not self.hidden:
+        if data and self.visible and not self.hidden:
             self.boxes[-1].line.append(unescape(data))
 
     def start(self, tag: str, attributes: str) -> None:
@@ -136,27 +180,49 @@ class Page:
             self.boxes[-1].end_line()
             self.boxes[-1].gap = True
         if tag in VOID:
+            if tag == "input":
+                self.input(attributes_of(attributes))
             return
         inside = [x for x in UNDRAWN if self.count[x]]
         if inside and tag in APART:
             self.text(" ")
         if attributes.endswith("/") and (inside or tag in UNDRAWN):
             return
-        hides = (tag in HIDDEN or any(tag in UNDRAWN[x] for x in inside)
-                 or bool(MAY_HIDE.search(attributes)) and invisible(attributes_of(attributes), "svg" in inside))
+        hides, around = tag in HIDDEN or any(tag in UNDRAWN[x] for x in inside), self.visible
+        if not hides and (self.styles.rules or MAY_HIDE.search(attributes)):
+            display, visibility = self.shown(tag, attributes_of(attributes), "svg" in inside)
+            hides, self.visible = not display, visibility
         box = None
         if tag in BLOCKS and not self.hidden and not hides:
             parent = self.boxes[-1]
             if len(self.boxes) < MAX_DEPTH:
                 begin = NUMBER.match(attributes_of(attributes).get("start", "")) if tag == "ol" else None
                 box = Box(tag, int(begin[1]) if begin else 1)
+                if tag in ("td", "th") and "span" in attributes.lower():
+                    named = attributes_of(attributes)
+                    box.spans = span_of(named, "colspan", MAX_COLUMNS), span_of(named, "rowspan", MAX_ROWS)
                 self.boxes.append(box)
             else:
                 parent.end_line()
-        self.open.append((tag, box, hides))
+        self.open.append((tag, box, hides, around))
         self.count[tag] += 1
         self.hidden += hides
 
+    def shown(self, tag: str, attributes: dict[str, str], drawing: bool) -> tuple[bool, bool]:
+        """Whether an element is laid out at all, and whether its own text is visible."""
+        style = self.styles.of(tag, attributes, drawing)
+        display = style.get("display", "none" if "hidden" in attributes and not drawing else "")
+        visibility = style.get("visibility", "inherit")
+        if visibility in ("visible", "initial"):
+            return display != "none", True
+        return display != "none", self.visible and visibility not in ("hidden", "collapse")
+
+    def input(self, attributes: dict[str, str]) -> None:
+        """The label of a button, or what stands in a field."""
+        kind = attributes.get("type", "text").lower()
+        if kind not in TEXTLESS and all(self.shown("input", attributes, False)):
+            self.text(f" {escape(attributes.get('value') or attributes.get('placeholder') or LABELS.get(kind, ''))} ")
+
     def close(self, tags: set[str], scope: set[str], every: bool = False) -> None:
         """Close the innermost of ``tags``, or all of them, that stand inside ``scope``."""
         if not any(self.count[t] for t in tags):
@@ -174,9 +240,10 @@ class Page:
             self.pop()
 
     def pop(self) -> None:
-        tag, box, hides = self.open.pop()
+        tag, box, hides, around = self.open.pop()
         self.count[tag] -= 1
         self.hidden -= hides
+        marked, self.visible = self.visible, around
         if box is None:
             if tag in APART and any(self.count[x] for x in UNDRAWN):
                 self.text(" ")
@@ -187,7 +254,8 @@ class Page:
         box.end_line()
         parent = self.boxes[-1]
         if tag in ("td", "th"):
-            (parent.rows or parent.rows.append([]) or parent.rows)[-1].append(" ".join(x.strip() for x in box.lines if x))
+            (parent.rows or parent.rows.append([]) or parent.rows)[-1].append(
+                (" ".join(x.strip() for x in box.lines if x), *box.spans))
             return
         parent.end_line()
         if tag in ("tr", "thead", "tbody", "tfoot"):
@@ -199,8 +267,9 @@ class Page:
         if tag == "li":
             mark = f"{parent.number}. " if parent.tag == "ol" else "- "
             parent.number += 1
-            lines = [(mark if not i else " " * len(mark) if x else "") + x for i, x in enumerate(lines or [""])]
-            lines[0] = lines[0].rstrip()
+            if marked:
+                lines = [(mark if not i else " " * len(mark) if x else "") + x for i, x in enumerate(lines or [""])]
+                lines[0] = lines[0].rstrip()
         elif tag in ("blockquote", "dd"):
             lines = ["  " + x if x else x for x in lines]
         apart = tag in PARAGRAPHS and not (tag in ("ul", "ol") and parent.tag == "li")
@@ -218,7 +287,7 @@ class Page:
 
 def visible_text(html: str) -> str:
     """The visible text of one page."""
-    page, at, size = Page(), 0, len(html)
+    page, at, size = Page(PageStyles(html)), 0, len(html)
     while at < size:
         mark = html.find("<", at)
         if mark < 0:

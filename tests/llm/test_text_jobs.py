@@ -119,6 +119,37 @@ def test_formulas_and_chart_labels_are_visible():
     assert visible_text('<svg><title/><path d="M0"/><text x="1">May</text><text>June</text></svg><p>end') == "May June\n\nend"
 
 
+def test_cells_that_span_rows_and_columns_keep_the_others_in_place():
+    page = """<table><tr><th rowspan=2>Place<th colspan=2>Cases<th>Note<tr><td>May<td>June<td>x
+      <tr><td>Northern<td>1<td>22<td>y<tr><td colspan=3>none at all here, really<td>z</table>"""
+    assert visible_text(page).split("\n") == [
+        "Place     Cases           Note",
+        "          May  June       x",
+        "Northern  1    22         y",
+        "none at all here, really  z"]
+    assert visible_text("<table>" + "<tr><td colspan=99999 rowspan=0>a" * 20_000 + "</table>").count("a") == 20_000
+
+
+def test_labels_of_buttons_and_fields_are_visible():
+    page = '<form>Name <input value="A &amp; B"><input type=hidden value=no><input type=submit value="Send"><input type=reset><button>Go</button></form>'
+    assert visible_text(page) == "Name A & B Send Reset Go"
+
+
+def test_visible_parts_of_hidden_elements_are_shown():
+    assert visible_text('<div style="visibility:hidden">no<p style="visibility: visible">yes <b>too</b></p>no</div>end') == "yes too\nend"
+    assert visible_text('<div style="display:none">no<p style="display:block; visibility:visible">no</p></div>end') == "end"
+    assert visible_text('<ul><li style="visibility:hidden">no<li>yes</ul>') == "- yes"
+
+
+def test_style_rules_of_the_page_are_followed():
+    rules = """<style>/* .d{display:none} */ .x, p.y { color: red; display: none } #z{visibility:hidden}
+      @media print { .d { display: none } } .x.w { display: block } div .d { display: none }</style>"""
+    shown = ["<p class='d'>a</p>", "<div class='y'>a</div>", "<p class='w x'>a</p>", "<p class='x' style='display:block'>a</p>",
+             "<!-- <style>p{display:none}</style> --><p>a</p>", "<style media=print>p{display:none}</style><p>a</p>"]
+    hidden = ["<p class='q x'>a</p>", "<p class=y>a</p>", "<p id=z>a</p>", "<b>a</b><style>b{display:none}</style>"]
+    assert [visible_text(rules + x) for x in shown + hidden] == ["a"] * len(shown) + [""] * len(hidden)
+
+
 @pytest.mark.parametrize("piece", ["<div>a", "<b>a", "<", "<a ", "<a '", "<!--", "<td>x", "</p>", "<script>", "<ul><li>a"])
 def test_visible_text_of_broken_pages(piece):
     assert visible_text(piece * 20_000).count("a") in (0, 20_000)
