@@ -197,3 +197,15 @@ def test_rendered_lines(spark):
     kv = {(r.db, r.key): r.value for r in key_value_records(rep).collect()}
     assert kv == {(1, "(A,1,9)"): "**Week: 9** AVG Healed: 3.0, AVG Swads: 1.2345678E7",
                   (4, 'Naive month: 0 State: Name "x"'): 'Naive ** Month: 0, State: Name "x" ** Cluster: 2'}
+
+
+def test_intensive_care_follows_after_five_days_without_a_join(spark):
+    """Made-up counters: what is reported as new comes back as intensive care five days later."""
+    new = [(n * 37) % 101 for n in range(80)]
+    rows = [("2020-03-01T17:00:00", "B", 1, 1)]
+    rows += [(f"{dt.date(2020, 3, 1) + dt.timedelta(days=n)}T17:00:00", "A", v, 2 * new[n - 5] if n >= 5 else None)
+             for n, v in enumerate(new)]
+    areas = spark.createDataFrame(rows, "report_time string, area_code string, new_positive long, intensive_care long")
+    found = reports.area_intensive_care_lag(areas)
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert [(r.area_code, r.lag_days, round(r.correlation, 9)) for r in found.collect()] == [("A", 5, 1.0)]
