@@ -54,3 +54,12 @@ def test_reports_from_files_shift_weeks_and_replace_their_folders(spark, scratch
     assert {r.result for r in rows} == {"query1", "query2", "query3_lloyd"}
     assert [r.value for r in spark.read.text(f"{scratch_dir}/out/query1").collect()] == ["((A1,-2),(15.0,200.0))"]
     assert spark.read.parquet(f"{scratch_dir}/out/quarantine/area_reports").count() == 1
+
+
+def test_matrix_file_of_many_days(spark, scratch_dir):
+    """Planning must not take longer and longer with every day heading."""
+    days = [dt.date(2020, 1, 1) + dt.timedelta(days=n) for n in range(200)]
+    text = ",".join(["province,country,lat,lng", *[f"{d.month}/{d.day}/{d:%y}" for d in days]])
+    text += "\n,Korland,1,2," + ",".join(str(n) for n in range(200)) + "\n"
+    out = jobs.import_place_matrix(spark, save(scratch_dir, "m.csv", text), f"{scratch_dir}/out")
+    assert {(r.date, r.cumulative) for r in out.collect()} == set(zip(days, range(200)))
