@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from curvewise.functions.names import entity_name, strip_commas
-from curvewise.operators.increments import cumulative_to_daily
-from curvewise.plans.feed import PLACE, latest_records, matrix_place_days, merge_values, place_part, two_weeks_of_cases
+from curvewise.plans.feed import (
+    ENTRY, PLACE, current_entries, dated_rows, feed_increments, place_entries, place_part, two_weeks_of_cases, valid_records,
+)
 from curvewise.sources.count_feed import CLEAN_COLUMNS, classify_feed, distinct_records
 from curvewise.sources.lookup import load_continent_lookup
 
@@ -113,25 +114,25 @@ def fed_rejects(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 
 # -- daily increments per place, revised as records arrive ------------------
 
-VALUE_TABLE = ("province string, country string, date date, published_at timestamp_ntz, record_id long, "
-               "cumulative long, batch_id long, part int")
+VALUE_TABLE = f"province string, country string, entries array<struct<{ENTRY}>>, batch_id long, part int"
 # Values are stored by place, so that a batch reads only the parts that hold its places.
 VALUE_PARTS = 64
-INCREMENT_TABLE = "province string, country string, date date, increment long, batch_id long"
-WEEKLY_CASE_TABLE = "province string, country string, date date, new_7d long, previous_7d long, batch_id long"
+INCREMENT_TABLE = "province string, country string, days array<struct<date date, increment long>>, batch_id long"
+WEEKLY_CASE_TABLE = "province string, country string, days array<struct<date date, new_7d long, previous_7d long>>, batch_id long"
 
 
 def _follow_places(spark: SparkSession, feed_source: str, wide: DataFrame, paths: StreamPaths, name: str,
                    derive: Callable[[DataFrame], DataFrame], max_files: int | None, available_now: bool):
     """Keep ``derive(merged series)`` current in the table ``name`` as feed records stream in.
 
-    A batch stores the latest record of each of its place-days, and then works
-    out anew the series of the places it touched, from the matrix and all values
+    A batch stores the latest record of each of its place-days, a row per place, and then
+    works out anew the series of the places it touched, from the matrix and all values
     stored for them.  A late record or a revision thus corrects every day that
     depends on it; places without news cost nothing.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (latest_records(classify_feed(batch).where(F.col("reason").isNull())).withColumn("part", place_part(VALUE_PARTS))
+        records = valid_records(batch)
+        (current_entries(place_entries(wide.where(F.lit(False)), records)).withColumn("part", place_part(VALUE_PARTS))
          .repartition("part").write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("part")
          .parquet(paths.batch_dir("values", batch_id)))
         stored = spark.read.schema(VALUE_TABLE).parquet(paths.table("values"))
@@ -140,9 +141,9 @@ def _follow_places(spark: SparkSession, feed_source: str, wide: DataFrame, paths
         touched = (values.where(F.col("batch_id") == batch_id)
                    .select(F.col("province").alias("_province"), F.col("country").alias("_country")).distinct())
         same = F.col("province").eqNullSafe(F.col("_province")) & F.col("country").eqNullSafe(F.col("_country"))
-        latest = latest_records(values.join(touched, same, "left_semi"))
-        merged = merge_values(matrix_place_days(wide.join(touched, same, "left_semi")), latest)
-        derive(merged).write.mode("overwrite").parquet(paths.batch_dir(name, batch_id))
+        earlier = values if batch_id == 0 else values.join(touched, same, "left_semi")
+        places = place_entries(wide.join(touched, same, "left_semi"), records.where(F.lit(False)), earlier)
+        derive(current_entries(places)).write.mode("overwrite").parquet(paths.batch_dir(name, batch_id))
 
     writer = (read_feed_stream(spark, feed_source, max_files).writeStream.foreachBatch(write_batch)
               .option("checkpointLocation", paths.checkpoint))
@@ -152,18 +153,19 @@ def _follow_places(spark: SparkSession, feed_source: str, wide: DataFrame, paths
 def start_place_increments(spark: SparkSession, feed_source: str, wide: DataFrame, paths: StreamPaths,
                            max_files: int | None = None, available_now: bool = True):
     """Keep each place's daily new cases current as feed records stream in."""
-    def increments(merged: DataFrame) -> DataFrame:
-        daily = cumulative_to_daily(merged, PLACE, "date", "cumulative", "increment")
-        return daily.where(F.col("source") == "feed").select(*PLACE, "date", "increment")
+    return _follow_places(spark, feed_source, wide, paths, "increments", feed_increments, max_files, available_now)
 
-    return _follow_places(spark, feed_source, wide, paths, "increments", increments, max_files, available_now)
+
+def last_of_each_place(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The days of every place, one row each, as the last batch that touched the place left them."""
+    found = spark.read.schema(schema).parquet(path).repartition(*PLACE)
+    last = found.groupBy(*PLACE).agg(F.max_by("days", "batch_id").alias("days"))
+    return dated_rows(last.withColumn("entity", entity_name()), [*PLACE, "entity"], "days")
 
 
 def place_increments_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """Current increment per place and feed day: that of the last batch which touched the place."""
-    found = spark.read.schema(INCREMENT_TABLE).parquet(paths.table("increments"))
-    return (found.groupBy(*PLACE, "date").agg(F.max(F.struct("batch_id", "increment")).alias("last"))
-            .select(*PLACE, entity_name().alias("entity"), "date", F.col("last.increment").alias("increment")))
+    return last_of_each_place(spark, paths.table("increments"), INCREMENT_TABLE)
 
 
 def continent_cases_table(spark: SparkSession, paths: StreamPaths, lookup: DataFrame) -> DataFrame:
@@ -187,7 +189,5 @@ def start_outbreak_alerts(spark: SparkSession, feed_source: str, wide: DataFrame
 
 def outbreak_alerts_table(spark: SparkSession, paths: StreamPaths, at_least: int = 50, growth: int = 2) -> DataFrame:
     """Places and days with ``at_least`` new cases within seven days, and ``growth`` times those of the week before."""
-    found = spark.read.schema(WEEKLY_CASE_TABLE).parquet(paths.table("weekly_cases"))
-    last = F.max(F.struct("batch_id", "new_7d", "previous_7d")).alias("last")
-    return (found.groupBy(*PLACE, "date").agg(last).select(*PLACE, "date", "last.new_7d", "last.previous_7d")
+    return (last_of_each_place(spark, paths.table("weekly_cases"), WEEKLY_CASE_TABLE).drop("entity")
             .where((F.col("new_7d") >= at_least) & (F.col("new_7d") >= growth * F.col("previous_7d"))))
