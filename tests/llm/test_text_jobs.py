@@ -21,7 +21,7 @@ from curvewise.llm.bpe import encode_decode
 from curvewise.llm.html_text import extract_text, visible_text
 from curvewise.llm.language import identify_languages
 from curvewise.llm.language_model import score_documents
-from curvewise.llm.near_copies import near_copy_classes
+from curvewise.llm.near_copies import link_members, near_copy_classes
 from curvewise.llm.personal_data import estimate, find_personal_data, train_classifier
 from curvewise.llm.quality_rules import default_rules, judge_quality, order_rules, text_counts
 from curvewise.llm.site_lines import drop_site_lines
@@ -265,6 +265,14 @@ def test_near_copies_meet_through_their_original(spark):
     assert apart <= 6 and all(found[i]["class"] == i for i in range(301, len(found)))
 
 
+def test_near_copies_are_found_behind_a_leader_that_is_near_to_nobody(spark):
+    """Text 1 has the most company, but only 2 and 3, and 3 and 4, are near copies."""
+    rows_ = [(0, 7, key, 1.0, 9 if key == 1 else 5) for key in range(1, 7)]
+    members = spark.createDataFrame(rows_, "band int, value long, key long, weight float, others long")
+    found = link_members(members, lambda pairs: pairs.where("least(a, b) in (2, 3) and abs(a - b) = 1"), 0.8)
+    assert {r["id"]: r["class"] for r in found.collect()} == {2: 2, 3: 2, 4: 2}
+
+
 def plain_similarity(a, b):
     """Jaccard similarity of the five-word shingles of two texts, counted as often as they occur."""
     sets = [collections.Counter(tuple(t.split()[i:i + 5]) for i in range(len(t.split()) - 4)) for t in (a, b)]
