@@ -17,3 +17,25 @@ def test_places_are_shuffled_once_and_unfolded_last(spark, job):
     assert "Window" not in physical and "Join" not in physical
     assert physical.index("Generate") < physical.index("Aggregate")
     assert plan.executedPlan().toString().count("Exchange") == 1
+
+
+def sorted_tasks(plan) -> int:
+    """How many tasks of a finished query gave up grouping in a hash table and sorted their rows."""
+    kind = plan.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return sorted_tasks(plan.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        return sorted_tasks(plan.plan())
+    found = plan.metrics().get("numTasksFallBacked")
+    children = plan.children()
+    return (found.get().value() if found.isDefined() else 0) + sum(sorted_tasks(children.apply(i)) for i in range(children.size()))
+
+
+@pytest.mark.parametrize("job", [feed.matrix_feed_reconciliation, feed.dense_series])
+def test_many_places_are_gathered_without_sorting_their_records(spark, job):
+    wide = spark.range(600).selectExpr("concat('p', id) province", "'c' country", "0d lat", "0d lng", "id day_2020_06_01", "id + 1 day_2020_06_02")
+    records = spark.range(1200).selectExpr("id record_id", "concat('p', id % 600) province", "'c' country",
+                                           "if(id < 600, '6/1/20', '6/2/20') report_date", "id + 5 cumulative", "timestamp_ntz'2020-06-03 10:00:00' published_at")
+    found = job(wide, records)
+    assert len(found.collect()) == (1200 if job is feed.matrix_feed_reconciliation else 600)
+    assert sorted_tasks(found._jdf.queryExecution().executedPlan()) == 0
