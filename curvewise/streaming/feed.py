@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from curvewise.functions.names import entity_name, strip_commas
 from curvewise.plans.feed import (
-    ENTRY, PLACE, current_entries, dated_rows, feed_increments, place_entries, place_part, two_weeks_of_cases, valid_records,
+    ENTRY, PLACE, current_entries, dated_rows, feed_increments, place_entries, two_weeks_of_cases, valid_records,
 )
 from curvewise.sources.count_feed import CLEAN_COLUMNS, classify_feed, distinct_records
 from curvewise.sources.lookup import load_continent_lookup
@@ -132,8 +132,8 @@ def _follow_places(spark: SparkSession, feed_source: str, wide: DataFrame, paths
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         records = valid_records(batch)
-        (current_entries(place_entries(wide.where(F.lit(False)), records)).withColumn("part", place_part(VALUE_PARTS))
-         .repartition("part").write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("part")
+        (current_entries(place_entries(wide.where(F.lit(False)), records, parts=VALUE_PARTS))
+         .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("part")
          .parquet(paths.batch_dir("values", batch_id)))
         stored = spark.read.schema(VALUE_TABLE).parquet(paths.table("values"))
         parts = [r[0] for r in stored.where(F.col("batch_id") == batch_id).select("part").distinct().collect()]
