@@ -21,6 +21,7 @@ from curvewise.functions.names import entity_name, strip_commas
 from curvewise.plans.feed import (
     ENTRY, PLACE, current_entries, dated_rows, feed_increments, place_entries, two_weeks_of_cases, valid_records,
 )
+from curvewise.session import deal_by_size
 from curvewise.sources.count_feed import CLEAN_COLUMNS, classify_feed, distinct_records
 from curvewise.sources.lookup import load_continent_lookup
 
@@ -131,6 +132,7 @@ def _follow_places(spark: SparkSession, feed_source: str, wide: DataFrame, paths
     depends on it; places without news cost nothing.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        deal_by_size(spark, batch.count())
         records = valid_records(batch)
         (current_entries(place_entries(wide.where(F.lit(False)), records, parts=VALUE_PARTS))
          .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("part")
@@ -158,8 +160,9 @@ def start_place_increments(spark: SparkSession, feed_source: str, wide: DataFram
 
 def last_of_each_place(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The days of every place, one row each, as the last batch that touched the place left them."""
-    found = spark.read.schema(schema).parquet(path).repartition(*PLACE)
-    last = found.groupBy(*PLACE).agg(F.max_by("days", "batch_id").alias("days"))
+    found = spark.read.schema(schema).parquet(path)
+    deal_by_size(spark, found.agg(F.sum(F.size("days"))).first()[0] or 0)
+    last = found.repartition(*PLACE).groupBy(*PLACE).agg(F.max_by("days", "batch_id").alias("days"))
     return dated_rows(last.withColumn("entity", entity_name()), [*PLACE, "entity"], "days")
 
 

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from conftest import data_dir
+from curvewise import jobs, session
 from curvewise.plans import feed
 from curvewise.sources import read_table
 
@@ -39,3 +42,16 @@ def test_many_places_are_gathered_without_sorting_their_records(spark, job):
     found = job(wide, records)
     assert len(found.collect()) == (1200 if job is feed.matrix_feed_reconciliation else 600)
     assert sorted_tasks(found._jdf.queryExecution().executedPlan()) == 0
+
+
+@pytest.mark.parametrize("job", [jobs.refreshed_monthly_trend_clusters, jobs.stream_place_daily_increments, jobs.merge_feed_into_totals])
+def test_shuffles_begin_with_more_partitions_for_a_larger_feed(spark, monkeypatch, tmp_path, job):
+    folder = str(data_dir() / "sf0.001")
+    records = read_table(spark, folder, "count_feed").count()
+    monkeypatch.setattr(session, "PARTITION_VALUES", records // 20)
+    stream = {"progress": str(tmp_path)} if job is jobs.stream_place_daily_increments else {}
+    plan = job(spark, folder, **stream)._jdf.queryExecution().executedPlan().toString()
+    dealt = [int(n) for n in re.findall(r"hashpartitioning\(province#\d+, country#\d+, (\d+)\)", plan)]
+    assert dealt and min(dealt) > 8
+    session.deal_by_size(spark, 0)
+    assert spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum") == "8"
