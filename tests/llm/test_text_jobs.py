@@ -21,9 +21,11 @@ from curvewise.llm.bpe import encode_decode
 from curvewise.llm.html_text import extract_text, visible_text
 from curvewise.llm.language import identify_languages
 from curvewise.llm.language_model import score_documents
-from curvewise.llm.near_copies import link_members, near_copy_classes
+from curvewise.llm.near_copies import link_members, near_copy_classes, shingle_sets
 from curvewise.llm.personal_data import estimate, find_personal_data, train_classifier
+from curvewise.llm.pretokens import Powers
 from curvewise.llm.quality_rules import default_rules, judge_quality, order_rules, text_counts
+from curvewise.llm.shared_shingles import candidate_pairs, early_shingles
 from curvewise.llm.site_lines import drop_site_lines
 from curvewise.llm.token_store import PerfectHash, read_tokens, write_tokens
 
@@ -298,6 +300,27 @@ def test_near_copies_find_nine_of_ten_pairs_of_brute_force(spark, exhaustive):
     assert not [p for p, s in pairs.items() if s < 0.6 and found[p[0]] == found[p[1]]]
 
 
+def test_every_pair_of_near_copies_meets_under_a_rare_shingle(spark):
+    """Copies of ten texts with some words changed, many of them right at the threshold."""
+    texts = []
+    for group in range(10):
+        words = prose(300 + group, 120)
+        for k in range(12):
+            rng, copy = random.Random(100 * group + k), list(words)
+            for at in rng.sample(range(120), k % 4):
+                copy[at] = f"edit{k}x{at}"
+            texts.append(" ".join(copy))
+    near = {(a, b) for b in range(len(texts)) for a in range(b) if texts[a] != texts[b] and plain_similarity(texts[a], texts[b]) >= 0.8}
+    docs = frame(spark, texts).select(F.col("doc_id").alias("key"), "text").repartition(3)
+
+    def shingles(column):
+        owner, hashes, n = shingle_sets(column, Powers())
+        return owner, hashes, 2.0 * n
+
+    found = candidate_pairs(early_shingles(docs, shingles, 0.8), spark.createDataFrame([], "id long, class long"), 0.8)
+    assert len(near) > 100 and near <= {(r.a, r.b) for r in found.collect()}
+
+
 def test_benchmark_items_in_long_documents(spark):
     items = [" ".join(prose(100 + k, 40)) for k in range(8)] + ["short item", None]
     long = prose(7, 20_000)
