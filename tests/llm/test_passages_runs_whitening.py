@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -164,3 +165,17 @@ def test_whitening_keeps_very_large_entries_exact(spark):
     rows = [(1, [1e9, 0.0]), (2, [-1e9, 0.5]), (3, [0.0, 1e300])]
     found = whiten(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).toPandas()
     assert set(found.component) == {1, 2} and found.deviation.isna().any() and found.identity_error.max() < 1e-4
+
+
+def test_hashing_words_takes_memory_for_a_block_not_for_the_whole_column():
+    texts = ["some words of a text " * 40_000, "", " \n ", "x" * 600_000 + " end"] * 4
+    column = pa.array([*texts, None])
+    tracemalloc.start()
+    words, bounds = word_hashes(column, Powers())
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 12 * column.nbytes
+    assert np.diff(bounds).tolist() == [200_000, 0, 0, 2] * 4 + [0]
+    # A word has the same hash wherever it stands.
+    assert len(np.unique(words)) == 7
+    assert (words[:200_000].reshape(-1, 5) == words[:5]).all()
