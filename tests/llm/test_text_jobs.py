@@ -15,13 +15,13 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from curvewise.llm import queries
+from curvewise.llm import near_copies, queries
 from curvewise.llm.benchmark_overlap import find_items
 from curvewise.llm.bpe import encode_decode
 from curvewise.llm.html_text import extract_text, visible_text
 from curvewise.llm.language import identify_languages
 from curvewise.llm.language_model import score_documents
-from curvewise.llm.near_copies import link_members, near_copy_classes, shingle_sets
+from curvewise.llm.near_copies import link_members, merge_classes, near_copy_classes, shingle_sets
 from curvewise.llm.personal_data import estimate, find_personal_data, train_classifier
 from curvewise.llm.pretokens import Powers
 from curvewise.llm.quality_rules import default_rules, judge_quality, order_rules, text_counts
@@ -275,6 +275,21 @@ def test_near_copies_are_found_behind_a_leader_that_is_near_to_nobody(spark):
     assert {r["id"]: r["class"] for r in found.collect()} == {2: 2, 3: 2, 4: 2}
 
 
+def test_many_links_between_two_classes_are_followed_as_one(spark, monkeypatch):
+    followed, connect = [], near_copies.connect
+
+    def counted(session, links):
+        followed.append(links.count())
+        return connect(session, links)
+
+    monkeypatch.setattr(near_copies, "connect", counted)
+    classes = spark.createDataFrame([(i, i // 100 * 100) for i in range(300)], "id long, class long")
+    links = spark.createDataFrame([*[(i, 100 + i) for i in range(100)], (7, 900), (901, 902)], "a long, b long")
+    found = {r["id"]: r["class"] for r in merge_classes(classes, links).collect()}
+    assert found == {**{i: i // 200 * 200 for i in range(300)}, 900: 0, 901: 901, 902: 901}
+    assert followed == [3]
+
+
 def plain_similarity(a, b):
     """Jaccard similarity of the five-word shingles of two texts, counted as often as they occur."""
     sets = [collections.Counter(tuple(t.split()[i:i + 5]) for i in range(len(t.split()) - 4)) for t in (a, b)]
